@@ -111,10 +111,14 @@ def rule_steps(preset: Preset) -> list[tuple[int, str, Column]]:
 
 
 def keep_predicate(preset: Preset) -> Column:
-    """All of a rule's tests at once; NULL counts as a failure."""
-    pred = F.lit(True)
+    """All of a rule's tests at once, for ``where``: a NULL result drops the row.
+
+    The tests are combined as they are (not wrapped in ``coalesce``) so that the
+    country, actor and role comparisons reach the Parquet scan as pushed filters.
+    """
+    pred = None
     for _, _, p in rule_steps(preset):
-        pred = pred & F.coalesce(p, F.lit(False))
+        pred = p if pred is None else pred & p
     return pred
 
 

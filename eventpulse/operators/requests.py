@@ -10,13 +10,19 @@ from eventpulse.functions.parse import impact_score, ratio_at_least
 from eventpulse.operators.report import SERIES_KEYS, SINCE_MANY_ROLES, SINCE_ONE_ROLE
 
 
-def _series_with_verdict(summary: DataFrame, since_year: int, min_points: int) -> DataFrame:
-    """Points since ``since_year`` with their series' verdict on every row."""
-    w = Window.partitionBy(*SERIES_KEYS).orderBy("month_year")
-    whole = Window.partitionBy(*SERIES_KEYS)
+def _series_by_cut(summary: DataFrame, cuts: tuple[int, ...], min_points: int) -> DataFrame:
+    """Points of every series for each first-year cut, with that series' verdict.
+
+    Each summary row is tagged with every cut it falls after (``since``) in one pass,
+    so all cuts share one scan of the summary and one shuffle by series.
+    """
+    tags = F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: F.col("year") >= c)
+    rows = summary.where(F.col("year") >= F.lit(min(cuts))).withColumn("since", F.explode(tags))
+    keys = [*SERIES_KEYS, "since"]
+    w = Window.partitionBy(*keys).orderBy("month_year")
+    whole = Window.partitionBy(*keys)
     pts = (
-        summary.where(F.col("year") >= F.lit(since_year))
-        .withColumn("_point", F.row_number().over(w))
+        rows.withColumn("_point", F.row_number().over(w))
         .withColumn("_points", F.count(F.lit(1)).over(whole))
         .withColumn("_up", ratio_at_least(
             F.col("norm_scale"), F.col("events_count"),
@@ -27,7 +33,7 @@ def _series_with_verdict(summary: DataFrame, since_year: int, min_points: int) -
     return pts.withColumn(
         "verdict",
         F.when(F.col("_points") >= F.lit(min_points), F.max(last).over(whole)).cast(T.IntegerType()),
-    ).select(*SERIES_KEYS, "month_year",
+    ).select(*SERIES_KEYS, "since", "month_year",
              impact_score("norm_scale", "events_count").alias("impact_score"),
              "verdict")
 
@@ -39,13 +45,12 @@ def serve_results_requests(requests: DataFrame, summary: DataFrame, min_points:
     role from 2010; two or more entries (repeats count) select those roles from 2013;
     none selects every role from 2013. The verdict is that of the selected series.
 
-    The two candidate series (from 2010 and from 2013) are computed once for all
-    states, then joined to the requests on the state; the summary side is bounded by
-    states x roles x months, and adaptive execution splits a hot state's requests.
+    The two candidate series (from 2010 and from 2013) are computed in one pass for
+    all states, then joined to the requests on the state; the summary side is bounded
+    by states x roles x months, and adaptive execution splits a hot state's requests.
     """
-    one = _series_with_verdict(summary, SINCE_ONE_ROLE, min_points).withColumn("_single", F.lit(True))
-    many = _series_with_verdict(summary, SINCE_MANY_ROLES, min_points).withColumn("_single", F.lit(False))
-    answers = one.unionByName(many)
+    answers = _series_by_cut(summary, (SINCE_ONE_ROLE, SINCE_MANY_ROLES), min_points).withColumn(
+        "_single", F.col("since") == F.lit(SINCE_ONE_ROLE)).drop("since")
     req = requests.where(F.col("route") == F.lit("results")).select(
         "request_id",
         F.upper(F.col("location")).alias("action_state"),
