@@ -37,10 +37,18 @@ def read_update_text(spark: SparkSession, paths, **kw) -> DataFrame:
 
 
 def write_event_text(df: DataFrame, path: str, fields: list[str]) -> None:
-    """Write rows as headerless tab-separated text, NULL as an empty field."""
-    df.select(*fields).write.mode("overwrite").option("sep", "\t").option(
-        "quote", ""
-    ).option("nullValue", "").csv(path)
+    """Write rows as headerless tab-separated text; NULL and empty text both become an
+    empty field (which reads back as NULL), other values are written verbatim."""
+    (
+        df.select(*fields).write.mode("overwrite")
+        .option("sep", "\t")
+        .option("quote", "")
+        .option("nullValue", "")
+        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
 
 
 def parse_update_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
