@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventpulse.plans.summary import path_exists
+from eventpulse.plans.summary import new_version, path_exists
 from eventpulse.schemas import UPDATE_FIELDS
 from eventpulse.session import run_dir
 from eventpulse.sources import tables
@@ -72,8 +72,8 @@ def land_feed_files(spark: SparkSession, files: DataFrame, raw_path: str,
 
     Each file name is loaded once: a copy whose name is already in the raw table, or
     that repeats an earlier copy in this batch, is skipped. The decoded lines are
-    written once to ``staging_path`` (a table in the shared folder), and both sinks
-    read from it, so each zip is opened once. Returns the quarantined items.
+    written once to a new folder under ``staging_path`` (in the shared folder), and
+    both sinks read from it, so each zip is opened once. Returns the quarantined items.
     """
     named = files.withColumn("file_name", file_name_of("path"))
     first = Window.partitionBy("file_name").orderBy("modified_at", "path")
@@ -84,8 +84,9 @@ def land_feed_files(spark: SparkSession, files: DataFrame, raw_path: str,
         named = named.join(loaded, "file_name", "left_anti")
     lines = zip_lines(named).join(
         named.select("path", F.col("modified_at").alias("landed_at")), "path")
-    lines.write.mode("overwrite").parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
+    staged_path = f"{staging_path}/{new_version()}"
+    lines.write.parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
     quarantine_items(staged).write.mode("append").parquet(quarantine_path)
     raw = parse_update_lines(good_lines(staged).select(
         "line", F.col("member").alias("source_file"), "landed_at"))

@@ -31,7 +31,7 @@ from eventpulse.operators.clean import (
 from eventpulse.operators.latest import latest_events, latest_events_for_requests as answer_output_requests
 from eventpulse.operators.requests import serve_results_requests
 from eventpulse.plans.summary import apply_update_files as fold_update_files
-from eventpulse.plans.summary import current_summary, read_summary, run_backfill
+from eventpulse.plans.summary import current_summary, latest_version, read_summary, run_backfill
 from eventpulse.rules import BACKFILL, UPDATE
 from eventpulse.session import run_dir, shared_dir
 from eventpulse.sources import tables
@@ -110,12 +110,12 @@ def _stable_name(data_dir: str) -> str:
 def backfill_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's monthly summary, written as Parquet partitioned by year.
 
-    The output under the shared folder is replaced on every run; the result is the
-    written table read back.
+    Each run adds a new version under the shared folder, which replaces the earlier
+    ones for readers; the result is the newest version read back.
     """
     out = f"{shared_dir(spark)}/eventpulse/backfill_monthly_summary/{_stable_name(data_dir)}"
     run_backfill(_archive(spark, data_dir), out)
-    return _out(read_summary(spark, out))
+    return _out(read_summary(spark, latest_version(spark, out)))
 
 
 def backfill_summary_frame(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@
 
 from __future__ import annotations
 
+import re
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -48,21 +50,40 @@ def read_summary(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SUMMARY_SCHEMA).parquet(path).select(*SUMMARY_SCHEMA.names)
 
 
-def run_backfill(archive: DataFrame, out_path: str, preset: Preset = BACKFILL,
+def new_version() -> str:
+    """A folder name that sorts after every earlier one."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_version(spark: SparkSession, root: str) -> str | None:
+    """The newest committed ``version=`` folder under ``root``."""
+    if not path_exists(spark, root):
+        return None
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(root)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted(
+        st.getPath().getName() for st in fs.listStatus(p)
+        if re.fullmatch(r"version=\S+", st.getPath().getName())
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+    )
+    return f"{root}/{names[-1]}" if names else None
+
+
+def run_backfill(archive: DataFrame, out_root: str, preset: Preset = BACKFILL,
                  count_mode: str | None = None) -> BackfillResult:
-    """Archive rows -> monthly summary written to ``out_path``, replacing earlier output.
+    """Archive rows -> monthly summary, written as Parquet partitioned by year.
 
-    The number of kept rows is collected with ``observe`` while the summary is
-    written, so the archive is scanned once.
+    Each run writes a new ``version=`` folder under ``out_root``; it replaces the
+    earlier output for readers (:func:`latest_version`) once its write commits, and
+    no earlier file is deleted. The number of kept rows is collected with
+    ``observe`` while the summary is written, so the archive is scanned once.
     """
     obs = Observation("kept_rows")
     clean = clean_events(archive, preset).observe(obs, F.count(F.lit(1)).alias("kept_rows"))
     summary = summarize(clean, SUMMARY_KEYS, count_mode or preset.count_mode)
-    (
-        summary.write.mode("overwrite")
-        .partitionBy("year")
-        .parquet(out_path)
-    )
+    out_path = f"{out_root}/version={new_version()}"
+    summary.write.partitionBy("year").parquet(out_path)
     return BackfillResult(out_path, int(obs.get["kept_rows"]))
 
 
@@ -116,8 +137,7 @@ def apply_update_files(spark: SparkSession, base: DataFrame, updates: DataFrame,
     new_rows = updates.join(new_files.select("source_file"), "source_file", "left_semi")
     (
         file_deltas(new_rows, preset)
-        .write.mode("overwrite")
-        .parquet(f"{deltas_path}/run_id={run_id}")
+        .write.parquet(f"{deltas_path}/run_id={run_id}")
     )
     (
         new_files.orderBy("landed_at", "source_file")
@@ -136,5 +156,5 @@ def apply_update_files(spark: SparkSession, base: DataFrame, updates: DataFrame,
         F.sum("norm_scale").alias("norm_scale"),
     )
     out = f"{state_dir}/summary/run_id={run_id}"
-    merge_additive(base, delta, insert_missing=True).write.mode("overwrite").parquet(out)
+    merge_additive(base, delta, insert_missing=True).write.parquet(out)
     return read_summary(spark, out)

@@ -40,7 +40,7 @@ def write_event_text(df: DataFrame, path: str, fields: list[str]) -> None:
     """Write rows as headerless tab-separated text; NULL and empty text both become an
     empty field (which reads back as NULL), other values are written verbatim."""
     (
-        df.select(*fields).write.mode("overwrite")
+        df.select(*fields).write
         .option("sep", "\t")
         .option("quote", "")
         .option("nullValue", "")

@@ -60,7 +60,7 @@ def start_arrival_audit(updates: DataFrame, state_dir: str, trigger: str = FIFTE
     root = f"{state_dir}/files"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        per_file(batch).write.mode("overwrite").parquet(batch_path(root, batch_id))
+        per_file(batch).write.parquet(batch_path(root, batch_id))
 
     writer = updates.writeStream.foreachBatch(apply).option(
         "checkpointLocation", f"{state_dir}/checkpoint/files")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import posixpath
 import re
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -42,35 +44,72 @@ def with_trigger(writer: DataStreamWriter, trigger: str) -> DataStreamWriter:
     return writer.trigger(processingTime=trigger)
 
 
-def batch_path(root: str, batch_id: int) -> str:
-    return f"{root}/batch_id={batch_id}"
+def new_version() -> str:
+    """A folder name that sorts after every earlier one: nanosecond clock plus a
+    random suffix."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def batch_ids(spark: SparkSession, root: str) -> list[int]:
-    """Committed batch folders under ``root`` (those with a ``_SUCCESS`` marker)."""
-    if not path_exists(spark, root):
-        return []
+def batch_path(root: str, batch_id: int, prefix: str = "batch_id") -> str:
+    """A new folder for one attempt at writing batch ``batch_id``.
+
+    Every attempt (a first run or a replay after a failure) writes its own folder,
+    so no write ever deletes another's files; readers take each batch's newest
+    committed attempt.
+    """
+    return f"{root}/{prefix}={batch_id}/attempt={new_version()}"
+
+
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    ids = []
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def committed_batches(spark: SparkSession, root: str, prefix: str = "batch_id") -> dict[int, str]:
+    """Batch id -> path of its newest attempt that committed (has ``_SUCCESS``)."""
+    if not path_exists(spark, root):
+        return {}
+    jvm, p, fs = _fs(spark, root)
+    out = {}
     for st in fs.listStatus(p):
-        m = re.fullmatch(r"batch_id=(-?\d+)", st.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            ids.append(int(m.group(1)))
-    return sorted(ids)
+        m = re.fullmatch(prefix + r"=(-?\d+)", st.getPath().getName())
+        if not m:
+            continue
+        attempts = sorted(
+            a.getPath().getName() for a in fs.listStatus(st.getPath())
+            if a.getPath().getName().startswith("attempt=")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))
+        )
+        if attempts:
+            out[int(m.group(1))] = f"{root}/{st.getPath().getName()}/{attempts[-1]}"
+    return out
+
+
+def batch_ids(spark: SparkSession, root: str, prefix: str = "batch_id") -> list[int]:
+    """Ids of the batches under ``root`` with at least one committed attempt."""
+    return sorted(committed_batches(spark, root, prefix))
+
+
+def read_batch(spark: SparkSession, root: str, batch_id: int, schema: T.StructType,
+               prefix: str = "batch_id") -> DataFrame:
+    return spark.read.schema(schema).parquet(committed_batches(spark, root, prefix)[batch_id])
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType,
-                 below: int | None = None) -> DataFrame:
-    """Union of the committed batch folders under ``root`` (optionally only those
-    with a smaller batch id), with their ``batch_id``."""
-    ids = [i for i in batch_ids(spark, root) if below is None or i < below]
+                 below: int | None = None, above: int | None = None) -> DataFrame:
+    """Union of the newest committed attempt of each batch under ``root`` (optionally
+    only batch ids below ``below`` and above ``above``), with their ``batch_id``."""
+    done = committed_batches(spark, root)
+    ids = [i for i in sorted(done)
+           if (below is None or i < below) and (above is None or i > above)]
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.IntegerType())])
     if not ids:
         return spark.createDataFrame([], full)
-    paths = [batch_path(root, i) for i in ids]
-    return spark.read.schema(schema).option("basePath", root).parquet(*paths).select(*full.names)
+    paths = [done[i] for i in ids]
+    with_parts = T.StructType(list(schema.fields) + [
+        T.StructField("batch_id", T.IntegerType()), T.StructField("attempt", T.StringType())])
+    return spark.read.schema(with_parts).option("basePath", root).parquet(*paths).select(*full.names)
 
 
 def run(writer: DataStreamWriter, wait: bool) -> StreamingQuery:

@@ -90,7 +90,7 @@ def start_distinct_counts(updates: DataFrame, state_dir: str, trigger: str = FIF
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.groupBy(*SUMMARY_KEYS).agg(
             F.sum("d_count").alias("d_count"), F.sum("d_norm").alias("d_norm")
-        ).write.mode("overwrite").parquet(batch_path(root, batch_id))
+        ).write.parquet(batch_path(root, batch_id))
 
     writer = id_changes(updates, preset).writeStream.outputMode("append").foreachBatch(apply).option(
         "checkpointLocation", f"{state_dir}/checkpoint/distinct")

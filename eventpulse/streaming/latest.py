@@ -18,6 +18,7 @@ from eventpulse.streaming.common import (
     FIFTEEN_MINUTES,
     batch_ids,
     batch_path,
+    read_batch,
     run,
     with_trigger,
 )
@@ -53,9 +54,9 @@ def start_latest_events(updates: DataFrame, state_dir: str, k: int = 10,
         rows = batch.select("Actor1Geo_CountryCode", "GLOBALEVENTID", "SQLDATE",
                             "Actor1Name", "SOURCEURL")
         if prev:
-            carried = spark.read.schema(LATEST_SCHEMA).parquet(batch_path(root, prev[-1]))
+            carried = read_batch(spark, root, prev[-1], LATEST_SCHEMA)
             rows = rows.unionByName(_as_raw(carried))
-        latest_events(rows, k).write.mode("overwrite").parquet(batch_path(root, batch_id))
+        latest_events(rows, k).write.parquet(batch_path(root, batch_id))
 
     writer = updates.writeStream.foreachBatch(apply).option(
         "checkpointLocation", f"{state_dir}/checkpoint/latest")
@@ -68,4 +69,4 @@ def published_latest(spark: SparkSession, state_dir: str) -> DataFrame:
     ids = batch_ids(spark, root)
     if not ids:
         return spark.createDataFrame([], LATEST_SCHEMA)
-    return spark.read.schema(LATEST_SCHEMA).parquet(batch_path(root, ids[-1]))
+    return read_batch(spark, root, ids[-1], LATEST_SCHEMA)

@@ -31,7 +31,7 @@ def start_manifest_targets(manifests: DataFrame, state_dir: str,
         spark = batch.sparkSession
         emitted = read_batches(spark, root, TARGET_SCHEMA, below=batch_id).select("file_name")
         new = first_announcements(manifest_targets(batch)).join(emitted, "file_name", "left_anti")
-        new.select(*TARGET_SCHEMA.names).write.mode("overwrite").parquet(batch_path(root, batch_id))
+        new.select(*TARGET_SCHEMA.names).write.parquet(batch_path(root, batch_id))
 
     writer = manifests.writeStream.foreachBatch(apply).option(
         "checkpointLocation", f"{state_dir}/checkpoint/targets")

@@ -2,9 +2,10 @@
 
 The ``binaryFile`` stream source picks up each new zip once (its checkpoint records
 the files read); each micro-batch is unzipped on the executors, good 61-field lines
-are written to ``raw/ingest_batch=N`` partitioned by month, and everything else to
-``quarantine/ingest_batch=N``. Both are overwritten on a replay of the same batch,
-so a restart neither loses nor repeats a file.
+are written to ``raw/ingest_batch=N/attempt=<new>`` partitioned by month, and
+everything else to ``quarantine/ingest_batch=N/attempt=<new>``. Readers take the
+newest committed attempt of each batch, so a restart neither loses nor repeats a
+file and no write deletes another's files.
 """
 
 from __future__ import annotations
@@ -17,7 +18,13 @@ from eventpulse.plans.feed import good_lines, quarantine_items
 from eventpulse.schemas import UPDATE_FIELDS
 from eventpulse.sources.text import parse_update_lines
 from eventpulse.sources.zipped import zip_lines
-from eventpulse.streaming.common import FIFTEEN_MINUTES, run, with_trigger
+from eventpulse.streaming.common import (
+    FIFTEEN_MINUTES,
+    batch_path,
+    committed_batches,
+    run,
+    with_trigger,
+)
 
 
 def start_raw_ingest(spark: SparkSession, landing_dir: str, state_dir: str,
@@ -37,12 +44,12 @@ def start_raw_ingest(spark: SparkSession, landing_dir: str, state_dir: str,
     def apply(batch: DataFrame, batch_id: int) -> None:
         lines = zip_lines(batch).join(batch.select("path", "landed_at"), "path")
         lines = lines.persist()
-        quarantine_items(lines).write.mode("overwrite").parquet(
-            f"{state_dir}/quarantine/ingest_batch={batch_id}")
+        quarantine_items(lines).write.parquet(
+            batch_path(f"{state_dir}/quarantine", batch_id, prefix="ingest_batch"))
         raw = parse_update_lines(good_lines(lines).select(
             "line", F.col("member").alias("source_file"), "landed_at"))
-        raw.select(*UPDATE_FIELDS, "source_file", "landed_at").write.mode("overwrite").partitionBy(
-            "MonthYear").parquet(f"{state_dir}/raw/ingest_batch={batch_id}")
+        raw.select(*UPDATE_FIELDS, "source_file", "landed_at").write.partitionBy(
+            "MonthYear").parquet(batch_path(f"{state_dir}/raw", batch_id, prefix="ingest_batch"))
         lines.unpersist()
 
     writer = files.writeStream.foreachBatch(apply).option(
@@ -51,5 +58,8 @@ def start_raw_ingest(spark: SparkSession, landing_dir: str, state_dir: str,
 
 
 def raw_events(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The raw table loaded so far, month partitions prunable."""
-    return spark.read.option("basePath", f"{state_dir}/raw").parquet(f"{state_dir}/raw")
+    """The raw table loaded so far (one committed attempt per batch), month
+    partitions prunable."""
+    root = f"{state_dir}/raw"
+    paths = list(committed_batches(spark, root, prefix="ingest_batch").values())
+    return spark.read.option("basePath", root).parquet(*paths).drop("attempt")

@@ -1,7 +1,8 @@
 """Running monthly totals from the update stream, and verdicts kept current with them.
 
 Each micro-batch's kept rows (update rule) are reduced to per-key deltas and written
-to ``deltas/batch_id=N``. The current summary is the base summary plus all committed
+to ``deltas/batch_id=N`` (a new attempt folder per try; readers take the newest
+committed one). The current summary is the base summary plus all committed
 deltas; it is readable at any time because a batch's files appear only when its
 write commits.
 """
@@ -19,7 +20,9 @@ from eventpulse.rules import UPDATE, Preset
 from eventpulse.schemas import SUMMARY_KEYS, SUMMARY_SCHEMA
 from eventpulse.streaming.common import (
     FIFTEEN_MINUTES,
+    batch_ids,
     batch_path,
+    read_batch,
     read_batches,
     run,
     with_trigger,
@@ -34,20 +37,50 @@ VERDICT_SCHEMA = T.StructType([
 ])
 
 
-def summed_deltas(spark: SparkSession, state_dir: str, below: int | None = None) -> DataFrame:
-    deltas = read_batches(spark, f"{state_dir}/deltas", SUMMARY_SCHEMA, below)
+def summed_deltas(spark: SparkSession, state_dir: str, below: int | None = None,
+                  above: int | None = None) -> DataFrame:
+    deltas = read_batches(spark, f"{state_dir}/deltas", SUMMARY_SCHEMA, below, above)
     return deltas.groupBy(*SUMMARY_KEYS).agg(
         F.sum("events_count").alias("events_count"), F.sum("norm_scale").alias("norm_scale"))
 
 
+def _start(spark: SparkSession, base: DataFrame, state_dir: str) -> tuple[DataFrame, int | None]:
+    """The latest compacted totals and the last batch they include, else the base."""
+    done = batch_ids(spark, f"{state_dir}/compacted", prefix="upto")
+    if not done:
+        return base, None
+    return read_batch(spark, f"{state_dir}/compacted", done[-1], SUMMARY_SCHEMA, "upto"), done[-1]
+
+
 def current_totals(spark: SparkSession, base: DataFrame, state_dir: str) -> DataFrame:
-    """Base summary plus every committed batch delta; new keys inserted."""
-    return merge_additive(base, summed_deltas(spark, state_dir), insert_missing=True)
+    """Base summary plus every committed batch delta; new keys inserted.
+
+    Reads the latest compacted totals and only the deltas of later batches.
+    """
+    start, upto = _start(spark, base, state_dir)
+    return merge_additive(start, summed_deltas(spark, state_dir, above=upto), insert_missing=True)
+
+
+def compact_totals(spark: SparkSession, base: DataFrame, state_dir: str) -> int | None:
+    """Fold all committed deltas into ``compacted/upto=N`` (N = last batch folded).
+
+    Readers switch to it once its write commits; earlier folders stay valid and are
+    never rewritten.
+    """
+    ids = batch_ids(spark, f"{state_dir}/deltas")
+    start, upto = _start(spark, base, state_dir)
+    if not ids or (upto is not None and ids[-1] <= upto):
+        return upto
+    last = ids[-1]
+    merged = merge_additive(start, summed_deltas(spark, state_dir, below=last + 1, above=upto))
+    merged.select(*SUMMARY_SCHEMA.names).write.parquet(
+        batch_path(f"{state_dir}/compacted", last, prefix="upto"))
+    return last
 
 
 def _write_delta(batch: DataFrame, batch_id: int, state_dir: str, preset: Preset) -> DataFrame:
     delta = monthly_summary(batch, preset, count_mode="rows").select(*SUMMARY_SCHEMA.names)
-    delta.write.mode("overwrite").parquet(batch_path(f"{state_dir}/deltas", batch_id))
+    delta.write.parquet(batch_path(f"{state_dir}/deltas", batch_id))
     return delta
 
 
@@ -74,16 +107,19 @@ def start_verdicts(updates: DataFrame, base: DataFrame, state_dir: str,
     """
     spark = base.sparkSession
     vroot = f"{state_dir}/verdicts"
-    trend_verdicts(base, since_year).write.mode("overwrite").parquet(batch_path(vroot, -1))
+    if -1 not in batch_ids(spark, vroot):
+        trend_verdicts(base, since_year).write.parquet(batch_path(vroot, -1))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         delta = _write_delta(batch, batch_id, state_dir, preset)
         touched = delta.select(*SERIES_KEYS).distinct()
+        start, upto = _start(spark, base, state_dir)
         totals = merge_additive(
-            base.join(touched, SERIES_KEYS, "left_semi"),
-            summed_deltas(spark, state_dir).join(touched, SERIES_KEYS, "left_semi"),
+            start.join(touched, SERIES_KEYS, "left_semi"),
+            summed_deltas(spark, state_dir, below=batch_id + 1, above=upto).join(
+                touched, SERIES_KEYS, "left_semi"),
         )
-        trend_verdicts(totals, since_year).write.mode("overwrite").parquet(batch_path(vroot, batch_id))
+        trend_verdicts(totals, since_year).write.parquet(batch_path(vroot, batch_id))
 
     writer = updates.writeStream.foreachBatch(apply).option(
         "checkpointLocation", f"{state_dir}/checkpoint/verdicts")

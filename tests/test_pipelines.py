@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from eventpulse.operators.aggregate import to_double_sums
 from eventpulse.operators.clean import clean_events
 from eventpulse.plans import feed, jobs_sql
-from eventpulse.plans.summary import apply_update_files, read_summary, run_backfill
+from eventpulse.plans.summary import apply_update_files, latest_version, read_summary, run_backfill
 from eventpulse.rules import BACKFILL
 from eventpulse.schemas import ARCHIVE_FIELDS, UPDATE_FIELDS
 from eventpulse.sources import tables
@@ -25,18 +25,18 @@ def test_backfill_counts_kept_rows_on_the_side(spark, sf01, duck01):
     archive = tables.archive_events(spark, sf01)
     result = run_backfill(archive, out)
     assert result.kept_rows == clean_events(archive, BACKFILL).count()
-    assert any(n.startswith("year=") for n in os.listdir(out))
-    got = to_double_sums(read_summary(spark, out)).collect()
+    assert any(n.startswith("year=") for n in os.listdir(result.summary_path))
+    got = to_double_sums(read_summary(spark, latest_version(spark, out))).collect()
     assert_same_rows(got, duck01.execute(jobs_sql.BACKFILL_MONTHLY_SUMMARY_SQL).fetchall())
-    # a rerun replaces the output instead of adding to it
-    run_backfill(archive, out)
-    assert read_summary(spark, out).count() == len(got)
+    # a rerun replaces the output for readers instead of adding to it
+    again = run_backfill(archive, out)
+    assert latest_version(spark, out) == again.summary_path != result.summary_path
+    assert read_summary(spark, latest_version(spark, out)).count() == len(got)
 
 
 def test_update_files_apply_once(spark, sf01, duck01):
     state = tempfile.mkdtemp(prefix="ledger-")
-    run_backfill(tables.archive_events(spark, sf01), f"{state}/base")
-    base = read_summary(spark, f"{state}/base")
+    base = read_summary(spark, run_backfill(tables.archive_events(spark, sf01), f"{state}/base").summary_path)
     updates = tables.update_events(spark, sf01)
     files = sorted(r[0] for r in updates.select("source_file").distinct().collect())
     first = updates.where(F.col("source_file").isin(files[: len(files) // 2]))

@@ -54,6 +54,7 @@ def test_running_totals_restart_equals_batch(spark, sf01, duck01, landing):
     _move(paths[:3], root)
     stream = parquet_stream(spark, root, UPDATE_ROW_SCHEMA, max_files_per_trigger=1)
     totals.start_running_totals(stream, state, "available", wait=True)
+    assert totals.compact_totals(spark, base, state) == 2
     _move(paths[3:], root)
     # a restart on the same checkpoint picks up only the new files
     stream = parquet_stream(spark, root, UPDATE_ROW_SCHEMA, max_files_per_trigger=1)
