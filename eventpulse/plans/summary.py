@@ -114,9 +114,25 @@ DELTA_SCHEMA = T.StructType(
 )
 
 
+def _latest_run_summary(spark: SparkSession, state_dir: str) -> tuple[str, str] | None:
+    """(run id, path) of the newest committed summary written by an earlier run."""
+    root = f"{state_dir}/summary"
+    if not path_exists(spark, root):
+        return None
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(root)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    runs = sorted(
+        st.getPath().getName()[len("run_id="):] for st in fs.listStatus(p)
+        if st.getPath().getName().startswith("run_id=")
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+    )
+    return (runs[-1], f"{root}/run_id={runs[-1]}") if runs else None
+
+
 def apply_update_files(spark: SparkSession, base: DataFrame, updates: DataFrame,
                        state_dir: str, preset: Preset = UPDATE) -> DataFrame:
-    """Fold every not-yet-applied update file into ``base`` and write the result.
+    """Fold every not-yet-applied update file into the summary and write the result.
 
     ``updates`` holds parsed update rows with ``source_file`` and ``landed_at``. Files
     already in the ledger under ``state_dir`` are skipped, so a rerun or a restart
@@ -124,28 +140,33 @@ def apply_update_files(spark: SparkSession, base: DataFrame, updates: DataFrame,
     then the ledger records the files (in landing order); only deltas of runs in the
     ledger count, so a crash between the two writes leaves no half-applied run.
     Because deltas are additive, applying the new files together equals applying
-    them one at a time in landing order. Returns the updated summary, written to
-    ``state_dir/summary/run_id=<run>``.
+    them one at a time in landing order.
+
+    The first run starts from ``base``; later runs continue from the newest summary
+    an earlier run wrote and add only the deltas of runs after it, so a run's cost
+    does not grow with the number of earlier runs. Returns the updated summary,
+    written to ``state_dir/summary/run_id=<run>``.
     """
     ledger_path = f"{state_dir}/ledger"
     deltas_path = f"{state_dir}/deltas"
-    run_id = uuid.uuid4().hex
+    run_id = new_version()
     ledger = _read_or_empty(spark, ledger_path, _ledger_schema())
 
     files = updates.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"))
     new_files = files.join(ledger.select("source_file"), "source_file", "left_anti")
     new_rows = updates.join(new_files.select("source_file"), "source_file", "left_semi")
-    (
-        file_deltas(new_rows, preset)
-        .write.parquet(f"{deltas_path}/run_id={run_id}")
-    )
+    file_deltas(new_rows, preset).write.parquet(f"{deltas_path}/run_id={run_id}")
     (
         new_files.orderBy("landed_at", "source_file")
         .withColumn("run_id", F.lit(run_id))
         .write.mode("append")
         .parquet(ledger_path)
     )
+    previous = _latest_run_summary(spark, state_dir)
+    start = base if previous is None else read_summary(spark, previous[1])
     committed = _read_or_empty(spark, ledger_path, _ledger_schema()).select("run_id").distinct()
+    if previous is not None:
+        committed = committed.where(F.col("run_id") > F.lit(previous[0]))
     deltas = (
         spark.read.schema(DELTA_SCHEMA).option("basePath", deltas_path)
         .parquet(deltas_path)
@@ -156,5 +177,5 @@ def apply_update_files(spark: SparkSession, base: DataFrame, updates: DataFrame,
         F.sum("norm_scale").alias("norm_scale"),
     )
     out = f"{state_dir}/summary/run_id={run_id}"
-    merge_additive(base, delta, insert_missing=True).write.parquet(out)
+    merge_additive(start, delta, insert_missing=True).write.parquet(out)
     return read_summary(spark, out)
