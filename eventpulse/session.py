@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import warnings
 
 from pyspark.sql import SparkSession
 
@@ -12,23 +13,19 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The folder the cluster shares for checkpoints and intermediate tables.
 
-    It is the session's ``spark.checkpoint.dir``. Only a local session without one
-    gets a fresh temporary folder of its own; a cluster session must name one, because
-    a machine-local folder is not visible to every executor.
+    It is the session's ``spark.checkpoint.dir``, which on a cluster must name a folder
+    every executor can reach. A local session without one gets a temporary folder, with
+    a warning that says where it is.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(
-                "set spark.checkpoint.dir to a folder every executor can reach"
-            )
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         path = tempfile.mkdtemp(prefix="eventpulse-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+        warnings.warn(f"spark.checkpoint.dir is not set; using {path}", stacklevel=2)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(path)
     return path.rstrip("/")
 
 
@@ -37,11 +34,17 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/eventpulse/{name}/{uuid.uuid4().hex}"
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
-    """A local session with the settings the jobs assume (AQE on, UTC, no UI)."""
+def local_session(
+    checkpoint_dir: str, cores: int = 8, shuffle_partitions: int = 8
+) -> SparkSession:
+    """A local session with the settings the jobs assume (AQE on, UTC, no UI).
+
+    ``checkpoint_dir`` holds checkpoints and the tables that jobs write.
+    """
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName("eventpulse")
+        .config("spark.checkpoint.dir", checkpoint_dir)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import math
 import os
-import tempfile
 
 import pytest
 
@@ -23,7 +22,6 @@ def data_root() -> str:
 def spark():
     from pyspark.sql import SparkSession
 
-    scratch = tempfile.mkdtemp(prefix="eventpulse-tests-")
     s = (
         SparkSession.builder.master("local[*]")
         .appName("eventpulse-tests")
@@ -33,8 +31,6 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .getOrCreate()
     )
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
     s.sparkContext.setLogLevel("ERROR")
     yield s
 
