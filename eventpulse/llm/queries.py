@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventpulse.llm import decontamination, line_dedup, mixing, sharding
-from eventpulse.llm.rows import content_key
+from eventpulse.llm import (
+    decontamination,
+    fertility,
+    language_id,
+    line_dedup,
+    mixing,
+    ngram_join,
+    sharding,
+    toxicity,
+)
+from eventpulse.llm.rows import content_key, stored
 from eventpulse.session import run_dir
 
 SHARDS = 8
@@ -60,3 +71,50 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.size("item_ids"), F.lit(0)).cast("long").alias("n_items"),
         F.sha2(F.coalesce(F.array_join(ids, ","), F.lit("")), 256).alias("items_sha256"),
         F.col("spans").isNotNull().alias("contaminated"))
+
+
+def held_out(parts: int, part: int = 0):
+    """Whether a document is kept from learning: its id's checksum falls in one part."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % parts == part
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learned from four fifths of the labelled ones."""
+    docs = _table(spark, data_dir, "documents")
+    model = language_id.fit(docs.where(~held_out(5)))
+    return docs.select(
+        "doc_id", held_out(5).alias("held_out"), language_id.identify(docs, model).alias("found")
+    ).select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from four fifths of the labels."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, data_dir, "labels").select("doc_id", "toxic")
+    model = toxicity.fit(docs.join(labels, "doc_id").where(~held_out(5)))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out(5).alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents pass simple counts and the tokenizer bands of their language.
+
+    The vocabulary is ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
+    """
+    docs = _table(spark, data_dir, "documents")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = docs.select(
+        "doc_id", F.coalesce("lang", fertility.script()).alias("writing"), fertility.measure(vocabulary).alias("m"))
+    measured = fertility.fitness(stored(found.select("doc_id", "writing", "m.*"), "quality/measured"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return fertility.judge(measured, fertility.bands(measured)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), (~failed & F.col("fits")).alias("kept"),
+        "n_tokens", *fertility.MEASURES)
+
+
+def near_equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose sets of three-word shingles are nine tenths alike."""
+    docs = _table(spark, data_dir, "documents")
+    return ngram_join.similar_groups(docs, n=3, percent=90).select("doc_id", "n_shingles", "component_id")

@@ -16,8 +16,8 @@ U64 = np.uint64
 STEP = U64(0x9E3779B97F4A7C15)
 _BASE = U64(0xD6E8FEB86659FD93)
 _BASE_INVERSE = U64(pow(0xD6E8FEB86659FD93, -1, 1 << 64))
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -69,10 +69,11 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return flat[at[0] : at[-1]], at - at[0]
 
 
-def find_words(texts: pa.Array | pa.ChunkedArray) -> Words:
+def find_words(texts: pa.Array | pa.ChunkedArray, between: np.ndarray = SPACE) -> Words:
+    """Runs of bytes outside ``between`` (a flag for each byte value), in every text."""
     data, at = text_bytes(texts)
     inside = np.zeros(len(data) + 2, bool)
-    np.logical_not(_SPACE[data], out=inside[1:-1])
+    np.logical_not(between[data], out=inside[1:-1])
     begins = inside[1:-1] & ~inside[:-2]
     ends = inside[1:-1] & ~inside[2:]
     filled = np.flatnonzero(np.diff(at))  # texts may touch without a space between
