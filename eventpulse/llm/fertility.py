@@ -15,14 +15,12 @@ get equal results. The vocabulary is a SentencePiece model with byte fallback.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventpulse.llm.words import STEP, U64, Words, find_words, mix, run_hashes, span_hashes, word_hashes
+from eventpulse.llm.words import STEP, U64, Words, find_words, mix, part_by_part, run_hashes, span_hashes, word_hashes
 
 MEASURES = ("chars_per_token", "byte_share", "evenness")
 REACH = 6.0
@@ -108,9 +106,12 @@ def measure(vocabulary: str, text: str = "text") -> Column:
 
             pieces = sentencepiece.SentencePieceProcessor(model_file=vocabulary)
             loaded.extend([pieces, np.array([pieces.is_byte(i) for i in range(pieces.vocab_size())])])
-        found = text_counts(texts) | token_counts(*loaded, texts.to_pylist())
-        names = [*COUNTS, "entropy"]
-        return pa.StructArray.from_arrays([pa.array(found[c]) for c in names], names)
+        def counted(part: pa.Array) -> pa.Array:
+            found = text_counts(part) | token_counts(*loaded, part.to_pylist())
+            names = [*COUNTS, "entropy"]
+            return pa.StructArray.from_arrays([pa.array(found[c]) for c in names], names)
+
+        return part_by_part(counted, texts)
 
     return measured(F.col(text))
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventpulse.llm.rows import content_key
-from eventpulse.llm.words import find_words, span_hashes, word_hashes
+from eventpulse.llm.words import find_words, in_parts, part_by_part, span_hashes, word_hashes
 
 UNKNOWN = "und"
 LONGEST_GRAM = 5
@@ -58,7 +58,7 @@ def _grams(data: np.ndarray, start: np.ndarray, end: np.ndarray, n: int):
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Word and n-gram counts of the documents of each batch, by language."""
-    for batch in batches:
+    for batch in in_parts(batches):
         langs = batch["lang"].dictionary_encode()
         words = _letters(batch["text"])
         hashes, text = word_hashes(words, lower=False), words.text_of()
@@ -150,7 +150,10 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> Colum
 
     @F.arrow_udf("lang string, score double")
     def language(texts: pa.Array) -> pa.Array:
-        names, score = score_texts(shared.value, texts)
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(score)], ["lang", "score"])
+        def scored(part: pa.Array) -> pa.Array:
+            names, score = score_texts(shared.value, part)
+            return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(score)], ["lang", "score"])
+
+        return part_by_part(scored, texts)
 
     return language(F.col(text))

@@ -7,8 +7,9 @@ Sets are kept in prefix trees. To spread the trees over the cluster, each set is
 several global orders of all n-grams, and its first ``DEPTH`` n-grams under each order are
 its path. Sets that share a path lie in one subtree and are candidates; enough orders are
 used that a link between two sets is missed with a chance below ``MISS``. Connected
-candidates meet in one task (large groups in pairs of blocks of bounded size). There a
-prefix tree holds their whole sets, most shared n-grams first. One walk of the tree finds
+candidates meet in one task (large groups in pairs of blocks of bounded size), where those
+without a rare n-gram in common part again. A prefix tree holds the whole sets of the
+others, most shared n-grams first. One walk of the tree finds
 every set similar to a given one: the overlap along a shared path is counted once, and a
 subtree is left as soon as the n-grams that remain can't reach the threshold, or when all
 its sets are in the same group already. Every link found is exact.
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventpulse.llm.rows import content_key, stored
-from eventpulse.llm.words import STEP, U64, find_words, mix, shingles, word_hashes
+from eventpulse.llm.words import STEP, U64, find_words, in_parts, mix, shingles, word_hashes
 from eventpulse.operators.graph import connected
 
 DEPTH = 4
@@ -52,7 +53,7 @@ def _describe(n: int, orders: int, depth: int):
     factors = mix(np.arange(1, orders + 1, dtype=U64) * STEP) | U64(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             words = find_words(batch["text"])
             value, at = shingles(words, word_hashes(words), n)
             size = np.diff(at)
@@ -76,36 +77,43 @@ def _describe(n: int, orders: int, depth: int):
 
 
 class PrefixTree:
-    """A path-compressed prefix tree of sets given as ascending rank arrays."""
+    """A path-compressed prefix tree of sets given as ascending rank arrays.
+
+    A node holds the sets ``order[first:last]``, which agree up to a depth. The children
+    of a node are kept as arrays, so that one step judges them all.
+    """
 
     def __init__(self, sets: list[np.ndarray]):
         self.sets = sets
         self.group = np.arange(len(sets))
-        self.order = sorted(range(len(sets)), key=lambda i: sets[i].tolist())
-        # Nodes: first and last+1 place in the order, parent, and the depths its edge spans.
-        self.nodes: list[tuple[int, int, int, int]] = []
-        self.children: list[list[int]] = []
-        shared = [0] * (len(sets) + 1)
+        self.order = np.array(sorted(range(len(sets)), key=lambda i: sets[i].tolist()), np.int64)
+        self.size = np.array([len(sets[i]) for i in self.order])
+        shared = np.zeros(len(sets) + 1, np.int64)
         for p in range(1, len(sets)):
             a, b = sets[self.order[p - 1]], sets[self.order[p]]
             m = min(len(a), len(b))
             differ = np.flatnonzero(a[:m] != b[:m])
-            shared[p] = int(differ[0]) if len(differ) else m
-        todo = [(0, len(sets), 0, -1)] if sets else []
+            shared[p] = differ[0] if len(differ) else m
+        self.first, self.last = np.zeros(1, np.int64), np.zeros(1, np.int64)
+        self.fans: dict[int, tuple] = {}  # of inner nodes; node 0 stands above the whole tree
+        spans, todo = [(0, 0)], [(0, [0, len(sets)], 0)] if sets else []
         while todo:
-            first, last, depth, parent = todo.pop()
-            inner = min(shared[first + 1 : last], default=len(sets[self.order[first]]))
-            node = len(self.nodes)
-            self.nodes.append((first, last, depth, inner))
-            self.children.append([])
-            if parent >= 0:
-                self.children[parent].append(node)
-            if last - first > 1:
-                cuts = [first, *(p for p in range(first + 1, last) if shared[p] == inner), last]
-                todo += [(a, b, inner, node) for a, b in zip(cuts, cuts[1:])]
-        self.sizes = np.array([len(sets[i]) for i in self.order])
-        self.longest = [int(self.sizes[a:b].max()) for a, b, _, _ in self.nodes]
-        self.shortest = [int(self.sizes[a:b].min()) for a, b, _, _ in self.nodes]
+            node, cuts, depth = todo.pop()
+            kids, ends, edges = [], [], []
+            for a, b in zip(cuts, cuts[1:]):
+                end = int(shared[a + 1 : b].min()) if b - a > 1 else int(self.size[a])
+                kids.append(len(spans))
+                spans.append((a, b))
+                ends.append(end)
+                edges.append(sets[self.order[a]][depth:end])
+                if b - a > 1:
+                    inner = np.flatnonzero(shared[a + 1 : b] == end) + a + 1
+                    todo.append((kids[-1], [a, *inner.tolist(), b], end))
+            last_rank = [int(sets[self.order[a]][end - 1]) if end else -1 for a, end in zip(cuts, ends)]
+            self.fans[node] = (
+                np.array(kids), np.concatenate(edges), np.cumsum([0, *map(len, edges)]), np.array(ends),
+                np.array(last_rank), np.maximum.reduceat(self.size, cuts[:-1]), np.minimum.reduceat(self.size, cuts[:-1]))
+        self.first, self.last = np.array(spans).T
         self.refresh()
 
     def find(self, i: int) -> int:
@@ -115,11 +123,12 @@ class PrefixTree:
         return int(i)
 
     def refresh(self) -> None:
-        """Note for each subtree the one group all its sets are in, or -1."""
+        """Note for each subtree whether all its sets are in one group."""
         for i in range(len(self.sets)):
             self.group[i] = self.find(i)
         own = self.group[self.order]
-        self.only = [int(own[a]) if (own[a:b] == own[a]).all() else -1 for a, b, _, _ in self.nodes]
+        changes = np.concatenate([[0], np.cumsum(own[1:] != own[:-1]), [0]])
+        self.one_group = changes[np.maximum(self.last - 1, 0)] == changes[self.first]
 
     def link_similar(self, i: int, present: np.ndarray, percent: int) -> int:
         """Join set ``i`` with every similar set outside its group; return the links."""
@@ -128,43 +137,75 @@ class PrefixTree:
         size, share = len(mine), percent / (100 + percent)
         todo = [(0, 0)]
         while todo:
-            node, overlap = todo.pop()
-            if self.only[node] >= 0 and self.find(self.only[node]) == self.find(i):
-                continue
-            first, last, depth, end = self.nodes[node]
-            path = self.sets[self.order[first]]
-            overlap += int(np.count_nonzero(present[path[depth:end]]))
-            left = size - int(np.searchsorted(mine, path[end - 1], "right")) if end else size
-            if (overlap + self.longest[node] - end < share * (size + self.longest[node]) - 1e-6
-                    or overlap + left < share * (size + self.shortest[node]) - 1e-6):
-                continue
-            if self.children[node]:
-                todo += [(c, overlap) for c in self.children[node]]
-                continue
-            other = self.order[first]
-            if 100 * overlap >= percent * (size + len(path) - overlap) and self.find(other) != self.find(i):
-                a, b = sorted((self.find(other), self.find(i)))
-                self.group[b] = a
-                links += 1
+            node, so_far = todo.pop()
+            kids, edges, at, end, last_rank, longest, shortest = self.fans[node]
+            overlap = so_far + np.diff(np.concatenate([[0], np.cumsum(present[edges])])[at])
+            left = size - np.searchsorted(mine, last_rank, "right")
+            joined = self.one_group[kids] & (self.group[self.order[self.first[kids]]] == self.find(i))
+            able = (
+                (overlap + longest - end >= share * (size + longest) - 1e-6)
+                & (overlap + left >= share * (size + shortest) - 1e-6) & ~joined)
+            for k in np.flatnonzero(able).tolist():
+                if int(kids[k]) in self.fans:
+                    todo.append((int(kids[k]), int(overlap[k])))
+                    continue
+                other, common = int(self.order[self.first[kids[k]]]), int(overlap[k])
+                if 100 * common >= percent * (size + len(self.sets[other]) - common):
+                    a, b = sorted((self.find(other), self.find(i)))
+                    self.group[b] = a
+                    links += a != b
         present[mine] = False
         return links
 
 
+def _sharing_rare(ranks: list[np.ndarray], times: np.ndarray, percent: int) -> list[list[int]]:
+    """Sets connected by the rarest n-grams of each, which similar sets must share.
+
+    Of two similar sets, each has at most ``(100 - percent) %`` of its n-grams to itself, so
+    one of that many rarest and one more is common.
+    """
+    sizes = [len(r) for r in ranks]
+    tails = [r[-(n - -(-percent * n // 100) + 1):] if n else r for r, n in zip(ranks, sizes)]
+    gram, owner = np.concatenate(tails), np.repeat(np.arange(len(ranks)), [len(t) for t in tails])
+    gram, owner = gram[times[gram] > 1], owner[times[gram] > 1]
+    order = np.argsort(gram, kind="stable")
+    gram, owner = gram[order], owner[order]
+    group = list(range(len(ranks)))
+
+    def find(i: int) -> int:
+        while group[i] != i:
+            group[i] = group[group[i]]
+            i = group[i]
+        return i
+
+    same = np.flatnonzero(gram[1:] == gram[:-1])
+    for a, b in {*zip(owner[same].tolist(), owner[same + 1].tolist())}:
+        a, b = sorted((find(a), find(b)))
+        group[b] = a
+    found: dict[int, list[int]] = {}
+    for i in range(len(ranks)):
+        found.setdefault(find(i), []).append(i)
+    return [g for g in found.values() if len(g) > 1]
+
+
 def join_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """The group of each n-gram set, as the number of a set in it."""
-    flat = np.concatenate(sets) if sets else np.zeros(0, U64)
-    known, place, times = np.unique(flat, return_inverse=True, return_counts=True)
+    group = np.arange(len(sets))
+    known, place, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared_first = np.lexsort((known, -times))
     rank = np.empty(len(known), np.int64)
-    rank[np.lexsort((known, -times))] = np.arange(len(known))
-    cuts = np.cumsum([len(s) for s in sets])[:-1]
-    tree = PrefixTree([np.sort(r) for r in np.split(rank[place], cuts)])
-    present, links = np.zeros(len(known), bool), 0
-    for i in range(len(sets)):
-        links += tree.link_similar(i, present, percent)
-        if links and (i & (i + 1) == 0 or links > len(sets) // 8):
-            tree.refresh()
-            links = 0
-    return np.array([tree.find(i) for i in range(len(sets))])
+    rank[shared_first] = np.arange(len(known))
+    ranks = [np.sort(r) for r in np.split(rank[place], np.cumsum([len(s) for s in sets])[:-1])]
+    present = np.zeros(len(known), bool)
+    for members in _sharing_rare(ranks, times[shared_first], percent):
+        tree, links = PrefixTree([ranks[i] for i in members]), 0
+        for i in range(len(members)):
+            links += tree.link_similar(i, present, percent)
+            if links and (i & (i + 1) == 0 or links > len(members) // 8):
+                tree.refresh()
+                links = 0
+        group[members] = [members[tree.find(i)] for i in range(len(members))]
+    return group
 
 
 def _link(n: int, percent: int):

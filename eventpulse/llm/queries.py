@@ -15,6 +15,7 @@ from eventpulse.llm import (
     mixing,
     ngram_join,
     sharding,
+    token_files,
     toxicity,
 )
 from eventpulse.llm.rows import content_key, stored
@@ -118,3 +119,14 @@ def near_equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose sets of three-word shingles are nine tenths alike."""
     docs = _table(spark, data_dir, "documents")
     return ngram_join.similar_groups(docs, n=3, percent=90).select("doc_id", "n_shingles", "component_id")
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document lies in token files written from all texts, read back from them.
+
+    The tokenizer is ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = run_dir(spark, "token_files")
+    token_files.write_tokens(_table(spark, data_dir, "documents"), tokenizer, path)
+    return token_files.read_digests(spark, path)

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventpulse.llm.rows import content_key, stored
-from eventpulse.llm.words import find_words, word_hashes
+from eventpulse.llm.words import find_words, part_by_part, word_hashes
 
 MAX_DOCUMENTS = 20_000
 STEMS = (4, 5, 6)  # lengths of word beginnings that may be lexicon terms
@@ -138,9 +138,12 @@ def _with_features(docs: DataFrame, lexicon: dict[str, float]) -> DataFrame:
 
     @F.arrow_udf("array<double>")
     def features(texts: pa.Array) -> pa.Array:
-        rows = text_features(texts, shared.value, known)
-        flat = pa.array(rows.ravel())
-        return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * len(FEATURES), pa.int32()), flat)
+        def rows_of(part: pa.Array) -> pa.Array:
+            rows = text_features(part, shared.value, known)
+            at = pa.array(np.arange(len(rows) + 1) * len(FEATURES), pa.int32())
+            return pa.ListArray.from_arrays(at, pa.array(rows.ravel()))
+
+        return part_by_part(rows_of, texts)
 
     return docs.withColumn("_features", array_to_vector(features("text")))
 

@@ -7,6 +7,7 @@ Python runs per word.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -148,3 +149,26 @@ def shingles(words: Words, hashes: np.ndarray, n: int) -> tuple[np.ndarray, np.n
 def _sequence(hashes: np.ndarray) -> U64:
     """One hash of a whole word sequence, apart from those of full shingles."""
     return mix(run_hashes(hashes, len(hashes)) + U64(len(hashes)))[0]
+
+
+def text_parts(texts: pa.Array | pa.ChunkedArray, limit: int = 8 << 20) -> Iterator[tuple[int, int]]:
+    """Ranges of neighbouring texts of about ``limit`` bytes, which bounds working memory."""
+    _, at = text_bytes(texts)
+    first = 0
+    while first < len(at) - 1:
+        last = max(first + 1, int(np.searchsorted(at, at[first] + limit, "right")) - 1)
+        yield first, last
+        first = last
+
+
+def in_parts(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Batches cut to parts of bounded text size."""
+    for batch in batches:
+        for first, last in text_parts(batch[column]):
+            yield batch.slice(first, last - first)
+
+
+def part_by_part(function: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
+    """The results of a function of texts, computed in parts of bounded size."""
+    parts = [function(texts.slice(a, b - a)) for a, b in text_parts(texts)]
+    return pa.concat_arrays(parts) if parts else function(texts)
