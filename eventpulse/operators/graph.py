@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventpulse.functions.parse import state_of_region
 from eventpulse.session import shared_dir
@@ -79,6 +78,8 @@ def pagerank(rows: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         dangling_mass = stats["m"] or 0.0
         if stats["d"] < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {stats['d']:.3g} after {max_iter} iterations")
     edges.unpersist()
     return ranks.select("actor", "rank")
 
@@ -97,40 +98,48 @@ def state_links(rows: DataFrame, min_links: int = 20, country: str = "US") -> Da
         F.col("links") >= F.lit(min_links))
 
 
-def link_components(rows: DataFrame, min_links: int = 20, country: str = "US",
-                    max_iter: int = 100) -> DataFrame:
+def connected(edges: DataFrame) -> DataFrame:
+    """``node, root`` for every node of the undirected edges ``a - b`` that has a smaller
+    node in its component; the root is the smallest one.
+
+    Each round links every node's larger neighbours to its smallest neighbour, then every
+    node's other smaller neighbours to the smallest (large and small stars). The longest
+    path about halves per round, and rounds go on until nothing changes.
+    """
+    shared_dir(edges.sparkSession)
+    links = edges.select(
+        F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")
+    ).where("node != root").distinct().checkpoint()
+    seen = None
+    while True:
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("node", "root") % (1 << 40))).first()
+        if state == seen:
+            return links
+        seen = state
+        both = links.unionByName(links.select(F.col("root").alias("node"), F.col("node").alias("root")))
+        lowest = both.groupBy("node").agg(F.least("node", F.min("root")).alias("low"))
+        large = both.join(lowest, "node").where("root > node").select(F.col("root").alias("node"), F.col("low").alias("root"))
+        lowest = large.groupBy("node").agg(F.min("root").alias("low"))
+        small = large.join(lowest, "node").where("root != low").select(F.col("root").alias("node"), F.col("low").alias("root"))
+        links = small.unionByName(lowest.select("node", F.col("low").alias("root"))).distinct().checkpoint()
+
+
+def link_components(rows: DataFrame, min_links: int = 20, country: str = "US") -> DataFrame:
     """Each state appearing in any link, with the alphabetically smallest state it is
     connected to through edges of at least ``min_links`` rows (itself if none).
 
-    Minimum-label propagation: every state starts with its own name and repeatedly
-    takes the smallest label among itself and its neighbours until nothing changes.
+    The events are read once, into the counts of linked state pairs.
     """
-    spark = rows.sparkSession
-    shared_dir(spark)
     a = state_of_region("Actor1Geo_ADM1Code")
     b = state_of_region("ActionGeo_ADM1Code")
-    any_link = rows.where(
+    shared_dir(rows.sparkSession)
+    pairs = rows.where(
         (F.col("Actor1Geo_CountryCode") == F.lit(country))
         & (F.col("ActionGeo_CountryCode") == F.lit(country))
         & a.rlike("^[A-Za-z]{2}$") & b.rlike("^[A-Za-z]{2}$") & (a != b)
-    ).select(a.alias("x"), b.alias("y"))
-    states = any_link.select(F.col("x").alias("state")).unionByName(
-        any_link.select(F.col("y").alias("state"))).distinct()
-    edges = state_links(rows, min_links, country)
-    both = edges.select(F.col("a").alias("state"), F.col("b").alias("nb")).unionByName(
-        edges.select(F.col("b").alias("state"), F.col("a").alias("nb"))
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    labels = states.select("state", F.col("state").alias("component")).checkpoint()
-    for _ in range(max_iter):
-        offered = both.join(labels.select(F.col("state").alias("nb"), F.col("component").alias("c")), "nb")
-        best = offered.groupBy("state").agg(F.min("c").alias("c"))
-        new = labels.join(best, "state", "left").select(
-            "state", F.least("component", F.coalesce("c", "component")).alias("component"),
-            (F.coalesce("c", "component") < F.col("component")).alias("_changed"),
-        ).checkpoint()
-        changed = new.where("_changed").limit(1).count()
-        labels = new.drop("_changed")
-        if changed == 0:
-            break
-    both.unpersist()
-    return labels.select("state", F.col("component").cast(T.StringType()))
+    ).groupBy(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).agg(
+        F.count(F.lit(1)).alias("links")).checkpoint()
+    states = pairs.select(F.explode(F.array("a", "b")).alias("state")).distinct()
+    roots = connected(pairs.where(F.col("links") >= min_links))
+    return states.join(roots.withColumnRenamed("node", "state"), "state", "left").select(
+        "state", F.coalesce("root", "state").alias("component"))
