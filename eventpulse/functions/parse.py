@@ -63,32 +63,27 @@ def normalised_score(score: Column, preset: Preset) -> Column:
 
 def impact_score(norm_scale: Column | str, events_count: Column | str) -> Column:
     """Mean normalised score as a percentage; NULL when the count is zero."""
-    n = _col(norm_scale).cast(T.DecimalType(27, 12))
-    c = _col(events_count).cast(T.DecimalType(10, 0))
-    return F.try_divide(n * F.lit(100), c).cast(T.DoubleType())
+    return F.try_divide(_col(norm_scale).cast("double") * 100, _col(events_count))
 
 
 def exact_ratio(norm_scale: Column | str, events_count: Column | str) -> Column:
-    """norm_scale / events_count as a decimal with 23 fractional digits.
+    """norm_scale / events_count by long division: a struct that sorts as the exact ratio.
 
-    Two different ratios of sums with 12 decimals and counts below 100,000 differ by
-    more than 1e-22, so ordering by this value is exact for summary cells of that size.
+    It holds the whole part of the ratio of 12-decimal units and two more blocks of 18
+    digits, which tell any two ratios with counts below 10^18 apart. NULL without a count.
     """
-    n = _col(norm_scale).cast(T.DecimalType(27, 12))
-    c = _col(events_count).cast(T.DecimalType(10, 0))
-    return F.try_divide(n, c)
+    n = _col(norm_scale).cast(T.DecimalType(28, 12))
+    c = F.nullif(_col(events_count), F.lit(0)).cast(T.DecimalType(19, 0))
+    whole = F.floor(n).cast(T.DecimalType(17, 0))
+    units = whole * F.lit(10**12).cast(T.DecimalType(13, 0)) + (
+        (n - whole).cast(T.DecimalType(13, 12)) * F.lit(10**12).cast(T.DecimalType(13, 0))).cast(T.DecimalType(13, 0))
+    block = F.lit(10**18).cast(T.DecimalType(19, 0))
+    first = (units % c).cast(T.DecimalType(19, 0)) * block
+    second = (first % c).cast(T.DecimalType(19, 0)) * block
+    parts = [F.call_function("div", x, c).alias(name) for x, name in ((units, "units"), (first, "next"), (second, "last"))]
+    return F.when(n.isNotNull() & c.isNotNull(), F.struct(*parts))
 
 
 def ratio_at_least(sum_a: Column, cnt_a: Column, sum_b: Column, cnt_b: Column) -> Column:
-    """Whether sum_a / cnt_a >= sum_b / cnt_b, decided exactly by cross-multiplying.
-
-    The decimal products fit 38 digits for sums below 1e15 and counts below 1e10; past
-    that the comparison falls back to doubles.
-    """
-    sa = sum_a.try_cast(T.DecimalType(27, 12))
-    sb = sum_b.try_cast(T.DecimalType(27, 12))
-    ca = cnt_a.cast(T.DecimalType(10, 0))
-    cb = cnt_b.cast(T.DecimalType(10, 0))
-    exact = sa * cb >= sb * ca
-    approx = (sum_a.cast("double") / cnt_a) >= (sum_b.cast("double") / cnt_b)
-    return F.coalesce(exact, approx)
+    """Whether sum_a / cnt_a >= sum_b / cnt_b, decided exactly at any count."""
+    return exact_ratio(sum_a, cnt_a) >= exact_ratio(sum_b, cnt_b)

@@ -6,7 +6,13 @@ import math
 
 import numpy as np
 
-from eventpulse.plans import analytics, jobs_sql
+from pyspark.sql import functions as F
+
+from eventpulse.functions.parse import ratio_at_least
+from eventpulse.operators import models
+from eventpulse.operators.graph import connected
+from eventpulse.sources import tables
+from eventpulse.plans import analytics, jobs, jobs_sql
 
 
 def test_pagerank_matches_power_iteration(spark, sf01, duck01):
@@ -99,13 +105,13 @@ def test_forecast_matches_numpy(spark, sf01, duck01):
     series = {}
     for st, role, month, score in duck01.execute(f"""
         SELECT action_state, actor_type, month_year, CAST(norm_scale AS DOUBLE) / events_count * 100
-        FROM ({jobs_sql.CURRENT_SUMMARY}) WHERE year >= 2013 AND month_year IS NOT NULL""").fetchall():
+        FROM ({jobs_sql.CURRENT_SUMMARY}) WHERE month_year IS NOT NULL""").fetchall():
         series.setdefault((st, role), []).append((month, score))
     got = {}
     for r in analytics.impact_score_forecast(spark, sf01).collect():
         got[(r["action_state"], r["actor_type"], r["horizon"])] = (r["month_year"], r["forecast"])
     for key, pts in series.items():
-        pts = sorted(pts)[-24:]
+        pts = sorted(pts)
         x = np.array([(m // 100) * 12 + m % 100 for m, _ in pts], dtype=float)
         y = np.array([s for _, s in pts])
         if len(pts) >= 2 and x.var() > 0:
@@ -127,6 +133,7 @@ def test_clusters_assign_nearest_centre(spark, sf01):
 
 
 def test_classifier_reports_holdout_accuracy(spark, sf01):
+    jobs.backfill_monthly_summary(spark, sf01).count()  # leaves an observation in the session
     rows = analytics.next_verdict_classifier(spark, sf01).collect()
     assert rows
     acc = {r["heldout_accuracy"] for r in rows}
@@ -134,3 +141,24 @@ def test_classifier_reports_holdout_accuracy(spark, sf01):
     a = acc.pop()
     assert 0.0 <= a <= 1.0
     assert all(r["predicted_verdict"] in (0, 1) and 0.0 <= r["p_up"] <= 1.0 for r in rows)
+
+
+def test_ratios_compare_exactly_at_any_count(spark):
+    rows = [("5000000.000000000001", 10**7, "5000000", 10**7), ("1", 2 * 10**10, "1", 2 * 10**10 - 1),
+            ("-1", 3, "-1", 4), ("2", 6, "1", 3)]
+    df = spark.createDataFrame(rows, "a string, m long, b string, n long").select(
+        *[F.col(c).cast("decimal(28,12)") for c in "ab"], "m", "n")
+    got = df.select(ratio_at_least(F.col("a"), F.col("m"), F.col("b"), F.col("n")),
+                    ratio_at_least(F.col("b"), F.col("n"), F.col("a"), F.col("m"))).collect()
+    assert [tuple(r) for r in got] == [(True, False), (False, True), (False, True), (True, True)]
+
+
+def test_constant_score_has_no_slope(spark, sf01):
+    events = tables.archive_events(spark, sf01).withColumn("GoldsteinScale", F.lit("3.4")).repartition(9)
+    rows = models.tone_regression(events).collect()
+    assert rows and all(r["slope"] is None and r["intercept"] is None and r["r2"] is None for r in rows)
+
+
+def test_long_chain_is_one_component(spark):
+    chain = spark.range(300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    assert {(r["node"], r["root"]) for r in connected(chain).collect()} == {(i, 0) for i in range(1, 301)}
