@@ -11,6 +11,7 @@ from eventpulse.llm import (
     decontamination,
     fertility,
     language_id,
+    language_model,
     line_dedup,
     mixing,
     ngram_join,
@@ -130,3 +131,10 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_dir(spark, "token_files")
     token_files.write_tokens(_table(spark, data_dir, "documents"), tokenizer, path)
     return token_files.read_digests(spark, path)
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probabilities of all documents under a model of six sevenths of them."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", (~held_out(7, 2)).alias("learn"))
+    return language_model.score_documents(docs).select(
+        "doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
