@@ -246,7 +246,9 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, block: int =
     links = stored(
         texts.select("family", "pair", "entity", "text").groupBy("family", "pair")
         .applyInArrow(_link(n, percent), "a long, b long"), "ngram_join/links")
-    groups = connected(links)
+    # Tasks that saw a whole family have named its groups already.
+    whole = blocks.where("blocks > 1").isEmpty()
+    groups = links.select(F.col("a").alias("node"), F.col("b").alias("root")) if whole else connected(links)
     rooted = sets.drop("paths").join(groups.withColumnRenamed("node", "entity"), "entity", "left").withColumn(
         "root", F.coalesce("root", "entity"))
     names = rooted.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("smallest"))
