@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventpulse.operators import approx, audit
+from eventpulse.session import run_dir
 from eventpulse.sources import tables
 
 
@@ -37,14 +38,25 @@ def region_code_format(spark: SparkSession, data_dir: str) -> DataFrame:
                               tables.update_events(spark, data_dir))
 
 
+def split_by_checks(rows: DataFrame, path: str, with_file_stamp: bool = False) -> DataFrame:
+    """Write the rows that pass every check to ``path/clean`` and the failed checks of the
+    others to ``path/quarantine``; return the failed checks."""
+    audit.rows_passing_checks(rows, with_file_stamp).write.parquet(f"{path}/clean")
+    failed = audit.failed_checks(rows, with_file_stamp)
+    failed.write.parquet(f"{path}/quarantine")
+    return rows.sparkSession.read.schema(failed.schema).parquet(f"{path}/quarantine")
+
+
 def validate_archive_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per failed field check of each archive row."""
-    return audit.failed_checks(tables.archive_events(spark, data_dir))
+    """One row per failed field check of each archive row, kept apart from the clean rows."""
+    return split_by_checks(tables.archive_events(spark, data_dir), run_dir(spark, "validate_archive_rows"))
 
 
 def validate_update_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per failed field or file-stamp check of each update row."""
-    return audit.failed_checks(tables.update_events(spark, data_dir), with_file_stamp=True)
+    """One row per failed field or file-stamp check of each update row, kept apart from the
+    clean rows."""
+    return split_by_checks(tables.update_events(spark, data_dir), run_dir(spark, "validate_update_rows"),
+                           with_file_stamp=True)
 
 
 def scan_archive_era(spark: SparkSession, data_dir: str, pattern: str = "*.csv") -> DataFrame:

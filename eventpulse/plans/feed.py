@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventpulse.plans.summary import new_version, path_exists
-from eventpulse.schemas import UPDATE_FIELDS
+from eventpulse.plans.summary import new_version, read_or_empty
+from eventpulse.schemas import UPDATE_FIELDS, UPDATE_ROW_SCHEMA
 from eventpulse.session import run_dir
 from eventpulse.sources import tables
 from eventpulse.sources.manifest import manifest_targets
@@ -20,6 +20,12 @@ from eventpulse.sources.text import parse_update_lines
 from eventpulse.sources.zipped import file_name_of, zip_lines
 
 N_FIELDS = len(UPDATE_FIELDS)
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("line_no", T.IntegerType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("field_count", T.IntegerType()),
+])
 
 
 def quarantine_items(lines: DataFrame) -> DataFrame:
@@ -66,33 +72,43 @@ def file_audit(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def raw_table(spark: SparkSession, raw_path: str) -> DataFrame:
+    """The raw event table in file order, all fields as text; empty before the first load."""
+    return read_or_empty(spark, raw_path, UPDATE_ROW_SCHEMA).select(*UPDATE_ROW_SCHEMA.names)
+
+
 def land_feed_files(spark: SparkSession, files: DataFrame, raw_path: str,
                     quarantine_path: str, staging_path: str) -> DataFrame:
     """Load landed zips into the raw event table, quarantining what cannot be read.
 
-    Each file name is loaded once: a copy whose name is already in the raw table, or
-    that repeats an earlier copy in this batch, is skipped. The decoded lines are
-    written once to a new folder under ``staging_path`` (in the shared folder), and
-    both sinks read from it, so each zip is opened once. Returns the quarantined items.
+    Each file name is loaded once, from its first copy that opens; copies of a name that
+    the raw table holds already are skipped. The decoded lines are written once to a new
+    folder under ``staging_path`` (in the shared folder), and both sinks read from it, so
+    each zip is opened once. The quarantine is written first and takes each item once, so
+    a run that broke off between the two writes can be repeated. Returns the quarantine.
     """
-    named = files.withColumn("file_name", file_name_of("path"))
-    first = Window.partitionBy("file_name").orderBy("modified_at", "path")
-    named = named.withColumn("_copy", F.row_number().over(first)).where("_copy = 1").drop("_copy")
-    if path_exists(spark, raw_path):
-        loaded = spark.read.parquet(raw_path).select(
-            F.regexp_replace("source_file", r"\.zip$", "").alias("file_name")).distinct()
-        named = named.join(loaded, "file_name", "left_anti")
-    lines = zip_lines(named).join(
-        named.select("path", F.col("modified_at").alias("landed_at")), "path")
+    named = files.select("path", "modified_at", file_name_of("path").alias("file_name"))
+    first, last = named.agg(F.min("file_name"), F.max("file_name")).first()
+    # The range lets the scan skip row groups of other files.
+    loaded = raw_table(spark, raw_path).where(F.col("source_file").between(first, last)).select(
+        F.col("source_file").alias("file_name")).distinct()
+    new = named.join(loaded, "file_name", "left_anti")
     staged_path = f"{staging_path}/{new_version()}"
-    lines.write.parquet(staged_path)
+    zip_lines(files.join(new, "path", "left_semi")).join(new, "path").write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
-    quarantine_items(staged).write.mode("append").parquet(quarantine_path)
-    raw = parse_update_lines(good_lines(staged).select(
-        "line", F.col("member").alias("source_file"), "landed_at"))
-    raw.select(*UPDATE_FIELDS, "source_file", "landed_at").write.mode("append").partitionBy(
-        "MonthYear").parquet(raw_path)
-    return spark.read.parquet(quarantine_path)
+
+    known = read_or_empty(spark, quarantine_path, QUARANTINE_SCHEMA).select(
+        "path", F.coalesce("line_no", F.lit(0)).alias("_line"))
+    items = quarantine_items(staged).withColumn("_line", F.coalesce("line_no", F.lit(0)))
+    items.join(known, ["path", "_line"], "left_anti").select(*QUARANTINE_SCHEMA.names).write.mode(
+        "append").parquet(quarantine_path)
+
+    chosen = staged.where("readable").groupBy("file_name").agg(
+        F.min(F.struct("modified_at", "path"))["path"].alias("path")).select("path")
+    raw = parse_update_lines(good_lines(staged).join(chosen, "path", "left_semi").select(
+        "line", F.col("file_name").alias("source_file"), F.col("modified_at").alias("landed_at")))
+    raw.select(*UPDATE_ROW_SCHEMA.names).write.mode("append").partitionBy("MonthYear").parquet(raw_path)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)
 
 
 # ---------------------------------------------------------------- jobs on a data folder
@@ -104,24 +120,26 @@ def scan_zipped_updates(spark: SparkSession, data_dir: str) -> DataFrame:
         "path", "member", "line_no", "line")
 
 
+def _load(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    base = run_dir(spark, "land_feed_files")
+    quarantine = land_feed_files(spark, tables.feed_files(spark, data_dir), f"{base}/raw",
+                                 f"{base}/quarantine", f"{base}/staging")
+    return raw_table(spark, f"{base}/raw"), quarantine
+
+
 def quarantine_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed update data that cannot be read under the 61-field layout, with reasons.
 
-    The quarantine is also written to a table under the shared folder, and the good
-    lines to the raw table, as the raw loader does.
+    The raw loader writes these items to the quarantine table and the good lines to the
+    raw table, both under the shared folder; this returns the quarantine.
     """
-    files = tables.feed_files(spark, data_dir)
-    items = quarantine_items(zip_lines(files))
-    return items
+    return _load(spark, data_dir)[1]
 
 
 def load_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw loader run on the landed files: raw table and quarantine written under
     a fresh folder of the shared folder; returns the raw table."""
-    base = run_dir(spark, "land_feed_files")
-    land_feed_files(spark, tables.feed_files(spark, data_dir), f"{base}/raw",
-                    f"{base}/quarantine", f"{base}/staging")
-    return spark.read.parquet(f"{base}/raw")
+    return _load(spark, data_dir)[0]
 
 
 def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

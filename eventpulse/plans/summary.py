@@ -102,7 +102,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A Parquet table, or an empty one of the same schema when it is not there yet."""
     if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
@@ -150,7 +150,7 @@ def apply_update_files(spark: SparkSession, base: DataFrame, updates: DataFrame,
     ledger_path = f"{state_dir}/ledger"
     deltas_path = f"{state_dir}/deltas"
     run_id = new_version()
-    ledger = _read_or_empty(spark, ledger_path, _ledger_schema())
+    ledger = read_or_empty(spark, ledger_path, _ledger_schema())
 
     files = updates.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"))
     new_files = files.join(ledger.select("source_file"), "source_file", "left_anti")
@@ -164,7 +164,7 @@ def apply_update_files(spark: SparkSession, base: DataFrame, updates: DataFrame,
     )
     previous = _latest_run_summary(spark, state_dir)
     start = base if previous is None else read_summary(spark, previous[1])
-    committed = _read_or_empty(spark, ledger_path, _ledger_schema()).select("run_id").distinct()
+    committed = read_or_empty(spark, ledger_path, _ledger_schema()).select("run_id").distinct()
     if previous is not None:
         committed = committed.where(F.col("run_id") > F.lit(previous[0]))
     deltas = (

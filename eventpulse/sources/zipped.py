@@ -21,8 +21,8 @@ def _zip_line_reader(flush_rows: int = 20_000):
     workers by value."""
 
     def _zip_lines(batches):
-        """(path, content) batches -> one row per member line, plus one row per file that
-        does not open as a zip (``readable`` false, other fields NULL)."""
+        """(path, content) batches -> one row per member line. A file that does not open as
+        a zip (``readable`` false) or holds no line gives one row, with the rest NULL."""
         import io
         import zipfile
 
@@ -46,6 +46,9 @@ def _zip_line_reader(flush_rows: int = 20_000):
                     for b, v in zip(buf, row):
                         b.append(v)
                     continue
+                if not any(data for _, data in members):
+                    for b, v in zip(buf, (path, None, None, None, None, None, True)):
+                        b.append(v)
                 for name, data in members:
                     pieces = data.split(b"\n")
                     if pieces and pieces[-1] == b"":
@@ -76,7 +79,8 @@ def zip_lines(files: DataFrame) -> DataFrame:
     """Lines of every zip in ``files`` (columns ``path`` and ``content``).
 
     Lines split at ``\\n`` with a trailing ``\\r`` removed; the empty text after a
-    final newline is not a line; ``line`` is NULL when the bytes are not UTF-8.
+    final newline is not a line; ``line`` is NULL when the bytes are not UTF-8. A file
+    without lines, or one that does not open, has one row with a NULL ``line_no``.
     """
     return files.select("path", "content").mapInPandas(_zip_line_reader(), ZIP_LINES_SCHEMA)
 

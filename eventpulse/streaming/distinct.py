@@ -1,11 +1,9 @@
 """Monthly totals from the update stream counting each event id once per key.
 
 Files repeat and events are re-released, so a key's total must count an id once
-and take its score from the row that landed last (ties: the smaller score). The
-state is one small record per (id, key), kept in Spark's state store across batches
-without a time limit by ``applyInPandasWithState``; each record turns a batch's rows
-into an additive delta (+1 event and its score for a new id, or the score change for
-a re-release). The deltas are then summed per key and written per batch.
+and take its score from the row that landed last (ties: the smaller score). Each batch
+is reduced to its latest version of every (id, key) and stored; the totals combine the
+versions of all batches. A replayed batch replaces itself, and no state is held in memory.
 """
 
 from __future__ import annotations
@@ -14,95 +12,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventpulse.operators.clean import clean_events
 from eventpulse.rules import UPDATE, Preset
 from eventpulse.schemas import SUM_TYPE, SUMMARY_KEYS
 from eventpulse.streaming.common import FIFTEEN_MINUTES, batch_path, read_batches, run, with_trigger
 
-SCALE = 10 ** 12
 ID_KEYS = ["GLOBALEVENTID", *SUMMARY_KEYS]
-CHANGE_SCHEMA = (
-    "GLOBALEVENTID string, action_state string, year int, month_year int, actor_type string, "
-    "d_count long, d_norm long"
-)
-STATE_SCHEMA = "landed long, norm long"
-DELTA_SCHEMA = T.StructType([
+VERSION_SCHEMA = T.StructType([
+    T.StructField("GLOBALEVENTID", T.StringType()),
     T.StructField("action_state", T.StringType()),
     T.StructField("year", T.IntegerType()),
     T.StructField("month_year", T.IntegerType()),
     T.StructField("actor_type", T.StringType()),
-    T.StructField("d_count", T.LongType()),
-    T.StructField("d_norm", T.LongType()),
+    T.StructField("landed_at", T.TimestampType()),
+    T.StructField("norm", SUM_TYPE),
 ])
 
 
-def _latest_version_tracker():
-    """The per-(id, key) state function, built as a closure so that it ships by value."""
-
-    def track(key, batches, state):
-        import pandas as pd
-
-        best = None
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            top = pdf.sort_values(["landed", "norm"], ascending=[False, True]).iloc[0]
-            cand = (int(top["landed"]), int(top["norm"]))
-            if best is None or cand[0] > best[0] or (cand[0] == best[0] and cand[1] < best[1]):
-                best = cand
-        if best is None:
-            return
-        if state.exists:
-            old = state.get
-            if best[0] > old[0] or (best[0] == old[0] and best[1] < old[1]):
-                state.update(best)
-                change = (0, best[1] - old[1])
-            else:
-                return
-        else:
-            state.update(best)
-            change = (1, best[1])
-        yield pd.DataFrame([[*key, *change]], columns=[
-            "GLOBALEVENTID", "action_state", "year", "month_year", "actor_type", "d_count", "d_norm"])
-
-    return track
-
-
-def id_changes(updates: DataFrame, preset: Preset = UPDATE) -> DataFrame:
-    """Streaming per-(id, key) changes to the distinct-id totals."""
-    kept = clean_events(updates, preset, carry=("landed_at",)).select(
-        *ID_KEYS,
-        F.unix_micros("landed_at").alias("landed"),
-        (F.col("norm") * F.lit(SCALE)).cast(T.LongType()).alias("norm"),
-    )
-    return kept.groupBy(*ID_KEYS).applyInPandasWithState(
-        _latest_version_tracker(), CHANGE_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout,
-    )
+def latest_versions(rows: DataFrame) -> DataFrame:
+    """Per (id, key), the score that landed last."""
+    newest = F.max(F.struct("landed_at", (-F.col("norm")).alias("minus")))
+    return rows.groupBy(*ID_KEYS).agg(newest.alias("_v")).select(
+        *ID_KEYS, F.col("_v.landed_at").alias("landed_at"), (-F.col("_v.minus")).cast(SUM_TYPE).alias("norm"))
 
 
 def start_distinct_counts(updates: DataFrame, state_dir: str, trigger: str = FIFTEEN_MINUTES,
                           preset: Preset = UPDATE, wait: bool = False) -> StreamingQuery:
-    root = f"{state_dir}/distinct_deltas"
-
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.groupBy(*SUMMARY_KEYS).agg(
-            F.sum("d_count").alias("d_count"), F.sum("d_norm").alias("d_norm")
-        ).write.parquet(batch_path(root, batch_id))
+        latest_versions(clean_events(batch, preset, carry=("landed_at",))).write.parquet(
+            batch_path(f"{state_dir}/distinct_versions", batch_id))
 
-    writer = id_changes(updates, preset).writeStream.outputMode("append").foreachBatch(apply).option(
+    writer = updates.writeStream.foreachBatch(apply).option(
         "checkpointLocation", f"{state_dir}/checkpoint/distinct")
     return run(with_trigger(writer, trigger), wait)
 
 
 def distinct_totals(spark: SparkSession, state_dir: str) -> DataFrame:
     """Current totals: distinct ids and the exact norm sum of their latest versions."""
-    d = read_batches(spark, f"{state_dir}/distinct_deltas", DELTA_SCHEMA)
-    return d.groupBy(*SUMMARY_KEYS).agg(
-        F.sum("d_count").cast(T.LongType()).alias("events_count"),
-        # decimal(26,0) / decimal(13,0) keeps exactly 12 fractional digits
-        (F.sum("d_norm").cast(T.DecimalType(26, 0)) / F.lit(SCALE).cast(T.DecimalType(13, 0)))
-        .cast(SUM_TYPE).alias("norm_scale"),
-    )
+    versions = latest_versions(read_batches(spark, f"{state_dir}/distinct_versions", VERSION_SCHEMA))
+    return versions.groupBy(*SUMMARY_KEYS).agg(
+        F.count("*").alias("events_count"), F.sum("norm").cast(SUM_TYPE).alias("norm_scale"))

@@ -11,7 +11,7 @@ from eventpulse.plans.summary import read_summary, run_backfill
 from eventpulse.schemas import UPDATE_ROW_SCHEMA
 from eventpulse.session import run_dir
 from eventpulse.sources import tables
-from eventpulse.streaming import arrivals, distinct, latest, manifests, totals
+from eventpulse.streaming import arrivals, distinct, latest, manifests, raw_ingest, totals
 from eventpulse.streaming.common import parquet_stream
 
 
@@ -68,3 +68,12 @@ def stream_file_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     state = run_dir(spark, "stream_file_arrival_audit")
     arrivals.start_arrival_audit(_updates_stream(spark, data_dir), state, "available", wait=True)
     return arrivals.current_arrivals(spark, state)
+
+
+def stream_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw event table loaded from the stream of landed zips, each file name once."""
+    state = run_dir(spark, "stream_raw_ingest")
+    landed = tables.read_table(spark, data_dir, "feed_landings").schema
+    files = parquet_stream(spark, f"{data_dir.rstrip('/')}/feed_landings.parquet", landed)
+    raw_ingest.start_raw_ingest(files, state, "available", wait=True)
+    return raw_ingest.raw_events(spark, state)

@@ -1,11 +1,8 @@
-"""Continuous raw loading: new zips in a landing folder become raw event rows.
+"""Continuous raw loading: newly landed zips become raw event rows.
 
-The ``binaryFile`` stream source picks up each new zip once (its checkpoint records
-the files read); each micro-batch is unzipped on the executors, good 61-field lines
-are written to ``raw/ingest_batch=N/attempt=<new>`` partitioned by month, and
-everything else to ``quarantine/ingest_batch=N/attempt=<new>``. Readers take the
-newest committed attempt of each batch, so a restart neither loses nor repeats a
-file and no write deletes another's files.
+Each micro-batch goes through the raw loader (:func:`land_feed_files`), which knows the
+file names that the raw table holds. So a replayed batch adds nothing twice, and neither
+does a retry copy that lands in a later batch under another path.
 """
 
 from __future__ import annotations
@@ -14,22 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventpulse.plans.feed import good_lines, quarantine_items
-from eventpulse.schemas import UPDATE_FIELDS
-from eventpulse.sources.text import parse_update_lines
-from eventpulse.sources.zipped import zip_lines
-from eventpulse.streaming.common import (
-    FIFTEEN_MINUTES,
-    batch_path,
-    committed_batches,
-    run,
-    with_trigger,
-)
+from eventpulse.plans.feed import land_feed_files, raw_table
+from eventpulse.streaming.common import FIFTEEN_MINUTES, run, with_trigger
 
 
-def start_raw_ingest(spark: SparkSession, landing_dir: str, state_dir: str,
-                     trigger: str = FIFTEEN_MINUTES, max_files_per_trigger: int | None = None,
-                     wait: bool = False) -> StreamingQuery:
+def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Zips landing anywhere under a folder, as ``path, modified_at, content``."""
     reader = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
@@ -38,19 +25,16 @@ def start_raw_ingest(spark: SparkSession, landing_dir: str, state_dir: str,
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.load(landing_dir).select(
-        "path", F.col("modificationTime").alias("landed_at"), "content")
+    return reader.load(landing_dir).select("path", F.col("modificationTime").alias("modified_at"), "content")
+
 
+def start_raw_ingest(files: DataFrame, state_dir: str, trigger: str = FIFTEEN_MINUTES,
+                     wait: bool = False) -> StreamingQuery:
+    """Load a stream of ``path, modified_at, content`` rows into ``state_dir/raw``, and what
+    cannot be read into ``state_dir/quarantine``."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        lines = zip_lines(batch).join(batch.select("path", "landed_at"), "path")
-        lines = lines.persist()
-        quarantine_items(lines).write.parquet(
-            batch_path(f"{state_dir}/quarantine", batch_id, prefix="ingest_batch"))
-        raw = parse_update_lines(good_lines(lines).select(
-            "line", F.col("member").alias("source_file"), "landed_at"))
-        raw.select(*UPDATE_FIELDS, "source_file", "landed_at").write.partitionBy(
-            "MonthYear").parquet(batch_path(f"{state_dir}/raw", batch_id, prefix="ingest_batch"))
-        lines.unpersist()
+        land_feed_files(batch.sparkSession, batch, f"{state_dir}/raw", f"{state_dir}/quarantine",
+                        f"{state_dir}/staging")
 
     writer = files.writeStream.foreachBatch(apply).option(
         "checkpointLocation", f"{state_dir}/checkpoint/raw_ingest")
@@ -58,8 +42,5 @@ def start_raw_ingest(spark: SparkSession, landing_dir: str, state_dir: str,
 
 
 def raw_events(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The raw table loaded so far (one committed attempt per batch), month
-    partitions prunable."""
-    root = f"{state_dir}/raw"
-    paths = list(committed_batches(spark, root, prefix="ingest_batch").values())
-    return spark.read.option("basePath", root).parquet(*paths).drop("attempt")
+    """The raw table loaded so far."""
+    return raw_table(spark, f"{state_dir}/raw")

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import io
+import tempfile
 import zipfile
+from datetime import datetime
 
 import pyarrow.parquet as pq
+import pytest
 
 from eventpulse.plans import feed
+from eventpulse.schemas import UPDATE_ROW_SCHEMA
+from eventpulse.sources.zipped import zip_lines
 
 
 def _brute_force_lines(data_dir):
@@ -82,14 +87,66 @@ def test_zip_reader_odd_inputs(spark):
         [("p1", z(b"x\ty\r\n\r\ncaf\xe9\nlast")), ("p2", b"PK\x03\x04broken"), ("p3", z(b""))],
         "path string, content binary",
     )
-    from eventpulse.sources.zipped import zip_lines
-
-    got = sorted(tuple(r) for r in zip_lines(files).select(
-        "path", "line_no", "line", "field_count", "readable").collect())
+    got = sorted((tuple(r) for r in zip_lines(files).select(
+        "path", "line_no", "line", "field_count", "readable").collect()), key=str)
     assert got == sorted([
         ("p1", 1, "x\ty", 2, True),
         ("p1", 2, "", 1, True),
         ("p1", 3, None, None, True),
         ("p1", 4, "last", 1, True),
         ("p2", None, None, None, False),
-    ])
+        ("p3", None, None, None, True),
+    ], key=str)
+
+
+def _zip(*lines: str) -> bytes:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        zf.writestr("member.CSV", "".join(f"{line}\n" for line in lines))
+    return buf.getvalue()
+
+
+def _line(event: int) -> str:
+    return "\t".join([str(event), "20200105", "202001", *["x"] * 58])
+
+
+@pytest.fixture()
+def load(spark):
+    """Loads made-up zips, given as (path, minute of landing, bytes), into one raw table."""
+    base = tempfile.mkdtemp(prefix="loader-")
+
+    def run(*copies):
+        files = spark.createDataFrame(
+            [(p, datetime(2020, 1, 5, 0, m), c) for p, m, c in copies],
+            "path string, modified_at timestamp, content binary")
+        found = feed.land_feed_files(spark, files, f"{base}/raw", f"{base}/quarantine", f"{base}/staging")
+        raw = feed.raw_table(spark, f"{base}/raw")
+        assert raw.schema == UPDATE_ROW_SCHEMA
+        return (sorted((r["GLOBALEVENTID"], r["MonthYear"], r["source_file"]) for r in raw.collect()),
+                sorted((r["path"], r["reason"]) for r in found.collect()))
+
+    return run
+
+
+def test_loader_takes_the_first_copy_that_opens(load):
+    good = _zip(_line(1), _line(2), "short")
+    rows = [("1", "202001", "a.CSV"), ("2", "202001", "a.CSV")]
+    bad = [("first/a.CSV.zip", "unreadable_zip"), ("retry/a.CSV.zip", "field_count")]
+    copies = [("first/a.CSV.zip", 1, good[:40]), ("retry/a.CSV.zip", 2, good)]
+    assert load(*copies) == (rows, bad)
+    assert load(*copies) == (rows, bad)  # a rerun adds nothing
+    assert load(("late/a.CSV.zip", 3, good)) == (rows, bad)  # nor does a further copy
+
+
+def test_loader_goes_on_after_a_load_without_good_lines(load):
+    bad = ("a.CSV.zip", "field_count")
+    assert load(("a.CSV.zip", 1, _zip("short")), ("empty.CSV.zip", 1, _zip())) == ([], [bad])
+    assert load(("a.CSV.zip", 1, _zip("short")), ("b.CSV.zip", 2, _zip(_line(3)))) == (
+        [("3", "202001", "b.CSV")], [bad])
+
+
+def test_audit_calls_an_empty_member_readable(spark):
+    files = spark.createDataFrame(
+        [("a.CSV.zip", datetime(2020, 1, 5), _zip())], "path string, modified_at timestamp, content binary")
+    row = feed.file_audit(files, zip_lines(files)).first()
+    assert (row["readable"], row["lines"], row["bad_lines"]) == (True, 0, 0)

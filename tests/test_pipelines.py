@@ -5,18 +5,19 @@ from __future__ import annotations
 import os
 import tempfile
 
-import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from eventpulse.operators.aggregate import to_double_sums
+from eventpulse.operators.audit import failed_checks, rows_passing_checks
 from eventpulse.operators.clean import clean_events
-from eventpulse.plans import feed, jobs_sql
+from eventpulse.plans import audits, feed, jobs_sql
 from eventpulse.plans.summary import apply_update_files, latest_version, read_summary, run_backfill
 from eventpulse.rules import BACKFILL
 from eventpulse.schemas import ARCHIVE_FIELDS, UPDATE_FIELDS
 from eventpulse.sources import tables
 from eventpulse.sources.text import read_archive_text, read_update_text, write_event_text
-from eventpulse.streaming.raw_ingest import raw_events, start_raw_ingest
+from eventpulse.sources.zipped import zip_lines
+from eventpulse.streaming.raw_ingest import landing_stream, raw_events, start_raw_ingest
 from tests.conftest import assert_same_rows
 
 
@@ -51,34 +52,47 @@ def test_update_files_apply_once(spark, sf01, duck01):
     assert ledger.count() == len(files) == ledger.select("source_file").distinct().count()
 
 
+def _good_lines_of_first_readable_copies(rows) -> int:
+    """Good lines that a loader should keep: of each name, its first copy that opens."""
+    kept = {}
+    for r in sorted(rows, key=lambda r: (r["modified_at"], r["path"])):
+        if r["readable"]:
+            kept.setdefault(r["file_name"], r["good_lines"])
+    return sum(kept.values())
+
+
 def test_raw_loader_loads_each_file_once(spark, sf01):
     base = tempfile.mkdtemp(prefix="raw-")
     files = tables.feed_files(spark, sf01)
-    feed.land_feed_files(spark, files, f"{base}/raw", f"{base}/q", f"{base}/s1")
-    raw = spark.read.parquet(f"{base}/raw")
-    audit = feed.feed_file_audit(spark, sf01).where("readable AND NOT is_repeat").collect()
-    assert raw.count() == sum(r["good_lines"] for r in audit)
-    assert set(raw.columns) >= set(UPDATE_FIELDS)
-    feed.land_feed_files(spark, files, f"{base}/raw", f"{base}/q", f"{base}/s2")
-    assert spark.read.parquet(f"{base}/raw").count() == raw.count()
+    audit = feed.feed_file_audit(spark, sf01).join(files.select("path", "modified_at"), "path").collect()
+    for staging in ("s1", "s2"):
+        feed.land_feed_files(spark, files, f"{base}/raw", f"{base}/q", f"{base}/{staging}")
+        assert feed.raw_table(spark, f"{base}/raw").count() == _good_lines_of_first_readable_copies(audit)
 
 
-def test_raw_ingest_stream_matches_loader(spark, sf01):
+def test_raw_ingest_stream_takes_retry_copies_once(spark, sf01):
     landing = tempfile.mkdtemp(prefix="landing-")
     state = tempfile.mkdtemp(prefix="ingest-")
-    t = pq.read_table(f"{sf01}/feed_files.parquet").to_pylist()
-    seen = set()
-    for r in sorted(t, key=lambda r: (r["modified_at"], r["path"])):
-        name = os.path.basename(r["path"])
-        if name in seen:
-            continue
-        seen.add(name)
-        with open(os.path.join(landing, name), "wb") as fh:
+    files = tables.read_table(spark, sf01, "feed_landings").orderBy("modified_at", "path").limit(40)
+    audit = feed.file_audit(files, zip_lines(files)).join(files.select("path", "modified_at"), "path").collect()
+    for i, r in enumerate(files.collect()):
+        path = os.path.join(landing, r["path"])
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as fh:
             fh.write(r["content"])
-    start_raw_ingest(spark, landing, state, trigger="available", max_files_per_trigger=1, wait=True)
-    start_raw_ingest(spark, landing, state, trigger="available", wait=True)
-    audit = feed.feed_file_audit(spark, sf01).where("readable AND NOT is_repeat").collect()
-    assert raw_events(spark, state).count() == sum(r["good_lines"] for r in audit)
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+    start_raw_ingest(landing_stream(spark, landing, 15), state, trigger="available", wait=True)
+    start_raw_ingest(landing_stream(spark, landing), state, trigger="available", wait=True)
+    assert raw_events(spark, state).count() == _good_lines_of_first_readable_copies(audit)
+
+
+def test_checks_part_clean_rows_from_failures(spark, sf01):
+    out = tempfile.mkdtemp(prefix="checks-")
+    rows = tables.update_events(spark, sf01)
+    failed = audits.split_by_checks(rows, f"{out}/run", with_file_stamp=True)
+    clean = spark.read.parquet(f"{out}/run/clean")
+    assert failed.count() > 0 and failed_checks(clean, with_file_stamp=True).isEmpty()
+    assert clean.count() == rows_passing_checks(rows, with_file_stamp=True).count() < rows.count()
 
 
 def test_text_round_trip(spark, sf01):
