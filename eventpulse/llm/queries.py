@@ -109,8 +109,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     found = docs.select(
         "doc_id", F.coalesce("lang", fertility.script()).alias("writing"), fertility.measure(vocabulary).alias("m"))
     measured = fertility.fitness(stored(found.select("doc_id", "writing", "m.*"), "quality/measured"))
+    # Stored in one file, the few bands have a known size: Spark sends them to all tasks
+    # instead of gathering the texts of a large group in one.
+    limits = stored(fertility.bands(measured).repartition(1), "quality/bands")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return fertility.judge(measured, fertility.bands(measured)).select(
+    return fertility.judge(measured, limits).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & F.col("fits")).alias("kept"),
         "n_tokens", *fertility.MEASURES)
