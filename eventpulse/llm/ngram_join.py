@@ -7,12 +7,11 @@ Sets are kept in prefix trees. To spread the trees over the cluster, each set is
 several global orders of all n-grams, and its first ``DEPTH`` n-grams under each order are
 its path. Sets that share a path lie in one subtree and are candidates; enough orders are
 used that a link between two sets is missed with a chance below ``MISS``. Connected
-candidates meet in one task (large groups in pairs of blocks of bounded size), where those
-without a rare n-gram in common part again. A prefix tree holds the whole sets of the
-others, most shared n-grams first. One walk of the tree finds
-every set similar to a given one: the overlap along a shared path is counted once, and a
-subtree is left as soon as the n-grams that remain can't reach the threshold, or when all
-its sets are in the same group already. Every link found is exact.
+candidates are compared in pairs of blocks of bounded size, so that a large group is spread
+over many tasks. A prefix tree holds the sets of one block, most shared n-grams first; those
+of the other go down it together. The overlap along a shared path is counted once, and a set
+leaves a subtree as soon as the n-grams that remain can't reach the threshold. Every link
+found is exact.
 
 A null or empty text has no n-grams and links with nothing. A text with fewer words than
 ``n`` has its whole word sequence as its only n-gram. Null ids never name a group that has
@@ -35,7 +34,8 @@ from eventpulse.operators.graph import connected
 
 DEPTH = 4
 MISS = 1e-9
-BLOCK = 4096  # sets of a group that one task compares with as many others
+BLOCK = 128  # sets of a group that are compared with as many others at once
+TABLE = 1 << 26  # bytes of the table of n-grams by sets
 
 
 def orders_for(threshold: float, depth: int = DEPTH, miss: float = MISS) -> int:
@@ -79,141 +79,99 @@ def _describe(n: int, orders: int, depth: int):
 class PrefixTree:
     """A path-compressed prefix tree of sets given as ascending rank arrays.
 
-    A node holds the sets ``order[first:last]``, which agree up to a depth. The children
-    of a node are kept as arrays, so that one step judges them all.
+    Sets lie in the order of their ranks, so a node is a range of neighbours that agree up
+    to a depth; ``shared`` holds how many ranks each set has in common with the one before.
     """
 
     def __init__(self, sets: list[np.ndarray]):
-        self.sets = sets
-        self.group = np.arange(len(sets))
-        self.order = np.array(sorted(range(len(sets)), key=lambda i: sets[i].tolist()), np.int64)
-        self.size = np.array([len(sets[i]) for i in self.order])
-        shared = np.zeros(len(sets) + 1, np.int64)
+        order = sorted(range(len(sets)), key=lambda i: sets[i].astype(">i8").tobytes())
+        self.order, self.sets = np.array(order, np.int64), [sets[i] for i in order]
+        self.size = np.array([len(s) for s in self.sets], np.int64)
+        self.shared = np.zeros(len(sets), np.int64)
         for p in range(1, len(sets)):
-            a, b = sets[self.order[p - 1]], sets[self.order[p]]
-            m = min(len(a), len(b))
-            differ = np.flatnonzero(a[:m] != b[:m])
-            shared[p] = differ[0] if len(differ) else m
-        self.first, self.last = np.zeros(1, np.int64), np.zeros(1, np.int64)
-        self.fans: dict[int, tuple] = {}  # of inner nodes; node 0 stands above the whole tree
-        spans, todo = [(0, 0)], [(0, [0, len(sets)], 0)] if sets else []
+            m = min(self.size[p - 1], self.size[p])
+            differ = np.flatnonzero(self.sets[p - 1][:m] != self.sets[p][:m])
+            self.shared[p] = differ[0] if len(differ) else m
+
+    def similar(self, asked: list[np.ndarray], ranks: int, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+        """For each set of the tree, the numbers of the asked sets similar to it, if any.
+
+        All asked sets go down the tree together. Each node adds what they share with its
+        edge, and those that can't reach the threshold below it stay behind.
+        """
+        size = np.array([len(s) for s in asked], np.int64)
+        at = np.concatenate([[0], np.cumsum(size)])
+        owner, flat = np.repeat(np.arange(len(asked)), size), np.concatenate(asked)
+        known, row = np.unique(flat, return_inverse=True)
+        present = np.zeros((len(known), len(asked)), np.uint8)
+        present[row, owner] = 1
+        row_of = np.full(ranks, -1, np.int64)
+        row_of[known] = np.arange(len(known))
+        in_order = owner * ranks + flat
+        share = percent / (100 + percent)  # of both sizes together, which a similar pair has in common
+        todo = [(0, len(self.sets), 0, np.arange(len(asked)), np.zeros(len(asked), np.int64))]
         while todo:
-            node, cuts, depth = todo.pop()
-            kids, ends, edges = [], [], []
-            for a, b in zip(cuts, cuts[1:]):
-                end = int(shared[a + 1 : b].min()) if b - a > 1 else int(self.size[a])
-                kids.append(len(spans))
-                spans.append((a, b))
-                ends.append(end)
-                edges.append(sets[self.order[a]][depth:end])
-                if b - a > 1:
-                    inner = np.flatnonzero(shared[a + 1 : b] == end) + a + 1
-                    todo.append((kids[-1], [a, *inner.tolist(), b], end))
-            last_rank = [int(sets[self.order[a]][end - 1]) if end else -1 for a, end in zip(cuts, ends)]
-            self.fans[node] = (
-                np.array(kids), np.concatenate(edges), np.cumsum([0, *map(len, edges)]), np.array(ends),
-                np.array(last_rank), np.maximum.reduceat(self.size, cuts[:-1]), np.minimum.reduceat(self.size, cuts[:-1]))
-        self.first, self.last = np.array(spans).T
-        self.refresh()
-
-    def find(self, i: int) -> int:
-        while self.group[i] != i:
-            self.group[i] = self.group[self.group[i]]
-            i = self.group[i]
-        return int(i)
-
-    def refresh(self) -> None:
-        """Note for each subtree whether all its sets are in one group."""
-        for i in range(len(self.sets)):
-            self.group[i] = self.find(i)
-        own = self.group[self.order]
-        changes = np.concatenate([[0], np.cumsum(own[1:] != own[:-1]), [0]])
-        self.one_group = changes[np.maximum(self.last - 1, 0)] == changes[self.first]
-
-    def link_similar(self, i: int, present: np.ndarray, percent: int) -> int:
-        """Join set ``i`` with every similar set outside its group; return the links."""
-        mine, links = self.sets[i], 0
-        present[mine] = True
-        size, share = len(mine), percent / (100 + percent)
-        todo = [(0, 0)]
-        while todo:
-            node, so_far = todo.pop()
-            kids, edges, at, end, last_rank, longest, shortest = self.fans[node]
-            overlap = so_far + np.diff(np.concatenate([[0], np.cumsum(present[edges])])[at])
-            left = size - np.searchsorted(mine, last_rank, "right")
-            joined = self.one_group[kids] & (self.group[self.order[self.first[kids]]] == self.find(i))
-            able = (
-                (overlap + longest - end >= share * (size + longest) - 1e-6)
-                & (overlap + left >= share * (size + shortest) - 1e-6) & ~joined)
-            for k in np.flatnonzero(able).tolist():
-                if int(kids[k]) in self.fans:
-                    todo.append((int(kids[k]), int(overlap[k])))
-                    continue
-                other, common = int(self.order[self.first[kids[k]]]), int(overlap[k])
-                if 100 * common >= percent * (size + len(self.sets[other]) - common):
-                    a, b = sorted((self.find(other), self.find(i)))
-                    self.group[b] = a
-                    links += a != b
-        present[mine] = False
-        return links
-
-
-def _sharing_rare(ranks: list[np.ndarray], times: np.ndarray, percent: int) -> list[list[int]]:
-    """Sets connected by the rarest n-grams of each, which similar sets must share.
-
-    Of two similar sets, each has at most ``(100 - percent) %`` of its n-grams to itself, so
-    one of that many rarest and one more is common.
-    """
-    sizes = [len(r) for r in ranks]
-    tails = [r[-(n - -(-percent * n // 100) + 1):] if n else r for r, n in zip(ranks, sizes)]
-    gram, owner = np.concatenate(tails), np.repeat(np.arange(len(ranks)), [len(t) for t in tails])
-    gram, owner = gram[times[gram] > 1], owner[times[gram] > 1]
-    order = np.argsort(gram, kind="stable")
-    gram, owner = gram[order], owner[order]
-    group = list(range(len(ranks)))
-
-    def find(i: int) -> int:
-        while group[i] != i:
-            group[i] = group[group[i]]
-            i = group[i]
-        return i
-
-    same = np.flatnonzero(gram[1:] == gram[:-1])
-    for a, b in {*zip(owner[same].tolist(), owner[same + 1].tolist())}:
-        a, b = sorted((find(a), find(b)))
-        group[b] = a
-    found: dict[int, list[int]] = {}
-    for i in range(len(ranks)):
-        found.setdefault(find(i), []).append(i)
-    return [g for g in found.values() if len(g) > 1]
-
-
-def join_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """The group of each n-gram set, as the number of a set in it."""
+            a, b, depth, who, overlap = todo.pop()
+            longest, shortest = self.size[a:b].max(), self.size[a:b].min()
+            able = (overlap + longest - depth >= share * (size[who] + longest) - 1e-6) & (
+                size[who] >= share * (size[who] + shortest) - 1e-6)
+            who, overlap = who[able], overlap[able]
+            if not len(who):
+                continue
+            end = int(self.shared[a + 1 : b].min()) if b - a > 1 else int(self.size[a])
+            rows = row_of[self.sets[a][depth:end]]
+            rows = rows[rows >= 0]
+            counted = present[rows] if 2 * len(who) > len(asked) else present[rows[:, None], who]
+            found = np.add.reduce(counted, axis=0, dtype=np.int64)
+            overlap = overlap + (found[who] if 2 * len(who) > len(asked) else found)
+            if b - a == 1:
+                who = who[100 * overlap >= percent * (size[who] + self.size[a] - overlap)]
+                if len(who):
+                    yield int(self.order[a]), who
+                continue
+            last = self.sets[a][end - 1] if end else -1
+            left = at[who + 1] - np.searchsorted(in_order, who * ranks + last, "right")
+            able = (overlap + longest - end >= share * (size[who] + longest) - 1e-6) & (
+                overlap + left >= share * (size[who] + shortest) - 1e-6)
+            cuts = [a, *(np.flatnonzero(self.shared[a + 1 : b] == end) + a + 1).tolist(), b]
+            todo += [(x, y, end, who[able], overlap[able]) for x, y in zip(cuts, cuts[1:])]
+
+
+def join_sets(sets: list[np.ndarray], asks: np.ndarray, held: np.ndarray, percent: int) -> np.ndarray:
+    """The group of each n-gram set, as the number of a set in it, where the sets ``asks``
+    are compared with the sets ``held``."""
     group = np.arange(len(sets))
+    if not len(held):
+        return group
     known, place, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared_first = np.lexsort((known, -times))
     rank = np.empty(len(known), np.int64)
-    rank[shared_first] = np.arange(len(known))
+    rank[np.lexsort((known, -times))] = np.arange(len(known))  # the most shared first
     ranks = [np.sort(r) for r in np.split(rank[place], np.cumsum([len(s) for s in sets])[:-1])]
-    present = np.zeros(len(known), bool)
-    for members in _sharing_rare(ranks, times[shared_first], percent):
-        tree, links = PrefixTree([ranks[i] for i in members]), 0
-        for i in range(len(members)):
-            links += tree.link_similar(i, present, percent)
-            if links and (i & (i + 1) == 0 or links > len(members) // 8):
-                tree.refresh()
-                links = 0
-        group[members] = [members[tree.find(i)] for i in range(len(members))]
+    tree = PrefixTree([ranks[i] for i in held])
+    total = np.concatenate([[0], np.cumsum([len(ranks[i]) for i in asks])])
+    first = 0
+    while first < len(asks):  # as many at once as a table of their n-grams has room for
+        room = (total[first + 1 :] - total[first]) * np.arange(1, len(asks) - first + 1)
+        last = first + max(1, int(np.searchsorted(room, TABLE, "right")))
+        portion = asks[first:last]
+        for other, who in tree.similar([ranks[i] for i in portion], len(known), percent):
+            names = np.unique(group[[held[other], *portion[who]]])
+            if len(names) > 1:
+                group[np.isin(group, names)] = names[0]
+        first = last
     return group
 
 
 def _link(n: int, percent: int):
     def run(table: pa.Table) -> pa.Table:
-        words = find_words(table["text"])
-        value, at = shingles(words, word_hashes(words), n)
-        entity = table["entity"].to_numpy()
-        group = join_sets([value[a:b] for a, b in zip(at[:-1], at[1:])], percent)
+        sets = []
+        for batch in in_parts(table.select(["text"]).to_batches()):
+            words = find_words(batch["text"])
+            value, at = shingles(words, word_hashes(words), n)
+            sets += [value[a:b] for a, b in zip(at[:-1], at[1:])]
+        entity, own = table["entity"].to_numpy(), table["own"].to_numpy()
+        x, y = table["x"][0].as_py(), table["y"][0].as_py()
+        group = join_sets(sets, np.flatnonzero(own == x), np.flatnonzero(own == y), percent)
         other = group != np.arange(len(group))
         return pa.table({"a": pa.array(entity[other]), "b": pa.array(entity[group[other]])})
     return run
@@ -237,15 +195,14 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, block: int =
     members = candidates.select(F.col("root").alias("family"), F.col("node").alias("entity")).unionByName(
         candidates.select(F.col("root").alias("family"), F.col("root").alias("entity")).distinct())
     blocks = members.groupBy("family").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("entity"), F.col("blocks")).cast("int")
-    placed = members.join(blocks, "family").join(distinct, "entity").select(
-        "family", "entity", "_key",
-        F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
-            F.least(own, other).alias("x"), F.greatest(own, other).alias("y")))).alias("pair"))
-    texts = keyed.select("_key", "text").join(placed, "_key").dropDuplicates(["_key", "pair"])
+    placed = members.join(blocks, "family").join(distinct, "entity")
+    texts = keyed.select("_key", "text").join(placed, "_key").dropDuplicates(["_key"]).withColumn(
+        "own", F.pmod(F.xxhash64("entity"), F.col("blocks")).cast("int"))
+    pairs = texts.select("family", "entity", "text", "own", F.explode(
+        F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
+        "family", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "own", "entity", "text")
     links = stored(
-        texts.select("family", "pair", "entity", "text").groupBy("family", "pair")
-        .applyInArrow(_link(n, percent), "a long, b long"), "ngram_join/links")
+        pairs.groupBy("family", "x", "y").applyInArrow(_link(n, percent), "a long, b long"), "ngram_join/links")
     # Tasks that saw a whole family have named its groups already.
     whole = blocks.where("blocks > 1").isEmpty()
     groups = links.select(F.col("a").alias("node"), F.col("b").alias("root")) if whole else connected(links)
