@@ -208,7 +208,9 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, block: int =
     groups = links.select(F.col("a").alias("node"), F.col("b").alias("root")) if whole else connected(links)
     rooted = sets.drop("paths").join(groups.withColumnRenamed("node", "entity"), "entity", "left").withColumn(
         "root", F.coalesce("root", "entity"))
-    names = rooted.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("smallest"))
+    # Stored first, so that adaptive execution can split a large group in the join below.
+    names = stored(
+        rooted.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("smallest")), "ngram_join/names")
     return rooted.join(names, "root", "left").select(
         "doc_id", "_key", "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("doc_id")).alias("component_id"))
