@@ -189,7 +189,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, block: int =
     # One document stands for each distinct set.
     distinct = sets.where("n_shingles > 0").groupBy("entity").agg(F.min("_key").alias("_key"))
     paths = sets.where("n_shingles > 0").join(distinct.select("_key"), "_key", "left_semi").select(
-        "entity", F.explode("paths").alias("path")).distinct()
+        "entity", F.explode("paths").alias("path"))  # a repeated row adds only links to itself
     hubs = paths.groupBy("path").agg(F.min("entity").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
     candidates = connected(paths.join(hubs, "path").select("a", F.col("entity").alias("b")).where("a != b").distinct())
     members = candidates.select(F.col("root").alias("family"), F.col("node").alias("entity")).unionByName(
