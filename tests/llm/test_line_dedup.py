@@ -1,8 +1,8 @@
-"""Removal of repeated three-line passages."""
+"""Removal of repeated passages of three lines or sentences."""
 
 from __future__ import annotations
 
-from eventpulse.llm.line_dedup import remove_repeated_lines
+from eventpulse.llm.line_dedup import _parts, remove_repeated_lines
 from tests.llm.helpers import ODD_ROWS, documents
 
 
@@ -26,6 +26,27 @@ def test_repeats_within_a_text(spark):
     assert (got[3]["text"], got[4]["text"]) == ("u\nv", "")
 
 
+def test_passages_within_longer_lines(spark):
+    passage = "The mill stood by the river. Nobody had worked there for years! Its wheel was \"gone.\""
+    run = "and " * 60
+    got = cleaned(spark, [
+        (1, f"One start. {passage} One end.\nlast"), (2, f"first\nOther words here. {passage} Other end.\nlast"),
+        (3, f"{run}stop"), (4, f"Some words come first. {run}go"), (5, "水很深。山很高。天很蓝。完"), (6, "看。水很深。山很高。天很蓝。好")])
+    assert got[1]["text"] == f"One start. {passage} One end.\nlast" and got[1]["n_removed"] == 0
+    assert got[2]["text"] == "first\nOther words here. Other end.\nlast"
+    assert (got[2]["n_lines"], got[2]["n_removed"]) == (3, 1)
+    assert got[4]["text"].count("and") < 16 and got[4]["text"].startswith("Some words come first. ")
+    assert got[6]["text"] == "看。好"
+
+
+def test_parts_make_up_the_text(spark):
+    texts = ["", "\n", " . a.b c!? d\n\n..x", " " * 150, "w " * 150 + "\t", "。a。 b.。c! 」\u2028\r\n!", "é.\u0085"]
+    rows = documents(spark, enumerate(texts)).select("text", _parts().alias("parts")).collect()
+    for r in rows:
+        lines = r["text"].split("\n")
+        assert ["".join(p["part"] for p in r["parts"] if p["line"] == i) for i in range(len(lines))] == lines
+
+
 def test_odd_rows(spark):
     rows = remove_repeated_lines(documents(spark, ODD_ROWS)).collect()
     assert len(rows) == len(ODD_ROWS)
