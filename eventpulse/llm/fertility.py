@@ -4,7 +4,7 @@ Text that a vocabulary fits badly breaks into many short tokens or raw bytes; te
 repeats itself uses few of them. Three measures show it: characters per token, the share of
 byte-fallback tokens, and how evenly tokens are used (their entropy over its maximum).
 Each language, or each script where the language is not known, has bands of its own, taken
-from the spread of all its texts of like length: the middle value and the distances to the
+from the spread of all its distinct texts of like length: the middle value and the distances to the
 quartiles, ``REACH`` times over (about four standard deviations, however many of the texts
 are junk, up to a quarter). A text outside a band is rejected.
 
@@ -95,8 +95,8 @@ def token_counts(pieces, is_byte: np.ndarray, texts: list[str | None]) -> dict[s
 
 
 def measure(vocabulary: str, text: str = "text") -> Column:
-    """A column of structs with ``COUNTS`` and ``entropy``. ``vocabulary`` is the path of the
-    model on every worker."""
+    """A column of structs with ``COUNTS``, ``entropy`` and ``text_key``, which copies share.
+    ``vocabulary`` is the path of the model on every worker."""
     loaded = []
 
     @F.arrow_udf(_MEASURED)
@@ -113,7 +113,7 @@ def measure(vocabulary: str, text: str = "text") -> Column:
 
         return part_by_part(counted, texts)
 
-    return measured(F.col(text))
+    return measured(F.col(text)).withField("text_key", F.xxhash64(text))
 
 
 def script(text: str = "text") -> Column:
@@ -138,12 +138,14 @@ def fitness(measured: DataFrame) -> DataFrame:
 
 def bands(measured: DataFrame, by: tuple[str, ...] = GROUP, reach: float = REACH) -> DataFrame:
     """Bounds ``<measure>_low`` and ``<measure>_high`` of each group, from all its texts.
+    Copies count once, so that a text repeated often doesn't narrow the bands to itself.
 
     Groups of fewer than ``MIN_GROUP`` texts get none, and so reject nothing.
     """
     points = [F.percentile_approx(m, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.lit(1000)).alias(m)
               for m in MEASURES]
-    spread = measured.groupBy(*by).agg(F.count("*").alias("n"), *points).where(F.col("n") >= MIN_GROUP)
+    texts = measured.select(*by, "text_key", *MEASURES).dropDuplicates([*by, "text_key"])
+    spread = texts.groupBy(*by).agg(F.count("*").alias("n"), *points).where(F.col("n") >= MIN_GROUP)
     bounds = []
     for m in MEASURES:
         low, middle, high = (F.col(m)[i] for i in range(3))

@@ -61,6 +61,14 @@ def test_quality_counts_and_bands(spark):
     assert got[1]["n_tokens"] == got[2]["n_tokens"] == 0
 
 
+def test_copies_of_one_text_leave_the_bands_as_they_are(spark):
+    rows = [(i, 3.0 + i / 50, i) for i in range(100)]
+    measured = spark.createDataFrame(rows + [(1000 + i, 4.0, 50) for i in range(900)], "doc_id long, chars_per_token double, text_key long")
+    measured = measured.withColumns({
+        "writing": F.lit("en"), "length_class": F.lit(9), "byte_share": F.lit(0.0), "evenness": F.lit(0.8)})
+    assert fertility.judge(measured, fertility.bands(measured)).where("not fits").count() == 0
+
+
 def test_likelihood_matches_the_formula(spark, monkeypatch):
     monkeypatch.setattr(language_model, "BLOCK_BYTES", 20_000)
     rows = [r for r in ODD_ROWS if r[0] not in (None, 6)] + [(i, f"the cat {i % 3} the dog") for i in range(20, 40)]
