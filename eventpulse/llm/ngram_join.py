@@ -178,9 +178,10 @@ def _link(n: int, percent: int):
 
 
 def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, block: int = BLOCK) -> DataFrame:
-    """``doc_id, _key, n_shingles, component_id``: one row for each document.
+    """``doc_id, _key, n_shingles, root, component_id``: one row for each document.
 
-    ``component_id`` is the smallest ``doc_id`` of the document's group.
+    ``component_id`` is the smallest ``doc_id`` of the document's group. Groups whose ids are
+    null or repeated can share it; ``root`` is a hash that tells all groups apart.
     """
     keyed = docs.select("doc_id", "text", content_key("doc_id", "text").alias("_key"))
     run = _describe(n, orders_for(percent / 100), DEPTH)
@@ -212,7 +213,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, block: int =
     names = stored(
         rooted.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("smallest")), "ngram_join/names")
     return rooted.join(names, "root", "left").select(
-        "doc_id", "_key", "n_shingles",
+        "doc_id", "_key", "n_shingles", "root",
         F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
@@ -221,7 +222,7 @@ def one_of_each_group(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     groups = stored(similar_groups(docs, n, percent), "ngram_join/groups")
     first = (
         groups.where("n_shingles > 0")
-        .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_key")).alias("kept"))
+        .groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_key")).alias("kept"))
         .select(F.col("kept._key").alias("_key")))
     kept = first.unionByName(groups.where("n_shingles = 0").select("_key").distinct())
     rows = docs.withColumn("_key", content_key("doc_id", "text")).join(kept, "_key", "left_semi")

@@ -47,3 +47,10 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(r["doc_id"] for r in kept if r["doc_id"]) == [1, 2, 3, 4, 5, 6, 7, 8, 9]
     assert sum(r["doc_id"] is None for r in kept) == 1
     assert J.one_of_each_group(documents(spark, [])).count() == 0
+
+
+def test_groups_without_ids_of_their_own_stay_apart(spark):
+    texts = [" ".join(f"{name}{k}" for k in range(20)) for name in "abcdef"]
+    rows = [(None, t) for t in texts[:3]] + [(7, t) for t in texts[3:]] + [(None, texts[0]), (8, texts[5])]
+    kept = J.one_of_each_group(documents(spark, rows)).collect()
+    assert sorted(r["text"] for r in kept) == texts
