@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from eventpulse.llm import (
     decontamination,
     fertility,
+    hard_negatives,
     language_id,
     language_model,
     line_dedup,
+    main_text,
+    merkle,
     mixing,
     ngram_join,
     sharding,
@@ -141,3 +144,41 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text", (~held_out(7, 2)).alias("learn"))
     return language_model.score_documents(docs).select(
         "doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best rows of other labels near the positives of every hundredth vector.
+
+    Every seventh vector takes the next label, as if it had been labelled wrongly.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, label)
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The proof of each document in a manifest of all, checked against texts of which a third
+    was put in lower case afterwards."""
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    changed = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 3 == 0
+
+    def digest_with(text):
+        return merkle.row_digest(*(F.col(c) for c in ("doc_id", "source", "lang", "n_chars")), text)
+
+    rows = _table(spark, data_dir, "documents").select(
+        F.col("lang").alias("tree"), F.col("doc_id").alias("key"), digest_with(F.col("text")).alias("digest"),
+        F.when(changed, digest_with(F.translate("text", upper, upper.lower()))).alias("now"))
+    manifest = merkle.write_manifest(rows.select(
+        "tree", "key", "digest", F.coalesce("now", "digest").alias("claim")))
+    # One row a language, stored so that its size is known.
+    subroots = stored(manifest.roots().withColumnRenamed("root", "subroot").coalesce(1), "manifest/roots")
+    top = manifest.root().first()
+    root = F.lit(top["root"] if top else None).cast("string")
+    return merkle.proofs(manifest).join(subroots, "tree").select(
+        F.col("key").alias("doc_id"), "leaf", "subroot", root.alias("root"), F.col("proof").alias("proof_sha256"),
+        F.col("folded").alias("folded_root"), (F.col("folded") == root).alias("verified"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    return main_text.extract(_table(spark, data_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
