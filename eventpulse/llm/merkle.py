@@ -174,7 +174,8 @@ class Manifest:
 def write_manifest(rows: DataFrame, run_levels: int = RUN_LEVELS, name: str = "manifest") -> Manifest:
     """Log all trees of ``rows``: ``tree`` (its group, null for none), ``key``, ``digest`` and
     ``claim``, the digest that a row has now, to be checked against the log."""
-    named = rows.withColumn("tree", group_name(F.col("tree")))
+    # Stored first: sorting reads its input twice, and the rows behind the digests are large.
+    named = stored(rows.withColumn("tree", group_name(F.col("tree"))), f"{name}/leaves")
     groups = _stages(_numbered(named, ["key", "digest", "claim"], name), run_levels, name)
     subroots = _roots(groups, FANOUT**run_levels).select(
         F.lit("").alias("tree"), F.col("tree").alias("claim"), F.col("root").alias("digest"),
