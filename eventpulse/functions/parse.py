@@ -14,9 +14,10 @@ from eventpulse.rules import Preset
 from eventpulse.schemas import NORM_TYPE
 
 # A plain decimal number: optional sign, digits with an optional fraction, or a bare
-# fraction. Exponents, NaN, infinities, thousands separators and commas are rejected.
-DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# fraction. Exponents, NaN, infinities, thousands separators and commas are rejected, and so
+# is a trailing line break (``\z``, since ``$`` also matches before one).
+DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -56,7 +57,8 @@ def normalised_score(score: Column, preset: Preset) -> Column:
     """``(score + offset) / span`` rounded half-up to 12 decimals, not clamped.
 
     Rounding each event's value to a fixed decimal before summing makes sums exact and
-    independent of the order in which partitions are combined.
+    independent of the order in which partitions are combined. A value of 10^26 or more has
+    no exact decimal of 12 places: it is NULL, so its event counts but adds nothing.
     """
     return ((score + F.lit(preset.offset)) / F.lit(preset.span)).try_cast(NORM_TYPE)
 
@@ -69,18 +71,19 @@ def impact_score(norm_scale: Column | str, events_count: Column | str) -> Column
 def exact_ratio(norm_scale: Column | str, events_count: Column | str) -> Column:
     """norm_scale / events_count by long division: a struct that sorts as the exact ratio.
 
-    It holds the whole part of the ratio of 12-decimal units and two more blocks of 18
-    digits, which tell any two ratios with counts below 10^18 apart. NULL without a count.
+    It holds the whole part of the ratio, 12 decimals, and two more blocks of 18, which tell
+    any two ratios with counts below 10^18 apart. NULL without a count.
     """
-    n = _col(norm_scale).cast(T.DecimalType(28, 12))
+    n = _col(norm_scale).cast(NORM_TYPE)
     c = F.nullif(_col(events_count), F.lit(0)).cast(T.DecimalType(19, 0))
-    whole = F.floor(n).cast(T.DecimalType(17, 0))
-    units = whole * F.lit(10**12).cast(T.DecimalType(13, 0)) + (
-        (n - whole).cast(T.DecimalType(13, 12)) * F.lit(10**12).cast(T.DecimalType(13, 0))).cast(T.DecimalType(13, 0))
-    block = F.lit(10**18).cast(T.DecimalType(19, 0))
-    first = (units % c).cast(T.DecimalType(19, 0)) * block
-    second = (first % c).cast(T.DecimalType(19, 0)) * block
-    parts = [F.call_function("div", x, c).alias(name) for x, name in ((units, "units"), (first, "next"), (second, "last"))]
+    below_whole = F.floor(n).cast(T.DecimalType(27, 0))
+    rest = F.pmod(below_whole, c).cast(T.DecimalType(19, 0))
+    parts = [((below_whole - rest) / c).cast(T.DecimalType(27, 0)).alias("whole")]
+    next_digits = ((n - below_whole) * F.lit(10**12).cast(T.DecimalType(13, 0))).cast(T.DecimalType(12, 0))
+    for name, digits in (("first", 12), ("next", 18), ("last", 18)):
+        shifted = rest * F.lit(10**digits).cast(T.DecimalType(19, 0)) + next_digits
+        parts.append(F.call_function("div", shifted, c).alias(name))
+        rest, next_digits = (shifted % c).cast(T.DecimalType(19, 0)), F.lit(0).cast(T.DecimalType(12, 0))
     return F.when(n.isNotNull() & c.isNotNull(), F.struct(*parts))
 
 

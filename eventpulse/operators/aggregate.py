@@ -40,7 +40,7 @@ def summarize(clean: DataFrame, keys: list[str], count_mode: str,
     """
     return clean.groupBy(*keys).agg(
         event_count(count_mode, rsd).cast(T.LongType()).alias("events_count"),
-        F.sum("norm").cast(SUM_TYPE).alias("norm_scale"),
+        F.try_sum("norm").cast(SUM_TYPE).alias("norm_scale"),
     )
 
 
@@ -77,7 +77,7 @@ def merge_additive(base: DataFrame, delta: DataFrame, insert_missing: bool = Tru
     d = delta.select(*keys, "events_count", "norm_scale", F.lit(False).alias("_in_base"))
     merged = b.unionByName(d).groupBy(*keys).agg(
         F.sum("events_count").cast(T.LongType()).alias("events_count"),
-        F.sum("norm_scale").cast(SUM_TYPE).alias("norm_scale"),
+        F.try_sum("norm_scale").cast(SUM_TYPE).alias("norm_scale"),
         F.max("_in_base").alias("_in_base"),
     )
     if not insert_missing:

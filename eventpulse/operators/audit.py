@@ -105,9 +105,9 @@ def region_codes(archive: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def _is_calendar_date(c: Column) -> Column:
+def is_calendar_date(c: Column) -> Column:
     d = F.try_to_date(c, "yyyyMMdd")
-    return c.rlike("^[0-9]{8}$") & d.isNotNull() & (F.date_format(d, "yyyyMMdd") == c)
+    return c.rlike(r"^[0-9]{8}\z") & d.isNotNull() & (F.date_format(d, "yyyyMMdd") == c)
 
 
 def row_checks(df: DataFrame, with_file_stamp: bool = False) -> list[tuple[str, Column, Column]]:
@@ -115,8 +115,8 @@ def row_checks(df: DataFrame, with_file_stamp: bool = False) -> list[tuple[str,
     gid, sqldate = F.col("GLOBALEVENTID"), F.col("SQLDATE")
     score = F.col("GoldsteinScale")
     checks = [
-        ("GLOBALEVENTID", gid.rlike("^[0-9]+$") & gid.try_cast(T.LongType()).isNotNull(), gid),
-        ("SQLDATE", _is_calendar_date(sqldate), sqldate),
+        ("GLOBALEVENTID", gid.rlike(r"^[0-9]+\z") & gid.try_cast(T.LongType()).isNotNull(), gid),
+        ("SQLDATE", is_calendar_date(sqldate), sqldate),
         ("MonthYear", F.col("MonthYear") == F.substring(sqldate, 1, 6), F.col("MonthYear")),
         ("Year", F.col("Year") == F.substring(sqldate, 1, 4), F.col("Year")),
         ("GoldsteinScale", score.isNull() | parse_decimal(score).isNotNull(), score),
@@ -178,7 +178,7 @@ def glob_regex(pattern: str) -> str:
         else:
             out.append("\\" + ch if not ch.isalnum() else ch)
         i += 1
-    out.append("$")
+    out.append(r"\z")
     return "".join(out)
 
 

@@ -17,7 +17,7 @@ from eventpulse.functions.parse import (
     parse_int,
     state_of_region,
 )
-from eventpulse.rules import BACKFILL, SCORE_GUARD, UPDATE, Preset
+from eventpulse.rules import SCORE_GUARD, Preset
 
 ARCHIVE_WORKING_COLUMNS = [
     "GLOBALEVENTID", "SQLDATE", "MonthYear", "Year", "Actor1Code", "Actor1Type1Code",
@@ -78,11 +78,6 @@ def label_eras(df: DataFrame, monthly_suffix: str = ".csv",
     return df.withColumn("era", era).where(F.col("era").isNotNull())
 
 
-def union_eras(monthly: DataFrame, daily: DataFrame) -> DataFrame:
-    """Concatenate two projected archive eras, duplicates kept."""
-    return monthly.unionByName(daily)
-
-
 def rule_steps(preset: Preset) -> list[tuple[int, str, Column]]:
     """The ordered tests of a cleaning rule as ``(step, name, predicate)``.
 
@@ -92,7 +87,7 @@ def rule_steps(preset: Preset) -> list[tuple[int, str, Column]]:
     state = state_of_region("ActionGeo_ADM1Code")
     actor = F.col("Actor1Code")
     if preset.letters_only_state:
-        state_ok = state.rlike("^[a-zA-Z]+$")
+        state_ok = state.rlike(r"^[a-zA-Z]+\z")
     else:
         state_ok = state.isNotNull() & (state != F.lit(""))
     steps = [
@@ -141,14 +136,6 @@ def clean_events(df: DataFrame, preset: Preset, carry: tuple[str, ...] = ()) ->
     )
 
 
-def clean_backfill(df: DataFrame) -> DataFrame:
-    return clean_events(df, BACKFILL)
-
-
-def clean_update(df: DataFrame) -> DataFrame:
-    return clean_events(df, UPDATE)
-
-
 def drop_counts(df: DataFrame, preset: Preset) -> DataFrame:
     """How many rows reach and are removed by each step of a rule, in one pass.
 

@@ -92,7 +92,7 @@ def state_links(rows: DataFrame, min_links: int = 20, country: str = "US") -> Da
     linked = rows.where(
         (F.col("Actor1Geo_CountryCode") == F.lit(country))
         & (F.col("ActionGeo_CountryCode") == F.lit(country))
-        & a.rlike("^[A-Za-z]{2}$") & b.rlike("^[A-Za-z]{2}$") & (a != b)
+        & a.rlike(r"^[A-Za-z]{2}\z") & b.rlike(r"^[A-Za-z]{2}\z") & (a != b)
     ).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
     return linked.groupBy("a", "b").agg(F.count(F.lit(1)).alias("links")).where(
         F.col("links") >= F.lit(min_links))
@@ -136,7 +136,7 @@ def link_components(rows: DataFrame, min_links: int = 20, country: str = "US") -
     pairs = rows.where(
         (F.col("Actor1Geo_CountryCode") == F.lit(country))
         & (F.col("ActionGeo_CountryCode") == F.lit(country))
-        & a.rlike("^[A-Za-z]{2}$") & b.rlike("^[A-Za-z]{2}$") & (a != b)
+        & a.rlike(r"^[A-Za-z]{2}\z") & b.rlike(r"^[A-Za-z]{2}\z") & (a != b)
     ).groupBy(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).agg(
         F.count(F.lit(1)).alias("links")).checkpoint()
     states = pairs.select(F.explode(F.array("a", "b")).alias("state")).distinct()

@@ -3,7 +3,7 @@
 
 from __future__ import annotations
 
-from eventpulse.plans.jobs_sql import _bk, _int, _num, _uk
+from eventpulse.plans.jobs_sql import backfill_rows, _int, _num, update_rows
 from eventpulse.schemas import ARCHIVE_FIELDS
 
 _FIELDS = ", ".join(ARCHIVE_FIELDS)
@@ -116,5 +116,5 @@ FILTER_DROP_COUNTS_SQL = (
 
 APPROX_SCORE_EXACT_COUNTS_SQL = f"""
 SELECT actor_type, count(*) AS n FROM (
-  SELECT actor_type FROM ({_bk()}) UNION ALL SELECT actor_type FROM ({_uk()}))
+  SELECT actor_type FROM ({backfill_rows()}) UNION ALL SELECT actor_type FROM ({update_rows()}))
 GROUP BY ALL"""

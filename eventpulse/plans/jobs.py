@@ -31,7 +31,8 @@ from eventpulse.operators.clean import (
 from eventpulse.operators.latest import latest_events, latest_events_for_requests as answer_output_requests
 from eventpulse.operators.requests import serve_results_requests
 from eventpulse.plans.summary import apply_update_files as fold_update_files
-from eventpulse.plans.summary import current_summary, latest_version, read_summary, run_backfill
+from eventpulse.plans.published import latest_version
+from eventpulse.plans.summary import read_summary, run_backfill, stored_summary
 from eventpulse.rules import BACKFILL, UPDATE
 from eventpulse.session import run_dir, shared_dir
 from eventpulse.sources import tables
@@ -45,8 +46,15 @@ def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.update_events(spark, data_dir)
 
 
-def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_summary(_archive(spark, data_dir), _updates(spark, data_dir))
+def shared_table(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Where a job keeps the table that it derives from a data folder."""
+    return f"{shared_dir(spark)}/eventpulse/{name}/{hashlib.sha1(data_dir.encode()).hexdigest()[:12]}"
+
+
+def current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary that all reports read, stored until the tables behind it change."""
+    return stored_summary(spark, shared_table(spark, "current_summary", data_dir),
+                          *(tables.table_path(data_dir, t) for t in ("archive_events", "update_events")))
 
 
 def _out(summary: DataFrame) -> DataFrame:
@@ -103,17 +111,12 @@ def filter_drop_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- summaries
 
-def _stable_name(data_dir: str) -> str:
-    return hashlib.sha1(data_dir.encode()).hexdigest()[:12]
-
-
 def backfill_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's monthly summary, written as Parquet partitioned by year.
 
-    Each run adds a new version under the shared folder, which replaces the earlier
-    ones for readers; the result is the newest version read back.
+    Each run replaces the earlier output in the shared folder; the result is read back.
     """
-    out = f"{shared_dir(spark)}/eventpulse/backfill_monthly_summary/{_stable_name(data_dir)}"
+    out = shared_table(spark, "backfill_monthly_summary", data_dir)
     run_backfill(_archive(spark, data_dir), out)
     return _out(read_summary(spark, latest_version(spark, out)))
 
@@ -187,65 +190,65 @@ def label_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_impact_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current summary row with its impact score."""
-    s = report.with_impact_score(_current(spark, data_dir))
+    s = report.with_impact_score(current(spark, data_dir))
     return to_double_sums(s).select(*report_keys(), "events_count", "norm_scale", "impact_score")
 
 
 def role_series_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-ordered months and impact scores per state and role since 2013."""
-    return report.role_series(_current(spark, data_dir))
+    return report.role_series(current(spark, data_dir))
 
 
 def trend_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up/down verdict of the latest month per state and role since 2013."""
-    return report.trend_verdicts(_current(spark, data_dir))
+    return report.trend_verdicts(current(spark, data_dir))
 
 
 def rolling_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict at every month from each series' third point on."""
-    return report.rolling_verdicts(_current(spark, data_dir))
+    return report.rolling_verdicts(current(spark, data_dir))
 
 
 def series_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's role series as chart-ready JSON."""
-    return report.series_json(report.role_series(_current(spark, data_dir)))
+    return report.series_json(report.role_series(current(spark, data_dir)))
 
 
 def state_impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every state's and role's series since 2013 with the series' verdict."""
-    return report.state_report(_current(spark, data_dir))
+    return report.state_report(current(spark, data_dir))
 
 
 def state_role_slice(spark: SparkSession, data_dir: str, state: str = "CA",
                      roles: tuple[str, ...] = ("GOV",)) -> DataFrame:
     """One state's current summary rows for chosen roles, in report order."""
-    return to_double_sums(report.role_slice(_current(spark, data_dir), state, roles))
+    return to_double_sums(report.role_slice(current(spark, data_dir), state, roles))
 
 
 def month_over_month_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impact score, previous present month's score and the change, per row."""
-    return report.month_over_month(_current(spark, data_dir))
+    return report.month_over_month(current(spark, data_dir))
 
 
 def top_states_by_month_role(spark: SparkSession, data_dir: str, k: int = 10,
                              min_events: int = 1) -> DataFrame:
     """Per month and role, the states with the highest impact scores."""
-    return report.top_states(_current(spark, data_dir), k, min_events)
+    return report.top_states(current(spark, data_dir), k, min_events)
 
 
 def national_role_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """National monthly impact index per role, pooling all states."""
-    return report.national_index(_current(spark, data_dir))
+    return report.national_index(current(spark, data_dir))
 
 
 def role_mix_by_state_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each role's share of a state-month's counted events."""
-    return report.role_mix(_current(spark, data_dir))
+    return report.role_mix(current(spark, data_dir))
 
 
 def serve_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged results request answered with series and verdicts."""
-    return serve_results_requests(tables.report_requests(spark, data_dir), _current(spark, data_dir))
+    return serve_results_requests(tables.report_requests(spark, data_dir), current(spark, data_dir))
 
 
 def latest_events_by_country(spark: SparkSession, data_dir: str) -> DataFrame:

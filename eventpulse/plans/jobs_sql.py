@@ -31,7 +31,7 @@ def _parsed(table: str) -> str:
 BACKFILL_KEPT = f"""
   SELECT GLOBALEVENTID, sd AS sqldate, yr AS year, my AS month_year,
          Actor1Type1Code AS actor_type, st AS action_state,
-         CAST((score + 10) / 20 AS DECIMAL(18, 12)) AS norm
+         CAST((score + 10) / 20 AS DECIMAL(18, 12)) AS norm{{carry}}
   FROM ({_parsed('{table}')})
   WHERE ActionGeo_CountryCode = 'US' AND Actor1Code <> 'null'
     AND Actor1Type1Code IN {_ROLES} AND score > -20 AND st <> ''"""
@@ -46,11 +46,11 @@ UPDATE_KEPT = f"""
     AND regexp_full_match(st, '[a-zA-Z]+') AND yr IS NOT NULL AND my IS NOT NULL"""
 
 
-def _bk(table: str = "archive_events") -> str:
-    return BACKFILL_KEPT.replace("{table}", table)
+def backfill_rows(table: str = "archive_events", carry: str = "") -> str:
+    return BACKFILL_KEPT.replace("{table}", table).replace("{carry}", carry)
 
 
-def _uk(table: str = "update_events", carry: str = "") -> str:
+def update_rows(table: str = "update_events", carry: str = "") -> str:
     return UPDATE_KEPT.replace("{table}", table).replace("{carry}", carry)
 
 
@@ -58,11 +58,11 @@ _KEYS = "action_state, year, month_year, actor_type"
 
 BACKFILL_SUMMARY = f"""
   SELECT {_KEYS}, count(DISTINCT GLOBALEVENTID) AS events_count, sum(norm) AS norm_scale
-  FROM ({_bk()}) GROUP BY ALL"""
+  FROM ({backfill_rows()}) GROUP BY ALL"""
 
 UPDATE_DELTA = f"""
   SELECT {_KEYS}, count(*) AS events_count, sum(norm) AS norm_scale
-  FROM ({_uk()}) GROUP BY ALL"""
+  FROM ({update_rows()}) GROUP BY ALL"""
 
 CURRENT_SUMMARY = f"""
   SELECT {_KEYS}, sum(events_count) AS events_count, sum(norm_scale) AS norm_scale
@@ -76,11 +76,11 @@ FROM ({BACKFILL_SUMMARY})"""
 YEARLY_SUMMARY_SQL = f"""
 SELECT action_state, year, actor_type, count(DISTINCT GLOBALEVENTID) AS events_count,
        CAST(sum(norm) AS DOUBLE) AS norm_scale
-FROM ({_bk()}) GROUP BY ALL"""
+FROM ({backfill_rows()}) GROUP BY ALL"""
 
 UPDATE_FILE_DELTAS_SQL = f"""
 SELECT source_file, {_KEYS}, count(*) AS events_count, CAST(sum(norm) AS DOUBLE) AS norm_scale
-FROM ({_uk(carry=', source_file')}) GROUP BY ALL"""
+FROM ({update_rows(carry=', source_file')}) GROUP BY ALL"""
 
 APPLY_UPDATE_FILES_SQL = f"""
 SELECT {_KEYS}, events_count, CAST(norm_scale AS DOUBLE) AS norm_scale
@@ -98,7 +98,7 @@ LEFT JOIN ({UPDATE_DELTA}) d
 PRESET_DIFFERENCE_REPORT_SQL = f"""
 WITH b AS ({BACKFILL_SUMMARY}),
 u AS (SELECT {_KEYS}, count(*) AS events_count, sum(norm) AS norm_scale
-      FROM ({_uk('archive_events')}) GROUP BY ALL)
+      FROM ({update_rows('archive_events')}) GROUP BY ALL)
 SELECT coalesce(b.action_state, u.action_state) AS action_state,
        coalesce(b.year, u.year) AS year,
        coalesce(b.month_year, u.month_year) AS month_year,
@@ -120,16 +120,16 @@ LEFT JOIN role_codes r ON r.code = s.actor_type"""
 
 CLEAN_EVENTS_BACKFILL_SQL = f"""
 SELECT GLOBALEVENTID, sqldate, year, month_year, actor_type, action_state,
-       CAST(norm AS DOUBLE) AS norm FROM ({_bk()})"""
+       CAST(norm AS DOUBLE) AS norm FROM ({backfill_rows()})"""
 
 CLEAN_EVENTS_UPDATE_SQL = f"""
 SELECT GLOBALEVENTID, sqldate, year, month_year, actor_type, action_state,
-       CAST(norm AS DOUBLE) AS norm FROM ({_uk()})"""
+       CAST(norm AS DOUBLE) AS norm FROM ({update_rows()})"""
 
 COUNT_CLEAN_EVENTS_SQL = f"""
-SELECT 'BACKFILL' AS preset, count(*) AS kept_rows FROM ({_bk()})
+SELECT 'BACKFILL' AS preset, count(*) AS kept_rows FROM ({backfill_rows()})
 UNION ALL
-SELECT 'UPDATE', count(*) FROM ({_uk()})"""
+SELECT 'UPDATE', count(*) FROM ({update_rows()})"""
 
 PROJECT_ARCHIVE_EVENTS_SQL = f"""
 SELECT GLOBALEVENTID, {_int('SQLDATE')} AS SQLDATE, {_int('MonthYear')} AS MonthYear, Year,

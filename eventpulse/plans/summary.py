@@ -9,9 +9,6 @@
 
 from __future__ import annotations
 
-import re
-import time
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,6 +22,7 @@ from eventpulse.operators.aggregate import (
     summarize,
 )
 from eventpulse.operators.clean import clean_events
+from eventpulse.plans.published import file_system, kept_current, new_version, path_exists, publish
 from eventpulse.rules import BACKFILL, UPDATE, Preset
 from eventpulse.schemas import SUMMARY_KEYS, SUMMARY_SCHEMA
 
@@ -45,45 +43,35 @@ def current_summary(archive: DataFrame, updates: DataFrame) -> DataFrame:
     return merge_additive(base, delta, insert_missing=True)
 
 
-def read_summary(spark: SparkSession, path: str) -> DataFrame:
-    """A stored summary with its canonical column order and types."""
-    return spark.read.schema(SUMMARY_SCHEMA).parquet(path).select(*SUMMARY_SCHEMA.names)
+def stored_summary(spark: SparkSession, root: str, archive_path: str, updates_path: str) -> DataFrame:
+    """The current summary of two Parquet tables, stored under ``root``.
 
+    Reports share it: it is computed again only after the tables' files have changed.
+    """
+    def build() -> DataFrame:
+        summary = current_summary(spark.read.parquet(archive_path), spark.read.parquet(updates_path))
+        return summary.repartition(1)  # one row per state, month and role: a small table
 
-def new_version() -> str:
-    """A folder name that sorts after every earlier one."""
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    return kept_current(spark, root, [archive_path, updates_path], build).select(*SUMMARY_SCHEMA.names)
 
 
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    """The newest committed ``version=`` folder under ``root``."""
-    if not path_exists(spark, root):
-        return None
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = sorted(
-        st.getPath().getName() for st in fs.listStatus(p)
-        if re.fullmatch(r"version=\S+", st.getPath().getName())
-        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-    )
-    return f"{root}/{names[-1]}" if names else None
+def read_summary(spark: SparkSession, path: str) -> DataFrame:
+    """A stored summary with its canonical column order and types."""
+    return spark.read.schema(SUMMARY_SCHEMA).parquet(path).select(*SUMMARY_SCHEMA.names)
 
 
 def run_backfill(archive: DataFrame, out_root: str, preset: Preset = BACKFILL,
                  count_mode: str | None = None) -> BackfillResult:
     """Archive rows -> monthly summary, written as Parquet partitioned by year.
 
-    Each run writes a new ``version=`` folder under ``out_root``; it replaces the
-    earlier output for readers (:func:`latest_version`) once its write commits, and
-    no earlier file is deleted. The number of kept rows is collected with
-    ``observe`` while the summary is written, so the archive is scanned once.
+    It replaces the earlier output under ``out_root`` once it is whole. The number of
+    kept rows is collected with ``observe`` while the summary is written, so the
+    archive is scanned once.
     """
     obs = Observation("kept_rows")
     clean = clean_events(archive, preset).observe(obs, F.count(F.lit(1)).alias("kept_rows"))
     summary = summarize(clean, SUMMARY_KEYS, count_mode or preset.count_mode)
-    out_path = f"{out_root}/version={new_version()}"
-    summary.write.partitionBy("year").parquet(out_path)
+    out_path = publish(summary, out_root, ("year",))
     return BackfillResult(out_path, int(obs.get["kept_rows"]))
 
 
@@ -95,13 +83,6 @@ def _ledger_schema() -> T.StructType:
     ])
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on the file system that holds it (HDFS, S3, local...)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A Parquet table, or an empty one of the same schema when it is not there yet."""
     if path_exists(spark, path):
@@ -119,9 +100,7 @@ def _latest_run_summary(spark: SparkSession, state_dir: str) -> tuple[str, str]
     root = f"{state_dir}/summary"
     if not path_exists(spark, root):
         return None
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    jvm, p, fs = file_system(spark, root)
     runs = sorted(
         st.getPath().getName()[len("run_id="):] for st in fs.listStatus(p)
         if st.getPath().getName().startswith("run_id=")
@@ -153,7 +132,9 @@ def apply_update_files(spark: SparkSession, base: DataFrame, updates: DataFrame,
     ledger = read_or_empty(spark, ledger_path, _ledger_schema())
 
     files = updates.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"))
-    new_files = files.join(ledger.select("source_file"), "source_file", "left_anti")
+    listed_path = f"{state_dir}/new_files/run_id={run_id}"
+    files.join(ledger.select("source_file"), "source_file", "left_anti").write.parquet(listed_path)
+    new_files = spark.read.parquet(listed_path)  # found once, used for the rows and the ledger
     new_rows = updates.join(new_files.select("source_file"), "source_file", "left_semi")
     file_deltas(new_rows, preset).write.parquet(f"{deltas_path}/run_id={run_id}")
     (

@@ -13,23 +13,6 @@ from dataclasses import dataclass
 # The twelve actor roles the summaries track.
 ROLES = ("COP", "GOV", "JUD", "BUS", "CRM", "DEV", "EDU", "ENV", "HLH", "LEG", "MED", "MNC")
 
-# Display names of the roles, as the report form shows them; the last three are
-# hidden on the form.
-ROLE_LABELS = {
-    "COP": "Police forces",
-    "CRM": "Criminal",
-    "JUD": "Judiciary",
-    "GOV": "Government",
-    "LEG": "Legislature",
-    "EDU": "Education",
-    "BUS": "Business",
-    "DEV": "Development",
-    "ENV": "Environmental",
-    "HLH": "Health",
-    "MNC": "Multi-national Corporation",
-    "MED": "Media",
-}
-
 # Scores at or below this value are treated as missing.
 SCORE_GUARD = -20.0
 

@@ -62,8 +62,7 @@ UPDATE_ROW_SCHEMA = T.StructType(
 SUMMARY_KEYS = ["action_state", "year", "month_year", "actor_type"]
 
 # Sums are kept as exact decimals in storage; reports cast them to double at the end.
-NORM_TYPE = T.DecimalType(20, 12)
-SUM_TYPE = T.DecimalType(30, 12)
+NORM_TYPE = SUM_TYPE = T.DecimalType(38, 12)
 
 SUMMARY_SCHEMA = T.StructType([
     T.StructField("action_state", T.StringType(), True),

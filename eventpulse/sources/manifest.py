@@ -28,7 +28,7 @@ def manifest_targets(manifests: DataFrame) -> DataFrame:
     return first.select(
         "snapshot_id",
         "fetched_at",
-        F.when(full & size_text.rlike("^[0-9]+$"), size_text.try_cast(T.LongType())).alias("size"),
+        F.when(full & size_text.rlike(r"^[0-9]+\z"), size_text.try_cast(T.LongType())).alias("size"),
         F.when(full, F.col("_t")[1]).alias("md5"),
         url.alias("url"),
         F.regexp_replace(F.element_at(F.split(url, "/"), -1), r"\.zip$", "").alias("file_name"),

@@ -60,3 +60,19 @@ def parse_update_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ]
     keep = [c for c in lines.columns if c != line_col]
     return lines.select(*keep, *cols)
+
+
+def archive_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of archive text files as they are: ``source_file, line, fields``.
+
+    ``fields`` has the 58 fields by position, an empty one as NULL; it is NULL for a line of
+    more or fewer, which is never cut or filled up. Files written per source have its name as
+    a ``source_file=`` folder; others give their own.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path)
+    if "source_file" not in lines.columns:
+        lines = lines.withColumn("source_file", F.col("_metadata.file_name"))
+    line = F.regexp_replace("value", r"\r\z", "")
+    parts = F.split(line, "\t", -1)
+    fields = F.when(F.size(parts) == len(ARCHIVE_SCHEMA), F.transform(parts, lambda f: F.nullif(f, F.lit(""))))
+    return lines.select(F.col("source_file").cast("string").alias("source_file"), line.alias("line"), fields.alias("fields"))

@@ -4,14 +4,14 @@ feed's tables (registered as views under their table names). Used by the tests o
 from __future__ import annotations
 
 from eventpulse.plans.audits_sql import PARSE_MANIFEST_TARGETS_SQL
-from eventpulse.plans.jobs_sql import _uk
+from eventpulse.plans.jobs_sql import update_rows
 
 STREAM_DISTINCT_EVENT_COUNTS_SQL = f"""
 SELECT action_state, year, month_year, actor_type, count(*) AS events_count,
        CAST(sum(norm) AS DOUBLE) AS norm_scale
 FROM (SELECT *, row_number() OVER (PARTITION BY GLOBALEVENTID, action_state, year, month_year, actor_type
                                    ORDER BY landed_at DESC, norm ASC) AS rn
-      FROM ({_uk(carry=', landed_at')}))
+      FROM ({update_rows(carry=', landed_at')}))
 WHERE rn = 1 GROUP BY ALL"""
 
 STREAM_FILE_ARRIVAL_AUDIT_SQL = """

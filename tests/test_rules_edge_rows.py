@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
+from eventpulse.functions import parse as P
 from eventpulse.operators.aggregate import merge_additive, monthly_summary
 from eventpulse.operators.report import trend_verdicts
 from eventpulse.rules import BACKFILL, UPDATE
-from eventpulse.schemas import ARCHIVE_FIELDS
+from eventpulse.schemas import ARCHIVE_FIELDS, ARCHIVE_SCHEMA
 
 # id, month, Actor1Code, role, actor country, action country, region, score
 EDGE_ROWS = [
@@ -106,3 +108,28 @@ def test_verdict_cases(spark, months, points, verdict):
         assert [r["verdict"] for r in got] == [verdict]
         assert got[0]["last_month"] == 201900 + months[-1]
         assert got[0]["prev_month"] == 201900 + months[-2]
+
+
+def test_trailing_line_breaks_are_not_part_of_a_value(spark):
+    df = spark.createDataFrame([("2013\n", "1.5\n", "CA\r"), ("2013", " 1.5 ", "CA")], "i string, d string, s string")
+    rows = df.select(P.parse_int("i"), P.parse_long("i"), P.parse_decimal("d"), F.col("s").rlike(r"^[a-zA-Z]+\z")).collect()
+    assert [tuple(r) for r in rows] == [(None, None, None, False), (2013, 2013, 1.5, True)]
+
+
+def test_very_large_scores_stay_in_the_sum(spark):
+    row = {f: None for f in ARCHIVE_FIELDS} | {
+        "Actor1Code": "USAGOV", "Actor1Type1Code": "GOV", "ActionGeo_CountryCode": "US", "ActionGeo_ADM1Code": "USCA",
+        "Year": "2013", "MonthYear": "201301"}
+    rows = [row | {"GLOBALEVENTID": str(i), "GoldsteinScale": s} for i, s in enumerate(["3000000000", "10", "-10"])]
+    df = spark.createDataFrame([tuple(r[f] for f in ARCHIVE_FIELDS) for r in rows], ARCHIVE_SCHEMA)
+    got = monthly_summary(df, BACKFILL).first()
+    assert (got["events_count"], float(got["norm_scale"])) == (3, 150000001.5)
+
+
+def test_exact_ratios_sort_as_fractions(spark):
+    values = [("150000001.5", 1), ("0.333333333333", 1), ("1", 3), ("-0.25", 2), ("-1", 7), ("2", 6),
+              ("99999999999999999999999999.5", 3), ("0", 5), ("0.7", 900000000000000000)]
+    df = spark.createDataFrame(values, "n string, c long").select("n", "c", P.exact_ratio(F.col("n").cast("decimal(38,12)"), "c").alias("r"))
+    got = [(r["n"], r["c"]) for r in df.orderBy("r").collect()]
+    ratio = [Fraction(n) / c for n, c in got]
+    assert ratio == sorted(ratio) and df.select("r").distinct().count() == len(set(ratio))
