@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventpulse.plans.summary import new_version, read_or_empty
+from eventpulse.plans.published import new_version, record, recorded
+from eventpulse.plans.summary import read_or_empty
 from eventpulse.schemas import UPDATE_FIELDS, UPDATE_ROW_SCHEMA
 from eventpulse.session import run_dir
 from eventpulse.sources import tables
@@ -20,6 +21,12 @@ from eventpulse.sources.text import parse_update_lines
 from eventpulse.sources.zipped import file_name_of, zip_lines
 
 N_FIELDS = len(UPDATE_FIELDS)
+LOADS_SCHEMA = T.StructType([
+    T.StructField("load_id", T.StringType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("loaded", T.BooleanType()),
+])
 QUARANTINE_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("line_no", T.IntegerType()),
@@ -72,43 +79,55 @@ def file_audit(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def _loads(spark: SparkSession, raw_path: str) -> DataFrame:
+    """The file copies that finished loads have opened, and whether each was the one loaded."""
+    return recorded(spark, f"{raw_path}/_loads", LOADS_SCHEMA)
+
+
+def _of_finished_loads(spark: SparkSession, path: str, schema: T.StructType, raw_path: str) -> DataFrame:
+    rows = read_or_empty(spark, path, T.StructType([*schema.fields, LOADS_SCHEMA["load_id"]]))
+    finished = _loads(spark, raw_path).select("load_id").distinct()
+    return rows.join(finished, "load_id", "left_semi").select(*schema.names)
+
+
 def raw_table(spark: SparkSession, raw_path: str) -> DataFrame:
-    """The raw event table in file order, all fields as text; empty before the first load."""
-    return read_or_empty(spark, raw_path, UPDATE_ROW_SCHEMA).select(*UPDATE_ROW_SCHEMA.names)
+    """The raw event table in file order, all fields as text; empty before the first load.
+
+    Only rows of finished loads count: what a broken load left behind is never seen.
+    """
+    return _of_finished_loads(spark, raw_path, UPDATE_ROW_SCHEMA, raw_path)
 
 
 def land_feed_files(spark: SparkSession, files: DataFrame, raw_path: str,
                     quarantine_path: str, staging_path: str) -> DataFrame:
     """Load landed zips into the raw event table, quarantining what cannot be read.
 
-    Each file name is loaded once, from its first copy that opens; copies of a name that
-    the raw table holds already are skipped. The decoded lines are written once to a new
-    folder under ``staging_path`` (in the shared folder), and both sinks read from it, so
-    each zip is opened once. The quarantine is written first and takes each item once, so
-    a run that broke off between the two writes can be repeated. Returns the quarantine.
+    Each file name is loaded once, from its first copy that opens, and each copy is opened
+    once. The decoded lines are written to a new folder under ``staging_path`` (in the shared
+    folder), which both tables are filled from. A load becomes visible, in both, with its one
+    record in ``raw_path/_loads``, which comes last. So a load that broke off shows nothing,
+    and the next one loads its files whole. One load may run at a time. Returns the quarantine.
     """
+    load_id = new_version()
+    loads = _loads(spark, raw_path)
     named = files.select("path", "modified_at", file_name_of("path").alias("file_name"))
-    first, last = named.agg(F.min("file_name"), F.max("file_name")).first()
-    # The range lets the scan skip row groups of other files.
-    loaded = raw_table(spark, raw_path).where(F.col("source_file").between(first, last)).select(
-        F.col("source_file").alias("file_name")).distinct()
-    new = named.join(loaded, "file_name", "left_anti")
-    staged_path = f"{staging_path}/{new_version()}"
+    new = named.join(loads.select("path"), "path", "left_anti").join(
+        loads.where("loaded").select("file_name"), "file_name", "left_anti")
+    staged_path = f"{staging_path}/{load_id}"
     zip_lines(files.join(new, "path", "left_semi")).join(new, "path").write.parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-
-    known = read_or_empty(spark, quarantine_path, QUARANTINE_SCHEMA).select(
-        "path", F.coalesce("line_no", F.lit(0)).alias("_line"))
-    items = quarantine_items(staged).withColumn("_line", F.coalesce("line_no", F.lit(0)))
-    items.join(known, ["path", "_line"], "left_anti").select(*QUARANTINE_SCHEMA.names).write.mode(
-        "append").parquet(quarantine_path)
-
-    chosen = staged.where("readable").groupBy("file_name").agg(
-        F.min(F.struct("modified_at", "path"))["path"].alias("path")).select("path")
+    staged = spark.read.parquet(staged_path).withColumn("load_id", F.lit(load_id))
+
+    quarantine_items(staged).withColumn("load_id", F.lit(load_id)).write.mode("append").parquet(quarantine_path)
+    copies = staged.groupBy("path", "file_name", "modified_at").agg(F.bool_or("readable").alias("readable"))
+    first = Window.partitionBy("file_name").orderBy(F.desc("readable"), "modified_at", "path")
+    opened = copies.select(F.lit(load_id).alias("load_id"), "path", "file_name",
+                           (F.col("readable") & (F.row_number().over(first) == 1)).alias("loaded"))
+    chosen = opened.where("loaded").select("path")
     raw = parse_update_lines(good_lines(staged).join(chosen, "path", "left_semi").select(
-        "line", F.col("file_name").alias("source_file"), F.col("modified_at").alias("landed_at")))
-    raw.select(*UPDATE_ROW_SCHEMA.names).write.mode("append").partitionBy("MonthYear").parquet(raw_path)
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)
+        "load_id", "line", F.col("file_name").alias("source_file"), F.col("modified_at").alias("landed_at")))
+    raw.select(*UPDATE_ROW_SCHEMA.names, "load_id").write.mode("append").partitionBy("MonthYear").parquet(raw_path)
+    record(opened.select(*LOADS_SCHEMA.names), f"{raw_path}/_loads")
+    return _of_finished_loads(spark, quarantine_path, QUARANTINE_SCHEMA, raw_path)
 
 
 # ---------------------------------------------------------------- jobs on a data folder

@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def new_version() -> str:
@@ -93,3 +94,43 @@ def kept_current(spark: SparkSession, root: str, paths: list[str], build: Callab
         df = build()
         stored = publish(df, root, partition_by, inputs=now)
     return spark.read.parquet(stored)
+
+
+RECORDS_PER_FOLDER = 100
+
+
+def record(df: DataFrame, root: str) -> None:
+    """Add rows to a log table, all at once or not at all: they make one file.
+
+    After a hundred records, the next folder starts with all rows so far in one file, so that
+    reading the log opens few files however many records it has had.
+    """
+    spark = df.sparkSession
+    folder, files = _log_folder(spark, root)
+    if files >= RECORDS_PER_FOLDER:
+        following = int(folder.rsplit("-", 1)[1]) + 1
+        hidden = f"{root}/_folded-{new_version()}"
+        spark.read.schema(df.schema).parquet(folder).repartition(1).write.parquet(hidden)
+        folder = f"{root}/log-{following:06d}"
+        _, p, fs = file_system(spark, hidden)
+        if not fs.rename(p, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)):
+            raise OSError(f"could not publish {hidden}")
+    df.repartition(1).write.mode("append").parquet(folder)
+
+
+def _log_folder(spark: SparkSession, root: str) -> tuple[str, int]:
+    """The folder that holds the whole log, and how many files it has."""
+    if path_exists(spark, root):
+        _, p, fs = file_system(spark, root)
+        names = sorted(st.getPath().getName() for st in fs.listStatus(p))
+        logs = [n for n in names if n.startswith("log-")]
+        if logs:
+            _, p, fs = file_system(spark, f"{root}/{logs[-1]}")
+            return f"{root}/{logs[-1]}", sum(st.getPath().getName().startswith("part-") for st in fs.listStatus(p))
+    return f"{root}/log-000000", 0
+
+
+def recorded(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """All rows of a log table."""
+    folder, files = _log_folder(spark, root)
+    return spark.read.schema(schema).parquet(folder) if files else spark.createDataFrame([], schema)

@@ -33,17 +33,3 @@ def manifest_targets(manifests: DataFrame) -> DataFrame:
         url.alias("url"),
         F.regexp_replace(F.element_at(F.split(url, "/"), -1), r"\.zip$", "").alias("file_name"),
     )
-
-
-def first_announcements(targets: DataFrame) -> DataFrame:
-    """Per announced file name, its url and the earliest snapshot announcing it
-    (ties: the smaller snapshot id)."""
-    first = F.min(F.struct("fetched_at", "snapshot_id", "url"))
-    return targets.where(F.col("file_name").isNotNull()).groupBy("file_name").agg(
-        first.alias("_f")
-    ).select(
-        "file_name",
-        F.col("_f.url").alias("url"),
-        F.col("_f.snapshot_id").alias("first_snapshot_id"),
-        F.col("_f.fetched_at").alias("first_fetched_at"),
-    )

@@ -1,7 +1,7 @@
 """Arrival audit of update files: rows, stamp, landing delay and out-of-order landings.
 
-Each batch writes its per-file row counts and earliest landing time; the audit is
-derived from the accumulated per-file table (one row per file, not per event).
+The stream's state has each file's row count and earliest landing time; the audit is
+derived from it (one row per file, not per event).
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from eventpulse.streaming.common import FIFTEEN_MINUTES, batch_path, read_batches, run, with_trigger
+from eventpulse.streaming.common import FIFTEEN_MINUTES
+from eventpulse.streaming.state import keep_state, read_state
 
 FILE_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()),
@@ -33,9 +34,7 @@ def arrival_audit(files: DataFrame) -> DataFrame:
     landing order. It is computed in two bounded steps: a running maximum over days
     (one row per calendar day) and, within each day, over that day's files.
     """
-    f = files.groupBy("source_file").agg(
-        F.min("landed_at").alias("landed_at"), F.sum("rows").alias("rows"))
-    f = f.withColumn("stamp", F.try_to_timestamp(F.substring("source_file", 1, 14),
+    f = files.withColumn("stamp", F.try_to_timestamp(F.substring("source_file", 1, 14),
                                                  F.lit("yyyyMMddHHmmss")))
     f = f.withColumn("_day", F.to_date("landed_at")).withColumn("_t", F.unix_micros("landed_at"))
     days = f.groupBy("_day").agg(F.max("stamp").alias("_day_max"))
@@ -57,16 +56,9 @@ def arrival_audit(files: DataFrame) -> DataFrame:
 
 def start_arrival_audit(updates: DataFrame, state_dir: str, trigger: str = FIFTEEN_MINUTES,
                         wait: bool = False) -> StreamingQuery:
-    root = f"{state_dir}/files"
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        per_file(batch).write.parquet(batch_path(root, batch_id))
-
-    writer = updates.writeStream.foreachBatch(apply).option(
-        "checkpointLocation", f"{state_dir}/checkpoint/files")
-    return run(with_trigger(writer, trigger), wait)
+    return keep_state(per_file(updates), f"{state_dir}/checkpoint/files", trigger, wait)
 
 
 def current_arrivals(spark: SparkSession, state_dir: str) -> DataFrame:
-    files = read_batches(spark, f"{state_dir}/files", FILE_SCHEMA).drop("batch_id")
-    return arrival_audit(files)
+    return arrival_audit(read_state(
+        spark, f"{state_dir}/checkpoint/files", {"landed_at": "value.min", "rows": "value.count"}, FILE_SCHEMA))

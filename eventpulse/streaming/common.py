@@ -1,26 +1,17 @@
-"""Shared pieces of the streaming jobs: sources, triggers and batch folders."""
+"""Shared pieces of the streaming jobs: sources, triggers and the tables that batches write."""
 
 from __future__ import annotations
 
 import posixpath
-import re
-import time
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from eventpulse.plans.summary import path_exists
+from eventpulse.plans.published import file_system, new_version, path_exists
 
 FIFTEEN_MINUTES = "15 minutes"
-
-
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+FOLDER = 1000
 
 
 def parquet_stream(spark: SparkSession, path: str, schema: T.StructType,
@@ -30,7 +21,8 @@ def parquet_stream(spark: SparkSession, path: str, schema: T.StructType,
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if not _is_dir(spark, path):
+    _, p, fs = file_system(spark, path)
+    if not (fs.exists(p) and fs.getFileStatus(p).isDirectory()):
         reader = reader.option("pathGlobFilter", posixpath.basename(path))
         path = posixpath.dirname(path)
     return reader.parquet(path)
@@ -44,72 +36,40 @@ def with_trigger(writer: DataStreamWriter, trigger: str) -> DataStreamWriter:
     return writer.trigger(processingTime=trigger)
 
 
-def new_version() -> str:
-    """A folder name that sorts after every earlier one: nanosecond clock plus a
-    random suffix."""
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-
-
-def batch_path(root: str, batch_id: int, prefix: str = "batch_id") -> str:
-    """A new folder for one attempt at writing batch ``batch_id``.
+def batch_path(root: str, batch_id: int) -> str:
+    """A new folder for one attempt at writing the table of batch ``batch_id``.
 
-    Every attempt (a first run or a replay after a failure) writes its own folder,
-    so no write ever deletes another's files; readers take each batch's newest
-    committed attempt.
+    Every attempt (a first run or a replay after a failure) writes its own folder, so no
+    write ever deletes another's files; readers take a batch's newest committed attempt.
+    Batches lie in folders of a thousand, so that finding the last lists few names.
     """
-    return f"{root}/{prefix}={batch_id}/attempt={new_version()}"
+    return f"{root}/from={batch_id // FOLDER * FOLDER}/batch_id={batch_id}/attempt={new_version()}"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def _numbers(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    _, p, fs = file_system(spark, path)
+    names = (st.getPath().getName() for st in fs.listStatus(p))
+    return sorted((int(n.removeprefix(prefix)) for n in names if n.startswith(prefix)), reverse=True)
 
 
-def committed_batches(spark: SparkSession, root: str, prefix: str = "batch_id") -> dict[int, str]:
-    """Batch id -> path of its newest attempt that committed (has ``_SUCCESS``)."""
+def last_batch(spark: SparkSession, root: str, before: int | None = None) -> str | None:
+    """The path of the table that the newest batch wrote, or the newest one before a batch."""
     if not path_exists(spark, root):
-        return {}
-    jvm, p, fs = _fs(spark, root)
-    out = {}
-    for st in fs.listStatus(p):
-        m = re.fullmatch(prefix + r"=(-?\d+)", st.getPath().getName())
-        if not m:
+        return None
+    for start in _numbers(spark, root, "from="):
+        if before is not None and start >= before:
             continue
-        attempts = sorted(
-            a.getPath().getName() for a in fs.listStatus(st.getPath())
-            if a.getPath().getName().startswith("attempt=")
-            and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))
-        )
-        if attempts:
-            out[int(m.group(1))] = f"{root}/{st.getPath().getName()}/{attempts[-1]}"
-    return out
-
-
-def batch_ids(spark: SparkSession, root: str, prefix: str = "batch_id") -> list[int]:
-    """Ids of the batches under ``root`` with at least one committed attempt."""
-    return sorted(committed_batches(spark, root, prefix))
-
-
-def read_batch(spark: SparkSession, root: str, batch_id: int, schema: T.StructType,
-               prefix: str = "batch_id") -> DataFrame:
-    return spark.read.schema(schema).parquet(committed_batches(spark, root, prefix)[batch_id])
-
-
-def read_batches(spark: SparkSession, root: str, schema: T.StructType,
-                 below: int | None = None, above: int | None = None) -> DataFrame:
-    """Union of the newest committed attempt of each batch under ``root`` (optionally
-    only batch ids below ``below`` and above ``above``), with their ``batch_id``."""
-    done = committed_batches(spark, root)
-    ids = [i for i in sorted(done)
-           if (below is None or i < below) and (above is None or i > above)]
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.IntegerType())])
-    if not ids:
-        return spark.createDataFrame([], full)
-    paths = [done[i] for i in ids]
-    with_parts = T.StructType(list(schema.fields) + [
-        T.StructField("batch_id", T.IntegerType()), T.StructField("attempt", T.StringType())])
-    return spark.read.schema(with_parts).option("basePath", root).parquet(*paths).select(*full.names)
+        for batch_id in _numbers(spark, f"{root}/from={start}", "batch_id="):
+            if before is not None and batch_id >= before:
+                continue
+            path = f"{root}/from={start}/batch_id={batch_id}"
+            jvm, p, fs = file_system(spark, path)
+            done = sorted(
+                st.getPath().getName() for st in fs.listStatus(p)
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))
+            if done:
+                return f"{path}/{done[-1]}"
+    return None
 
 
 def run(writer: DataStreamWriter, wait: bool) -> StreamingQuery:

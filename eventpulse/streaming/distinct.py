@@ -1,9 +1,8 @@
 """Monthly totals from the update stream counting each event id once per key.
 
 Files repeat and events are re-released, so a key's total must count an id once
-and take its score from the row that landed last (ties: the smaller score). Each batch
-is reduced to its latest version of every (id, key) and stored; the totals combine the
-versions of all batches. A replayed batch replaces itself, and no state is held in memory.
+and take its score from the row that landed last (ties: the smaller score). The latest version
+of every (id, key) is kept in the stream's state, without a time limit.
 """
 
 from __future__ import annotations
@@ -16,7 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from eventpulse.operators.clean import clean_events
 from eventpulse.rules import UPDATE, Preset
 from eventpulse.schemas import SUM_TYPE, SUMMARY_KEYS
-from eventpulse.streaming.common import FIFTEEN_MINUTES, batch_path, read_batches, run, with_trigger
+from eventpulse.streaming.common import FIFTEEN_MINUTES
+from eventpulse.streaming.state import keep_state, read_state
 
 ID_KEYS = ["GLOBALEVENTID", *SUMMARY_KEYS]
 VERSION_SCHEMA = T.StructType([
@@ -25,31 +25,20 @@ VERSION_SCHEMA = T.StructType([
     T.StructField("year", T.IntegerType()),
     T.StructField("month_year", T.IntegerType()),
     T.StructField("actor_type", T.StringType()),
-    T.StructField("landed_at", T.TimestampType()),
     T.StructField("norm", SUM_TYPE),
 ])
 
 
-def latest_versions(rows: DataFrame) -> DataFrame:
-    """Per (id, key), the score that landed last."""
-    newest = F.max(F.struct("landed_at", (-F.col("norm")).alias("minus")))
-    return rows.groupBy(*ID_KEYS).agg(newest.alias("_v")).select(
-        *ID_KEYS, F.col("_v.landed_at").alias("landed_at"), (-F.col("_v.minus")).cast(SUM_TYPE).alias("norm"))
-
-
 def start_distinct_counts(updates: DataFrame, state_dir: str, trigger: str = FIFTEEN_MINUTES,
                           preset: Preset = UPDATE, wait: bool = False) -> StreamingQuery:
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        latest_versions(clean_events(batch, preset, carry=("landed_at",))).write.parquet(
-            batch_path(f"{state_dir}/distinct_versions", batch_id))
-
-    writer = updates.writeStream.foreachBatch(apply).option(
-        "checkpointLocation", f"{state_dir}/checkpoint/distinct")
-    return run(with_trigger(writer, trigger), wait)
+    """Keep, per (id, key), the score that landed last."""
+    newest = F.max(F.struct("landed_at", (-F.col("norm")).alias("minus")))
+    versions = clean_events(updates, preset, carry=("landed_at",)).groupBy(*ID_KEYS).agg(newest)
+    return keep_state(versions, f"{state_dir}/checkpoint/distinct", trigger, wait)
 
 
 def distinct_totals(spark: SparkSession, state_dir: str) -> DataFrame:
     """Current totals: distinct ids and the exact norm sum of their latest versions."""
-    versions = latest_versions(read_batches(spark, f"{state_dir}/distinct_versions", VERSION_SCHEMA))
+    versions = read_state(spark, f"{state_dir}/checkpoint/distinct", {"norm": "-value.max.minus"}, VERSION_SCHEMA)
     return versions.groupBy(*SUMMARY_KEYS).agg(
-        F.count("*").alias("events_count"), F.sum("norm").cast(SUM_TYPE).alias("norm_scale"))
+        F.count("*").alias("events_count"), F.try_sum("norm").cast(SUM_TYPE).alias("norm_scale"))

@@ -14,14 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from eventpulse.operators.latest import latest_events
-from eventpulse.streaming.common import (
-    FIFTEEN_MINUTES,
-    batch_ids,
-    batch_path,
-    read_batch,
-    run,
-    with_trigger,
-)
+from eventpulse.streaming.common import FIFTEEN_MINUTES, batch_path, last_batch, run, with_trigger
 
 LATEST_SCHEMA = T.StructType([
     T.StructField("country", T.StringType()),
@@ -50,12 +43,11 @@ def start_latest_events(updates: DataFrame, state_dir: str, k: int = 10,
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev = [i for i in batch_ids(spark, root) if i < batch_id]
+        earlier = last_batch(spark, root, batch_id)
         rows = batch.select("Actor1Geo_CountryCode", "GLOBALEVENTID", "SQLDATE",
                             "Actor1Name", "SOURCEURL")
-        if prev:
-            carried = read_batch(spark, root, prev[-1], LATEST_SCHEMA)
-            rows = rows.unionByName(_as_raw(carried))
+        if earlier:
+            rows = rows.unionByName(_as_raw(spark.read.schema(LATEST_SCHEMA).parquet(earlier)))
         latest_events(rows, k).write.parquet(batch_path(root, batch_id))
 
     writer = updates.writeStream.foreachBatch(apply).option(
@@ -65,8 +57,5 @@ def start_latest_events(updates: DataFrame, state_dir: str, k: int = 10,
 
 def published_latest(spark: SparkSession, state_dir: str) -> DataFrame:
     """The most recently published top lists."""
-    root = f"{state_dir}/latest"
-    ids = batch_ids(spark, root)
-    if not ids:
-        return spark.createDataFrame([], LATEST_SCHEMA)
-    return read_batch(spark, root, ids[-1], LATEST_SCHEMA)
+    path = last_batch(spark, f"{state_dir}/latest")
+    return spark.read.schema(LATEST_SCHEMA).parquet(path) if path else spark.createDataFrame([], LATEST_SCHEMA)

@@ -1,19 +1,20 @@
 """Newly announced export files, emitted once each as manifest snapshots stream in.
 
-Batch N parses its snapshots' first lines, keeps each file name's earliest
-announcement within the batch, drops names emitted by earlier batches and writes
-the rest to ``targets/batch_id=N``: the hand-off table for the fetcher. A repeated
-snapshot announces nothing new and so emits nothing.
+The stream's state has each file name's earliest announcement. A batch writes the names that
+it is the first to bring to its ``to_fetch`` table, for the fetcher. A repeated snapshot
+announces nothing new and so emits nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from eventpulse.sources.manifest import first_announcements, manifest_targets
-from eventpulse.streaming.common import FIFTEEN_MINUTES, batch_path, read_batches, run, with_trigger
+from eventpulse.sources.manifest import manifest_targets
+from eventpulse.streaming.common import FIFTEEN_MINUTES, batch_path, run, with_trigger
+from eventpulse.streaming.state import read_state
 
 TARGET_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -25,19 +26,25 @@ TARGET_SCHEMA = T.StructType([
 
 def start_manifest_targets(manifests: DataFrame, state_dir: str,
                            trigger: str = FIFTEEN_MINUTES, wait: bool = False) -> StreamingQuery:
-    root = f"{state_dir}/targets"
+    checkpoint = f"{state_dir}/checkpoint/targets"
+    first = F.min(F.struct("fetched_at", "snapshot_id", "url"))
+    announced = manifest_targets(manifests).where("file_name IS NOT NULL").groupBy("file_name").agg(first.alias("first"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        emitted = read_batches(spark, root, TARGET_SCHEMA, below=batch_id).select("file_name")
-        new = first_announcements(manifest_targets(batch)).join(emitted, "file_name", "left_anti")
-        new.select(*TARGET_SCHEMA.names).write.parquet(batch_path(root, batch_id))
+        known = _announced(batch.sparkSession, checkpoint).select("file_name")
+        new = batch.join(known, "file_name", "left_anti").select("file_name", "first.url")
+        new.write.parquet(batch_path(f"{state_dir}/to_fetch", batch_id))
 
-    writer = manifests.writeStream.foreachBatch(apply).option(
-        "checkpointLocation", f"{state_dir}/checkpoint/targets")
+    writer = announced.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
     return run(with_trigger(writer, trigger), wait)
 
 
+def _announced(spark: SparkSession, checkpoint: str) -> DataFrame:
+    return read_state(spark, checkpoint, {
+        "url": "value.min.url", "first_snapshot_id": "value.min.snapshot_id", "first_fetched_at": "value.min.fetched_at",
+    }, TARGET_SCHEMA)
+
+
 def emitted_targets(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Every target emitted so far, once per file name."""
-    return read_batches(spark, f"{state_dir}/targets", TARGET_SCHEMA).drop("batch_id")
+    """Every target announced so far, once per file name."""
+    return _announced(spark, f"{state_dir}/checkpoint/targets")

@@ -1,7 +1,7 @@
 """Continuous raw loading: newly landed zips become raw event rows.
 
-Each micro-batch goes through the raw loader (:func:`land_feed_files`), which knows the
-file names that the raw table holds. So a replayed batch adds nothing twice, and neither
+Each micro-batch goes through the raw loader (:func:`land_feed_files`), which keeps a log of
+the files that it has loaded. So a replayed batch adds nothing twice, and neither
 does a retry copy that lands in a later batch under another path.
 """
 

@@ -9,9 +9,11 @@ batches: it loads the groups, never the batches. Reads see the last committed ba
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from eventpulse.plans.published import path_exists
+from eventpulse.plans.published import file_system, path_exists
 from eventpulse.streaming.common import run, with_trigger
 
 
@@ -23,15 +25,20 @@ def keep_state(grouped: DataFrame, checkpoint: str, trigger: str, wait: bool) ->
 
 def has_state(spark: SparkSession, checkpoint: str) -> bool:
     """Whether a batch of the stream was committed."""
-    return path_exists(spark, f"{checkpoint}/state/0/0/1.delta") or path_exists(spark, f"{checkpoint}/commits/0")
+    commits = f"{checkpoint}/commits"
+    if not path_exists(spark, commits):
+        return False
+    _, p, fs = file_system(spark, commits)
+    return len(fs.listStatus(p)) > 0
 
 
-def read_state(spark: SparkSession, checkpoint: str, columns: dict[str, str]) -> DataFrame | None:
-    """The groups' keys and the named values, or None before the first batch.
+def read_state(spark: SparkSession, checkpoint: str, values: dict[str, str], schema: T.StructType) -> DataFrame:
+    """The groups after the last committed batch; none before the first.
 
-    ``columns`` gives the result's values by their expressions over the state's ``value``.
+    ``values`` gives the columns of ``schema`` that aren't keys, as expressions over ``value``,
+    whose fields bear the names of the aggregate functions.
     """
     if not has_state(spark, checkpoint):
-        return None
+        return spark.createDataFrame([], schema)
     state = spark.read.format("statestore").load(checkpoint)
-    return state.selectExpr("key.*", *[f"{e} AS {name}" for name, e in columns.items()])
+    return state.select(*[F.expr(values.get(f.name, f"key.{f.name}")).cast(f.dataType).alias(f.name) for f in schema])

@@ -1,134 +1,72 @@
 """Running monthly totals from the update stream, and verdicts kept current with them.
 
-Each micro-batch's kept rows (update rule) are reduced to per-key deltas and written
-to ``deltas/batch_id=N`` (a new attempt folder per try; readers take the newest
-committed one). The current summary is the base summary plus all committed
-deltas; it is readable at any time because a batch's files appear only when its
-write commits.
+Update rows kept by the update rule are summed per summary key in the stream's state. The
+current summary is the base summary plus that state, readable at any time.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from eventpulse.operators.aggregate import merge_additive, monthly_summary
 from eventpulse.operators.report import SERIES_KEYS, trend_verdicts
 from eventpulse.rules import UPDATE, Preset
 from eventpulse.schemas import SUMMARY_KEYS, SUMMARY_SCHEMA
-from eventpulse.streaming.common import (
-    FIFTEEN_MINUTES,
-    batch_ids,
-    batch_path,
-    read_batch,
-    read_batches,
-    run,
-    with_trigger,
-)
-
-VERDICT_SCHEMA = T.StructType([
-    T.StructField("action_state", T.StringType()),
-    T.StructField("actor_type", T.StringType()),
-    T.StructField("last_month", T.IntegerType()),
-    T.StructField("prev_month", T.IntegerType()),
-    T.StructField("verdict", T.IntegerType()),
-])
-
-
-def summed_deltas(spark: SparkSession, state_dir: str, below: int | None = None,
-                  above: int | None = None) -> DataFrame:
-    deltas = read_batches(spark, f"{state_dir}/deltas", SUMMARY_SCHEMA, below, above)
-    return deltas.groupBy(*SUMMARY_KEYS).agg(
-        F.sum("events_count").alias("events_count"), F.sum("norm_scale").alias("norm_scale"))
-
-
-def _start(spark: SparkSession, base: DataFrame, state_dir: str) -> tuple[DataFrame, int | None]:
-    """The latest compacted totals and the last batch they include, else the base."""
-    done = batch_ids(spark, f"{state_dir}/compacted", prefix="upto")
-    if not done:
-        return base, None
-    return read_batch(spark, f"{state_dir}/compacted", done[-1], SUMMARY_SCHEMA, "upto"), done[-1]
+from eventpulse.streaming.common import FIFTEEN_MINUTES, batch_path, last_batch, run, with_trigger
+from eventpulse.streaming.state import keep_state, read_state
 
 
-def current_totals(spark: SparkSession, base: DataFrame, state_dir: str) -> DataFrame:
-    """Base summary plus every committed batch delta; new keys inserted.
-
-    Reads the latest compacted totals and only the deltas of later batches.
-    """
-    start, upto = _start(spark, base, state_dir)
-    return merge_additive(start, summed_deltas(spark, state_dir, above=upto), insert_missing=True)
-
-
-def compact_totals(spark: SparkSession, base: DataFrame, state_dir: str) -> int | None:
-    """Fold all committed deltas into ``compacted/upto=N`` (N = last batch folded).
-
-    Readers switch to it once its write commits; earlier folders stay valid and are
-    never rewritten.
-    """
-    ids = batch_ids(spark, f"{state_dir}/deltas")
-    start, upto = _start(spark, base, state_dir)
-    if not ids or (upto is not None and ids[-1] <= upto):
-        return upto
-    last = ids[-1]
-    merged = merge_additive(start, summed_deltas(spark, state_dir, below=last + 1, above=upto))
-    merged.select(*SUMMARY_SCHEMA.names).write.parquet(
-        batch_path(f"{state_dir}/compacted", last, prefix="upto"))
-    return last
-
-
-def _write_delta(batch: DataFrame, batch_id: int, state_dir: str, preset: Preset) -> DataFrame:
-    delta = monthly_summary(batch, preset, count_mode="rows").select(*SUMMARY_SCHEMA.names)
-    delta.write.parquet(batch_path(f"{state_dir}/deltas", batch_id))
-    return delta
+def streamed_totals(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """What all batches so far add to the base summary."""
+    return read_state(spark, checkpoint, {"events_count": "value.count", "norm_scale": "value.sum"}, SUMMARY_SCHEMA)
 
 
 def start_running_totals(updates: DataFrame, state_dir: str, trigger: str = FIFTEEN_MINUTES,
                          preset: Preset = UPDATE, wait: bool = False) -> StreamingQuery:
-    """Fold each micro-batch of update rows into per-batch deltas under ``state_dir``."""
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        _write_delta(batch, batch_id, state_dir, preset)
+    """Sum each micro-batch of update rows into the totals under ``state_dir``."""
+    totals = monthly_summary(updates, preset, count_mode="rows")
+    return keep_state(totals, f"{state_dir}/checkpoint/totals", trigger, wait)
 
-    writer = updates.writeStream.foreachBatch(apply).option(
-        "checkpointLocation", f"{state_dir}/checkpoint/totals")
-    return run(with_trigger(writer, trigger), wait)
+
+def current_totals(spark: SparkSession, base: DataFrame, state_dir: str) -> DataFrame:
+    """Base summary plus everything streamed so far; new keys inserted."""
+    return merge_additive(base, streamed_totals(spark, f"{state_dir}/checkpoint/totals"), insert_missing=True)
 
 
 def start_verdicts(updates: DataFrame, base: DataFrame, state_dir: str,
                    trigger: str = FIFTEEN_MINUTES, preset: Preset = UPDATE,
                    since_year: int = 2013, wait: bool = False) -> StreamingQuery:
-    """Keep totals and verdicts current; each batch recomputes only the series it touched.
+    """Keep verdicts current; each batch recomputes only the (state, role) series it touched.
 
-    Verdicts of the base summary are batch -1. A batch writes the deltas, then the
-    verdicts of the (state, role) series its rows touched, from the base plus all
-    deltas up to and including it. The current verdict of a series is its row from
-    the latest batch that touched it.
+    A batch receives the new totals of its keys. With the base and the totals of the batches
+    before, they give the verdicts of the touched series; all others are carried over, and
+    the whole table, one row a series, is published as the batch's.
     """
-    spark = base.sparkSession
-    vroot = f"{state_dir}/verdicts"
-    if -1 not in batch_ids(spark, vroot):
-        trend_verdicts(base, since_year).write.parquet(batch_path(vroot, -1))
+    checkpoint, published = f"{state_dir}/checkpoint/verdicts", f"{state_dir}/verdicts"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        delta = _write_delta(batch, batch_id, state_dir, preset)
-        touched = delta.select(*SERIES_KEYS).distinct()
-        start, upto = _start(spark, base, state_dir)
-        totals = merge_additive(
-            start.join(touched, SERIES_KEYS, "left_semi"),
-            summed_deltas(spark, state_dir, below=batch_id + 1, above=upto).join(
-                touched, SERIES_KEYS, "left_semi"),
-        )
-        trend_verdicts(totals, since_year).write.parquet(batch_path(vroot, batch_id))
-
-    writer = updates.writeStream.foreachBatch(apply).option(
-        "checkpointLocation", f"{state_dir}/checkpoint/verdicts")
+        spark = batch.sparkSession
+        # Written first: the batch's rows come out of the state, which one run of it updates.
+        changed_path = batch_path(f"{state_dir}/changed_totals", batch_id)
+        batch.write.parquet(changed_path)
+        changed = spark.read.schema(SUMMARY_SCHEMA).parquet(changed_path)
+        touched = F.broadcast(changed.select(*SERIES_KEYS).distinct())  # at most one row a series
+        earlier = streamed_totals(spark, checkpoint).join(touched, SERIES_KEYS, "left_semi")
+        streamed = earlier.join(changed, SUMMARY_KEYS, "left_anti").unionByName(changed)
+        totals = merge_additive(base.join(touched, SERIES_KEYS, "left_semi"), streamed)
+        before = spark.read.parquet(last_batch(spark, published, batch_id))
+        verdicts = before.join(touched, SERIES_KEYS, "left_anti").unionByName(trend_verdicts(totals, since_year))
+        verdicts.write.parquet(batch_path(published, batch_id))
+
+    if last_batch(base.sparkSession, published) is None:
+        trend_verdicts(base, since_year).write.parquet(batch_path(published, -1))
+    writer = monthly_summary(updates, preset, count_mode="rows").writeStream.outputMode("update").foreachBatch(
+        apply).option("checkpointLocation", checkpoint)
     return run(with_trigger(writer, trigger), wait)
 
 
 def current_verdicts(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Per series, the verdict from the latest batch that recomputed it."""
-    v = read_batches(spark, f"{state_dir}/verdicts", VERDICT_SCHEMA)
-    latest = F.max_by(F.struct("last_month", "prev_month", "verdict"), "batch_id")
-    return v.groupBy(*SERIES_KEYS).agg(latest.alias("_v")).select(
-        *SERIES_KEYS, "_v.last_month", "_v.prev_month", "_v.verdict")
+    """The verdicts that the last batch published."""
+    return spark.read.parquet(last_batch(spark, f"{state_dir}/verdicts"))

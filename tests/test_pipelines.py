@@ -5,13 +5,15 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventpulse.operators.aggregate import to_double_sums
 from eventpulse.operators.audit import failed_checks, rows_passing_checks
 from eventpulse.operators.clean import clean_events
-from eventpulse.plans import audits, feed, jobs_sql
-from eventpulse.plans.summary import apply_update_files, latest_version, read_summary, run_backfill
+from eventpulse.plans import audits, feed, jobs_sql, published
+from eventpulse.plans.published import latest_version
+from eventpulse.plans.summary import apply_update_files, read_summary, run_backfill
 from eventpulse.rules import BACKFILL
 from eventpulse.schemas import ARCHIVE_FIELDS, UPDATE_FIELDS
 from eventpulse.sources import tables
@@ -32,7 +34,7 @@ def test_backfill_counts_kept_rows_on_the_side(spark, sf01, duck01):
     # a rerun replaces the output for readers instead of adding to it
     again = run_backfill(archive, out)
     assert latest_version(spark, out) == again.summary_path != result.summary_path
-    assert read_summary(spark, latest_version(spark, out)).count() == len(got)
+    assert spark.read.parquet(out).count() == len(got)
 
 
 def test_update_files_apply_once(spark, sf01, duck01):
@@ -70,6 +72,36 @@ def test_raw_loader_loads_each_file_once(spark, sf01):
         assert feed.raw_table(spark, f"{base}/raw").count() == _good_lines_of_first_readable_copies(audit)
 
 
+def test_a_broken_load_shows_nothing_and_its_rerun_loads_all(spark, sf01, monkeypatch):
+    base = tempfile.mkdtemp(prefix="raw-")
+    files = tables.feed_files(spark, sf01)
+
+    def load():
+        return feed.land_feed_files(spark, files, f"{base}/raw", f"{base}/q", f"{base}/staging").count()
+
+    def stop(*_):
+        raise RuntimeError("stopped before the load was recorded")
+
+    with monkeypatch.context() as m:
+        m.setattr(feed, "record", stop)
+        with pytest.raises(RuntimeError):
+            load()
+    assert os.path.exists(f"{base}/raw/_SUCCESS") and feed.raw_table(spark, f"{base}/raw").count() == 0
+    rejected = load()
+    audit = feed.feed_file_audit(spark, sf01).join(files.select("path", "modified_at"), "path").collect()
+    assert feed.raw_table(spark, f"{base}/raw").count() == _good_lines_of_first_readable_copies(audit)
+    assert load() == rejected == feed.quarantine_items(zip_lines(files)).count()
+
+
+def test_a_log_keeps_all_records_in_few_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(published, "RECORDS_PER_FOLDER", 3)
+    root = str(tmp_path / "log")
+    for i in range(8):
+        published.record(spark.range(i, i + 1), root)
+    log = published.recorded(spark, root, spark.range(1).schema)
+    assert sorted(r["id"] for r in log.collect()) == list(range(8)) and len(log.inputFiles()) <= 4
+
+
 def test_raw_ingest_stream_takes_retry_copies_once(spark, sf01):
     landing = tempfile.mkdtemp(prefix="landing-")
     state = tempfile.mkdtemp(prefix="ingest-")

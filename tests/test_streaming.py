@@ -16,7 +16,7 @@ from eventpulse.rules import BACKFILL
 from eventpulse.schemas import UPDATE_ROW_SCHEMA
 from eventpulse.sources import tables
 from eventpulse.streaming import arrivals, distinct, jobs, latest, manifests, streams_sql, totals
-from eventpulse.streaming.common import parquet_stream
+from eventpulse.streaming.common import batch_path, last_batch, parquet_stream
 from tests.conftest import assert_same_rows
 
 
@@ -54,14 +54,49 @@ def test_running_totals_restart_equals_batch(spark, sf01, duck01, landing):
     _move(paths[:3], root)
     stream = parquet_stream(spark, root, UPDATE_ROW_SCHEMA, max_files_per_trigger=1)
     totals.start_running_totals(stream, state, "available", wait=True)
-    assert totals.compact_totals(spark, base, state) == 2
     _move(paths[3:], root)
     # a restart on the same checkpoint picks up only the new files
     stream = parquet_stream(spark, root, UPDATE_ROW_SCHEMA, max_files_per_trigger=1)
     totals.start_running_totals(stream, state, "available", wait=True)
+    want = duck01.execute(jobs_sql.APPLY_UPDATE_FILES_SQL).fetchall()
+    assert_same_rows(to_double_sums(totals.current_totals(spark, base, state)).collect(), want)
+    # a batch whose commit was lost runs again, and still counts once
+    commits = os.path.join(state, "checkpoint", "totals", "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        os.unlink(os.path.join(commits, name))
     totals.start_running_totals(stream, state, "available", wait=True)
-    got = to_double_sums(totals.current_totals(spark, base, state)).collect()
-    assert_same_rows(got, duck01.execute(jobs_sql.APPLY_UPDATE_FILES_SQL).fetchall())
+    assert_same_rows(to_double_sums(totals.current_totals(spark, base, state)).collect(), want)
+
+
+def test_reading_totals_costs_the_same_after_many_batches(spark, landing):
+    """What a read opens is the state alone: the batches' rows are gone by then."""
+    root, paths = landing
+    state = tempfile.mkdtemp(prefix="totals-")
+    row = pq.read_table(paths[0]).slice(0, 1)
+    kept = {"Actor1Code": "USAGOV", "Actor1Type1Code": "GOV", "Actor1Geo_CountryCode": "US", "ActionGeo_ADM1Code": "USCA",
+            "GoldsteinScale": "0", "Year": "2019", "MonthYear": "201901"}
+    row = row.from_pylist([row.to_pylist()[0] | kept], schema=row.schema)
+    for i in range(25):
+        path = os.path.join(root, f"{i:03d}.parquet")
+        pq.write_table(row, path)
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+    stream = parquet_stream(spark, root, UPDATE_ROW_SCHEMA, max_files_per_trigger=1)
+    totals.start_running_totals(stream, state, "available", wait=True)
+    for name in os.listdir(root):
+        os.unlink(os.path.join(root, name))
+    read = totals.streamed_totals(spark, f"{state}/checkpoint/totals")
+    assert [r["events_count"] for r in read.collect()] == [25]
+    assert not os.path.exists(f"{state}/deltas") and read.inputFiles() == []
+
+
+def test_the_last_batch_is_found_among_thousands(spark, tmp_path):
+    for batch in (-1, 0, 7, 999, 1000, 2500):
+        spark.range(batch + 2).write.parquet(batch_path(str(tmp_path), batch))
+    spark.range(9).write.parquet(batch_path(str(tmp_path), 7))  # a second attempt replaces the first
+    for before, rows in ((None, 2502), (2500, 1002), (1000, 1001), (999, 9), (0, 1)):
+        assert spark.read.parquet(last_batch(spark, str(tmp_path), before)).count() == rows
+    assert last_batch(spark, str(tmp_path), -1) is None
 
 
 def test_verdicts_stream_equals_batch(spark, sf01, duck01, landing):
