@@ -1,13 +1,14 @@
-"""Scores of texts under a word bigram model, by a weighted backoff automaton.
+"""Scores of texts under a word trigram model, by a weighted backoff automaton.
 
-The automaton has a state for every word seen in training and one for the start of a text.
-A word seen after the state's word has an arc with its smoothed log probability. For other
-words the state's failure arc leads to the root, at the cost of its backoff weight, and the
-root knows every word. One walk over a text, left to right, carries the state along and adds
-the weights up. All texts of a block walk in step.
+The automaton has a state for every pair of words seen in training, for every word, and for
+the start of a text. A word seen after the state's words has an arc with its smoothed log
+probability. For other words the state's failure arc leads to that of the last word alone,
+and from there to the root, which knows every word, at the cost of a backoff weight each.
+One walk over a text, left to right, carries the state along and adds the weights up. All
+texts of a block walk in step.
 
-Smoothing: p(w | h) = (c(h w) + STRENGTH p(w)) / (c(h) + STRENGTH), and p(w) = (c(w) - d) / N
-with d the share of words seen once among all distinct ones. What d takes away is the chance
+Smoothing: p(w | g h) = (c(g h w) + STRENGTH p(w | h)) / (c(g h) + STRENGTH), p(w | h) likewise
+from p(w), and p(w) = (c(w) - d) / N with d the share of words seen once among all distinct ones. What d takes away is the chance
 of an unknown word. Each text ends with an end token.
 
 The model grows with the corpus, so no task holds it. Texts form blocks; each block sends its
@@ -20,6 +21,8 @@ one block. Without training texts every token is unknown, with probability 1.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,7 +32,7 @@ from eventpulse.llm.rows import buckets_for, content_key, stored
 from eventpulse.llm.words import STEP, U64, find_words, mix, word_hashes
 
 STRENGTH = 300.0
-BLOCK_BYTES = 16 << 20  # text per block
+BLOCK_BYTES = 8 << 20  # text per block
 START, END = U64(0x5354415254), U64(0x454E44)  # hashes of the two marks around a text
 PLACES = 48  # bits of an n-gram's hash that travel; the bits above them choose the counting task
 
@@ -40,16 +43,35 @@ def _tokens(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(word_hashes(words), words.first[1:], END), words.first + np.arange(len(words.first))
 
 
-def _bigrams(tokens: np.ndarray, at: np.ndarray) -> np.ndarray:
-    before = np.concatenate([[START], tokens[:-1]])
-    before[at[:-1]] = START
+def _ngrams(tokens: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the pair and the triple that end with each token; the first pair of a text
+    begins with ``START``. Then the places of the tokens that end a triple: all but the first."""
     with np.errstate(over="ignore"):
-        return mix(before * STEP + tokens)
+        before = np.concatenate([[START], tokens[:-1]])
+        before[at[:-1]] = START
+        pairs = mix(before * STEP + tokens)
+        triples = mix(np.concatenate([[START], pairs[:-1]]) * STEP + tokens + START)
+    later = np.ones(len(tokens), bool)
+    later[at[:-1]] = False
+    return pairs, triples, np.flatnonzero(later)
 
 
 def _distinct(tokens: np.ndarray, at: np.ndarray):
-    """For words, then bigrams: distinct hashes, their first places, and each token's one."""
-    return [np.unique(keys, return_index=True, return_inverse=True) for keys in (tokens, _bigrams(tokens, at))]
+    """For words, pairs and triples: distinct hashes, their first places, and each one's number."""
+    pairs, triples, later = _ngrams(tokens, at)
+    return [np.unique(keys, return_index=True, return_inverse=True) for keys in (tokens, pairs, triples[later])]
+
+
+def _short(counts: np.ndarray) -> bytes:
+    """Counts in one byte each; those of 255 and more follow in eight."""
+    large = counts[counts >= 255].astype("<u8")
+    return np.minimum(counts, 255).astype(np.uint8).tobytes() + large.tobytes()
+
+
+def _long(data: bytes, count: int) -> np.ndarray:
+    out = np.frombuffer(data, np.uint8, count).astype(np.int64)
+    out[out == 255] = np.frombuffer(data, "<u8", offset=count)
+    return out
 
 
 def _packed(keys: np.ndarray) -> bytes:
@@ -63,7 +85,7 @@ def _unpacked(data: bytes) -> np.ndarray:
 
 
 _COUNTS = "size int, range int, block long, keys binary, counts binary"
-_TOTALS = "size int, range int, block long, totals binary, types long, tokens long, once long"
+_TOTALS = "size int, range int, block long, sent long, totals binary, types long, tokens long, once long"
 
 
 def _count(bits: int):
@@ -72,12 +94,13 @@ def _count(bits: int):
     def run(table: pa.Table) -> pa.Table:
         tokens, at = _tokens(table["text"])
         learn = np.repeat(table["learn"].to_numpy(), np.diff(at)).astype(float)
+        later = np.delete(learn, at[:-1])  # a text's first token ends no triple
         rows = []
         for size, (keys, _, place) in enumerate(_distinct(tokens, at), 1):
-            counts = np.bincount(place, learn, len(keys)).astype("<u4")
+            counts = np.bincount(place, later if size == 3 else learn, len(keys)).astype(np.int64)
             cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
             rows += [{"size": size, "range": r, "block": table["block"][0].as_py(), "keys": _packed(keys[a:b]),
-                      "counts": counts[a:b].tobytes()} for r, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+                      "counts": _short(counts[a:b])} for r, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
         return pa.Table.from_pylist(rows, pa.schema([
             ("size", pa.int32()), ("range", pa.int32()), ("block", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())]))
     return run
@@ -86,68 +109,117 @@ def _count(bits: int):
 def _total(table: pa.Table) -> pa.Table:
     """Totals of every block's n-grams in the order the block sent them."""
     keys = [_unpacked(k) for k in table["keys"].to_pylist()]
-    counts = np.concatenate([np.frombuffer(c, "<u4") for c in table["counts"].to_pylist()])
+    counts = np.concatenate([_long(c, len(k)) for c, k in zip(table["counts"].to_pylist(), keys)])
     known, place = np.unique(np.concatenate(keys), return_inverse=True)
-    total = np.bincount(place, counts, len(known)).astype("<u8")
+    total = np.bincount(place, counts, len(known)).astype(np.int64)
     parts = np.split(total[place], np.cumsum([len(k) for k in keys])[:-1])
     first = np.arange(len(keys)) == 0  # the range's own figures stand in one row
     figures = [int((total > 0).sum()), int(total.sum()), int((total == 1).sum())]
     return pa.table({
         "size": table["size"], "range": table["range"], "block": table["block"],
-        "totals": pa.array([p.tobytes() for p in parts], pa.binary()),
+        "sent": pa.array([len(k) for k in keys]), "totals": pa.array([_short(p) for p in parts], pa.binary()),
         **{name: pa.array(np.where(first, n, 0)) for name, n in zip(("types", "tokens", "once"), figures)}})
 
 
-def walk(tokens: np.ndarray, at: np.ndarray, arcs: np.ndarray, weights: np.ndarray,
-         failure: np.ndarray, root: np.ndarray) -> np.ndarray:
-    """Sum of weights along each text. State ``w + 1`` follows word ``w``; 0 is the start.
+@dataclass
+class Automaton:
+    """States with weighted arcs. State 0 is the root, 1 the start of a text, ``2 + w`` follows
+    word ``w``, and the states after those follow two words.
 
-    ``arcs`` are sorted numbers ``state * words + word``.
+    ``arcs`` are sorted numbers ``state * words + word``, with their weights and the states
+    they lead to. Where a state has no arc for a word, its failure arc is taken, at its own
+    weight, and the next state tries. The root has an arc for every word, to its state.
     """
+
+    arcs: np.ndarray
+    weights: np.ndarray
+    targets: np.ndarray
+    failure: np.ndarray
+    fallback: np.ndarray
+    root: np.ndarray
+
+    def step(self, state: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Next states and the weights on the way there."""
+        weight, after = np.zeros(len(state)), word + 2
+        searching = np.arange(len(state))
+        while len(searching):
+            at_root = state[searching] == 0
+            weight[searching[at_root]] += self.root[word[searching[at_root]]]
+            searching = searching[~at_root]
+            if not len(self.arcs):
+                hit = np.zeros(len(searching), bool)
+            else:
+                arc = state[searching] * len(self.root) + word[searching]
+                found = np.minimum(np.searchsorted(self.arcs, arc), len(self.arcs) - 1)
+                hit = self.arcs[found] == arc
+                weight[searching[hit]] += self.weights[found[hit]]
+                after[searching[hit]] = self.targets[found[hit]]
+            searching = searching[~hit]
+            weight[searching] += self.failure[state[searching]]
+            state[searching] = self.fallback[state[searching]]
+        return after, weight
+
+
+def walk(tokens: np.ndarray, at: np.ndarray, automaton: Automaton) -> np.ndarray:
+    """Sum of weights along each text; texts walk in step, the longest the furthest."""
     length = np.diff(at)
     order = np.argsort(-length, kind="stable")
     first, length = at[:-1][order], length[order]
-    state, score = np.zeros(len(order), np.int64), np.zeros(len(order))
+    state, score = np.ones(len(order), np.int64), np.zeros(len(order))
     active = len(order)
     for step in range(int(length[0]) if len(length) else 0):
         while length[active - 1] <= step:
             active -= 1
-        word = tokens[first[:active] + step]
-        arc = state[:active] * len(root) + word
-        found = np.minimum(np.searchsorted(arcs, arc), max(len(arcs) - 1, 0))
-        hit = arcs[found] == arc if len(arcs) else np.zeros(active, bool)
-        backed_off = failure[state[:active]] + root[word]
-        score[:active] += np.where(hit, weights[found], backed_off) if len(arcs) else backed_off
-        state[:active] = word + 1
+        state[:active], weight = automaton.step(state[:active].copy(), tokens[first[:active] + step])
+        score[:active] += weight
     out = np.empty(len(order))
     out[order] = score
     return out
 
 
+def _build(distinct: list, at: np.ndarray, counts: list[np.ndarray], chance: np.ndarray, texts: int,
+           strength: float) -> Automaton:
+    """The part of the automaton that a block's texts can reach, from the whole corpus's counts."""
+    (_, _, word), (_, pair_at, pair), (_, triple_at, _) = distinct
+    words = len(chance)
+    later = np.delete(np.arange(len(word)), at[:-1])
+    # Pairs: from the state of one word (or the start) to that of two.
+    state = np.concatenate([[1], word[:-1] + 2])
+    state[at[:-1]] = 1
+    context = np.concatenate([[0, texts], counts[0]]).astype(float)
+    h, w = state[pair_at], word[pair_at]
+    pair_chance = (counts[1] + strength * chance[w]) / (context[h] + strength)
+    seen = np.flatnonzero(counts[1] > 0)
+    # Triples: from the state of a pair to that of the pair one word on.
+    known = np.flatnonzero(counts[2] > 0)
+    end = later[triple_at[known]]
+    before, after = pair[end - 1], pair[end]
+    triple_chance = (counts[2][known] + strength * pair_chance[after]) / (counts[1][before] + strength)
+    arcs = np.concatenate([h[seen] * words + w[seen], (2 + words + before) * words + word[end]])
+    order = np.argsort(arcs)
+    ways_out = np.log10(strength / (np.concatenate([context, counts[1]]) + strength))
+    fallback = np.concatenate([np.zeros(2 + words, np.int64), 2 + w])
+    return Automaton(
+        arcs[order], np.log10(np.concatenate([pair_chance[seen], triple_chance]))[order],
+        (2 + words + np.concatenate([seen, after]))[order], ways_out, fallback, np.log10(chance))
+
+
 def _score(tokens_seen: int, types: int, once: int, texts: int, strength: float):
     def run(docs: pa.Table, totals: pa.Table) -> pa.Table:
         tokens, at = _tokens(docs["text"])
-        (words, _, word), (pairs, pair_at, _) = _distinct(tokens, at)
+        distinct = _distinct(tokens, at)
         totals = totals.sort_by([("size", "ascending"), ("range", "ascending")])
-        count = np.frombuffer(b"".join(totals["totals"].to_pylist()), "<u8").astype(float)
-        count, pair_count = count[: len(words)], count[len(words) :]
+        count = np.concatenate([_long(t, n) for t, n in zip(totals["totals"].to_pylist(), totals["sent"].to_pylist())])
+        counts = np.split(count, np.cumsum([len(keys) for keys, _, _ in distinct])[:-1])
         off = min(once / types, 0.9) if types else 0.0
-        chance = np.where(count > 0, count - off, off * types) / tokens_seen if types else np.ones(len(words))
-        # The words before each bigram: none (state 0) at the start of a text.
-        state = np.concatenate([[0], word[:-1] + 1])
-        state[at[:-1]] = 0
-        context = np.concatenate([[texts], count])
-        seen = np.flatnonzero(pair_count > 0)
-        h, w = state[pair_at[seen]], word[pair_at[seen]]
-        arcs = h * len(words) + w
-        order = np.argsort(arcs)
-        weights = np.log10((pair_count[seen] + strength * chance[w]) / (context[h] + strength))
-        score = walk(word, at, arcs[order], weights[order], np.log10(strength / (context + strength)), np.log10(chance))
-        base = np.log10((count[word] + 1) / (tokens_seen + types + 1))
+        chance = np.where(counts[0] > 0, counts[0] - off, off * types) / tokens_seen if types else np.ones(len(counts[0]))
+        word = distinct[0][2]
+        score = walk(word, at, _build(distinct, at, counts, chance, texts, strength))
+        base = np.log10((counts[0][word] + 1) / (tokens_seen + types + 1))
         sums = lambda values: np.add.reduceat(values, at[:-1])
         return pa.table({
             "doc_id": docs["doc_id"], "learn": docs["learn"], "n_tokens": pa.array(np.diff(at)),
-            "n_known": pa.array(sums((count[word] > 0).astype(np.int64))),
+            "n_known": pa.array(sums((counts[0][word] > 0).astype(np.int64))),
             "train_tokens": pa.array(np.full(len(at) - 1, tokens_seen)),
             "base_score": pa.array(sums(base)), "score": pa.array(score)})
     return run

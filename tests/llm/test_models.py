@@ -74,17 +74,19 @@ def test_likelihood_matches_the_formula(spark, monkeypatch):
     rows = [r for r in ODD_ROWS if r[0] not in (None, 6)] + [(i, f"the cat {i % 3} the dog") for i in range(20, 40)]
     docs = documents(spark, rows).withColumn("learn", F.col("doc_id") % 4 != 0)
     texts = {i: [*(t or "").lower().split(), None] for i, t in rows}
-    word, pair, starts = Counter(), Counter(), 0
+    word, pair, triple, starts = Counter(), Counter(), Counter(), 0
     for i, w in texts.items():
         if i % 4:
             word.update(w)
             pair.update(zip(["<", *w], w))
+            triple.update(zip(["<", *w], w, w[1:]))
             starts += 1
     n, once = sum(word.values()), sum(c == 1 for c in word.values())
     chance = lambda w: (word[w] - once / len(word)) / n if word[w] else once / n
     for r in language_model.score_documents(docs, 5.0).collect():
         w = texts[r["doc_id"]]
-        want = sum(math.log10((pair[h, x] + 5 * chance(x)) / ((starts if h == "<" else word[h]) + 5))
-                   for h, x in zip(["<", *w], w))
+        after_one = [(pair[h, x] + 5 * chance(x)) / ((starts if h == "<" else word[h]) + 5) for h, x in zip(["<", *w], w)]
+        after_two = [(triple[g, h, x] + 5 * p) / (pair[g, h] + 5) for g, h, x, p in zip(["<", *w], w, w[1:], after_one[1:])]
+        want = sum(map(math.log10, after_one[:1] + after_two))
         assert r["score"] == pytest.approx(want) and (r["n_tokens"], r["train_tokens"]) == (len(w), n)
     assert language_model.score_documents(docs.limit(0)).count() == 0
