@@ -29,11 +29,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventpulse.llm.rows import stored
 from eventpulse.llm.words import U64, find_words, in_parts, span_hashes
 
 END = 2
 REMEMBERED = 1_000_000  # pieces that a worker remembers at most
-OTHER_SPACE = "[\x1c-\x1f\x85\xa0  -     　]"
+OTHER_SPACE = "[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 BLOCK = ("part int, place int, before long, doc_ids array<long>, counts array<int>, "
          "control binary, data binary")
 
@@ -140,45 +141,81 @@ def _pieces(path: str) -> Pieces:
     return _loaded[path]
 
 
-def rank_ids(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """``id, rank`` of all ids in use, the most frequent first: at most one row per id."""
+def token_ids(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """``doc_id, width, ids``: each text's ids with ``END``, as numbers of ``width`` bytes."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_parts(batches):
+            pieces = _pieces(tokenizer)
+            width = 2 if pieces.tokenizer.get_vocab_size() <= 1 << 16 else 4
+            ids, counts = pieces.tokens(batch["text"])
+            data = np.ascontiguousarray(ids, f"<u{width}").tobytes()
+            at = np.concatenate([[0], np.cumsum(counts)]) * width
+            each = pa.LargeBinaryArray.from_buffers(
+                pa.large_binary(), len(counts), [None, pa.py_buffer(at.astype(np.int64)), pa.py_buffer(data)])
+            yield pa.record_batch({"doc_id": batch["doc_id"], "width": pa.array([width] * len(counts), pa.int32()),
+                                   "ids": each.cast(pa.binary())})
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, width int, ids binary")
+
+
+def _ids(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of a batch of ``token_ids`` rows, and their number in each."""
+    width = batch["width"][0].as_py()
+    rows = batch["ids"].to_pylist()
+    return np.frombuffer(b"".join(rows), f"<u{width}"), np.array([len(r) // width for r in rows], np.int64)
+
+
+def _in_blocks(batches: Iterator[pa.RecordBatch], limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Batches cut where their ids pass the limit in bytes."""
+    for batch in batches:
+        block = np.cumsum(pc.binary_length(batch["ids"]).to_numpy()) // limit
+        cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(batch)]
+        yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
+
+
+def rank_ids(ids: DataFrame) -> list[int]:
+    """All ids in use, the most frequent first: at most as many as the vocabulary has."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
-        for batch in in_parts(batches):
-            own = np.bincount(_pieces(tokenizer).tokens(batch["text"])[0], minlength=len(total))
-            own[: len(total)] += total
-            total = own
+        for batch in batches:
+            if len(batch):
+                own = np.bincount(_ids(batch)[0], minlength=len(total))
+                own[: len(total)] += total
+                total = own
         used = np.flatnonzero(total)
         yield pa.record_batch({"id": pa.array(used, pa.int64()), "n": pa.array(total[used])})
 
-    counts = docs.select("text").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
-    rows = sorted(counts.collect(), key=lambda r: (-r["n"], r["id"]))
-    return docs.sparkSession.createDataFrame([(r["id"], i) for i, r in enumerate(rows)], "id long, rank long")
+    counts = ids.select("width", "ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    return [r["id"] for r in sorted(counts.collect(), key=lambda r: (-r["n"], r["id"]))]
 
 
 def write_tokens(docs: DataFrame, tokenizer: str, path: str) -> None:
     """Write ``doc_id, text`` rows as token files at ``path``. The tokenizer's path must
-    hold on every worker."""
-    ranks = rank_ids(docs, tokenizer)
-    ranks.coalesce(1).write.parquet(f"{path}/ranks")
-    rows = ranks.collect()
-    table = np.zeros(max((r["id"] for r in rows), default=0) + 1, np.uint32)
-    for r in rows:
-        table[r["id"]] = r["rank"]
-    shared = docs.sparkSession.sparkContext.broadcast(table)  # one number per id of the vocabulary
+    hold on every worker.
+
+    Texts are tokenized once. Their ids are stored, counted, put in order and written.
+    """
+    spark = docs.sparkSession
+    ids = stored(token_ids(docs, tokenizer), "token_files/ids")
+    ranked = rank_ids(ids)
+    spark.createDataFrame([(n, i) for i, n in enumerate(ranked)], "id long, rank long").coalesce(1).write.parquet(
+        f"{path}/ranks")
+    table = np.zeros(max(ranked, default=0) + 1, np.uint32)
+    table[ranked] = np.arange(len(ranked))
+    shared = spark.sparkContext.broadcast(table)  # one number per id of the vocabulary
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before, part = 0, TaskContext.get().partitionId()
-        for place, batch in enumerate(in_parts(batches)):
-            ids, counts = _pieces(tokenizer).tokens(batch["text"])
-            control, data = encode(shared.value[ids])
+        for place, batch in enumerate(_in_blocks(batches)):
+            numbers, counts = _ids(batch)
+            control, data = encode(shared.value[numbers])
             yield pa.RecordBatch.from_pylist([{
                 "part": part, "place": place, "before": before, "doc_ids": batch["doc_id"].to_pylist(),
                 "counts": counts.tolist(), "control": control, "data": data}], schema=_BLOCK_SCHEMA)
-            before += len(ids)
+            before += len(numbers)
 
-    order = [F.col("doc_id").asc_nulls_last(), F.col("text")]
-    ordered = docs.select("doc_id", "text").repartitionByRange(order[0]).sortWithinPartitions(*order)
+    order = [F.col("doc_id").asc_nulls_last(), F.col("ids")]
+    ordered = ids.repartitionByRange(order[0]).sortWithinPartitions(*order)
     ordered.mapInArrow(blocks, BLOCK).write.parquet(f"{path}/blocks")
 
 
