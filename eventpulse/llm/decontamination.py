@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventpulse.llm.rows import buckets_for, content_key, stored
+from eventpulse.llm.rows import buckets_for, content_key, free_name, stored
 
 WINDOW = 10
 SHINGLE = 3
@@ -120,5 +120,6 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """The documents that hold no benchmark window."""
-    dirty = contamination(docs, benchmark, window).select("_key")
-    return docs.withColumn("_key", content_key("doc_id", "text")).join(dirty, "_key", "left_anti").select(*docs.columns)
+    key = free_name(docs, "_key")
+    dirty = contamination(docs, benchmark, window).select(F.col("_key").alias(key))
+    return docs.withColumn(key, content_key("doc_id", "text")).join(dirty, key, "left_anti").select(*docs.columns)

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventpulse.llm.rows import content_key
+from eventpulse.llm.rows import content_key, free_name
 
 WINDOW_PARTS = 3
 PART_WORDS = 16
@@ -75,7 +75,9 @@ def _without(gone: Column) -> Column:
 def remove_repeated_lines(docs: DataFrame, window: int = WINDOW_PARTS) -> DataFrame:
     """The documents with cleaned ``text``, ``n_lines`` and ``n_removed`` (lines that lost
     all or some of their text)."""
-    docs = docs.drop("n_lines", "n_removed").withColumn("_key", content_key("doc_id", "text"))
+    docs = docs.drop("n_lines", "n_removed")
+    key, gone, cut = (free_name(docs, c) for c in ("_key", "_gone", "_cut"))
+    docs = docs.withColumn(key, content_key("doc_id", "text"))
     hashed = F.filter(
         F.transform(_parts(), lambda x, i: F.struct(
             i.alias("at"), F.xxhash64(F.trim(x["part"])).alias("h"), _full(x["part"]).alias("full"))),
@@ -89,7 +91,7 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW_PARTS) -> DataFr
             F.get(parts, F.least(i + window - 1, F.size(parts)) - 1)["at"].alias("end")))
 
     windows = (
-        docs.select("_key", "doc_id", F.explode(F.transform(F.array(hashed), windows_of)[0]).alias("w"))
+        docs.select(F.col(key).alias("_key"), "doc_id", F.explode(F.transform(F.array(hashed), windows_of)[0]).alias("w"))
         .where(F.col("w.start").isNotNull())
         .select("_key", "doc_id", "w.*")
     )
@@ -106,14 +108,14 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW_PARTS) -> DataFr
         .where(~own | (F.col("start") != F.col("first_start")))
         .select("_key", F.sequence(
             F.when(own, F.greatest("start", F.col("first_end") + 1)).otherwise(F.col("start")), "end").alias("covered"))
-        .groupBy("_key").agg(F.array_distinct(F.flatten(F.collect_set("covered"))).alias("_gone"))
+        .groupBy(F.col("_key").alias(key)).agg(F.array_distinct(F.flatten(F.collect_set("covered"))).alias(gone))
     )
     return (
-        docs.join(removed, "_key", "left")
+        docs.join(removed, key, "left")
         .withColumn("n_lines", F.when(F.col("text").isNull(), 0).otherwise(
             F.size(F.filter(F.split("text", "\n", -1), _full))).cast("long"))
-        .withColumn("_cut", F.when(F.col("_gone").isNotNull(), _without(F.col("_gone"))))
-        .withColumn("n_removed", F.coalesce("_cut.lines", F.lit(0).cast("long")))
-        .withColumn("text", F.when(F.col("_cut").isNull(), F.col("text")).otherwise(F.col("_cut.text")))
-        .drop("_key", "_gone", "_cut")
+        .withColumn(cut, F.when(F.col(gone).isNotNull(), _without(F.col(gone))))
+        .withColumn("n_removed", F.coalesce(F.col(cut)["lines"], F.lit(0).cast("long")))
+        .withColumn("text", F.when(F.col(cut).isNull(), F.col("text")).otherwise(F.col(cut)["text"]))
+        .drop(key, gone, cut)
     )

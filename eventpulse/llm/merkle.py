@@ -149,7 +149,7 @@ def _numbered(rows: DataFrame, order: list[Column], name: str) -> DataFrame:
     """``item`` from 0 within each ``tree`` and the tree's number of ``nodes``."""
     ranked = numbered(rows, ["tree", *order], "_n", f"{name}/ordered")
     spans = stored(ranked.groupBy(F.col("tree").alias("_tree")).agg(
-        F.min("_n").alias("_first"), F.count("*").alias("nodes")).coalesce(1), f"{name}/trees")
+        F.min("_n").alias("_first"), F.count("*").alias("nodes")).repartition(1), f"{name}/trees")
     return ranked.join(spans, F.col("tree") == F.col("_tree")).withColumn(
         "item", F.col("_n") - F.col("_first")).drop("_n", "_first", "_tree")
 

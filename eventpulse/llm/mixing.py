@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventpulse.llm.rows import buckets_for, content_key, numbered, stored
+from eventpulse.llm.rows import buckets_for, content_key, free_name, numbered, stored
 
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
@@ -121,7 +121,7 @@ def mix(
     settled = None
     while True:
         final = groups == 1
-        done = stored(level.groupBy("bucket").applyInArrow(_settler(final), _OPEN), "mixing/level")
+        done = stored(level.groupBy("source_id", "bucket").applyInArrow(_settler(final), _OPEN), "mixing/level")
         closed = done.where("chance <= 0 or chance >= 1")
         settled = closed if settled is None else settled.unionByName(closed)
         if final:
@@ -136,10 +136,11 @@ def mix(
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: each document as many times as it is taken."""
-    copies = mix(docs, **options).where("copies > 0").select("_key", "copies")
+    key, times = free_name(docs, "_key"), free_name(docs, "_times")
+    copies = mix(docs, **options).where("copies > 0").select(F.col("_key").alias(key), F.col("copies").alias(times))
     return (
-        docs.withColumn("_key", content_key("doc_id", "source", "text"))
-        .join(copies, "_key")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+        docs.withColumn(key, content_key("doc_id", "source", "text"))
+        .join(copies, key)
+        .withColumn(times, F.explode(F.sequence(F.lit(1), F.col(times))))
         .select(*docs.columns)
     )

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventpulse.llm.rows import content_key, stored
+from eventpulse.llm.rows import content_key, free_name, stored
 from eventpulse.llm.words import STEP, U64, find_words, in_parts, mix, shingles, word_hashes
 from eventpulse.operators.graph import connected
 
@@ -224,8 +224,9 @@ def one_of_each_group(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
         groups.where("n_shingles > 0")
         .groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_key")).alias("kept"))
         .select(F.col("kept._key").alias("_key")))
-    kept = first.unionByName(groups.where("n_shingles = 0").select("_key").distinct())
-    rows = docs.withColumn("_key", content_key("doc_id", "text")).join(kept, "_key", "left_semi")
+    key = free_name(docs, "_key")
+    kept = first.unionByName(groups.where("n_shingles = 0").select("_key").distinct()).withColumnRenamed("_key", key)
+    rows = docs.withColumn(key, content_key("doc_id", "text")).join(kept, key, "left_semi")
     if groups.groupBy("_key").count().where("count > 1").isEmpty():
         return rows.select(*docs.columns)
-    return rows.dropDuplicates(["_key"]).select(*docs.columns)
+    return rows.dropDuplicates([key]).select(*docs.columns)

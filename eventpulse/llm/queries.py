@@ -170,7 +170,7 @@ def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
     manifest = merkle.write_manifest(rows.select(
         "tree", "key", "digest", F.coalesce("now", "digest").alias("claim")))
     # One row a language, stored so that its size is known.
-    subroots = stored(manifest.roots().withColumnRenamed("root", "subroot").coalesce(1), "manifest/roots")
+    subroots = stored(manifest.roots().withColumnRenamed("root", "subroot").repartition(1), "manifest/roots")
     top = manifest.root().first()
     root = F.lit(top["root"] if top else None).cast("string")
     return merkle.proofs(manifest).join(subroots, "tree").select(

@@ -14,6 +14,14 @@ def content_key(*columns: str) -> Column:
     return F.xxhash64(*parts)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """The name, with underscores added until no column of the table has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def buckets_for(total: int | None, per_bucket: int) -> int:
     """Buckets that hold about ``per_bucket`` each, so that memory stays bounded."""
     return max(1, -(-int(total or 0) // per_bucket))

@@ -49,8 +49,8 @@ def balanced_map(loads: dict[int, int], shards: int, slots: int = SLOTS) -> list
 def rebalanced_map(shard_of: list[int], loads: dict[int, int], shards: int) -> list[int]:
     """Edit a map for new loads or more shards, moving slots only where it evens out.
 
-    Slots leave the heaviest shard for the lightest, largest useful one first, until no
-    move narrows the gap. Slots of shards that no longer exist are placed first.
+    Slots leave the heaviest shard for the lightest, each time the one that leaves the least
+    gap, until no move narrows it. Slots of shards that no longer exist are placed first.
     """
     edited = list(shard_of)
     held: list[set[int]] = [set() for _ in range(shards)]
@@ -74,10 +74,10 @@ def rebalanced_map(shard_of: list[int], loads: dict[int, int], shards: int) -> l
         heavy = max(range(shards), key=lambda s: (total[s], s))
         light = min(range(shards), key=lambda s: (total[s], s))
         gap = total[heavy] - total[light]
-        useful = [s for s in held[heavy] if 0 < 2 * loads.get(s, 0) <= gap]
+        useful = [s for s in held[heavy] if 0 < loads.get(s, 0) < gap]
         if not useful:
             return edited
-        slot = max(useful, key=lambda s: (loads[s], s))
+        slot = min(useful, key=lambda s: (abs(gap - 2 * loads[s]), s))
         held[heavy].remove(slot)
         total[heavy] -= loads[slot]
         place(slot, light)
@@ -94,7 +94,8 @@ def load_map(spark: SparkSession, path: str, version: int) -> DataFrame:
 
 
 def assign_shards(docs: DataFrame, slot_map: DataFrame, slots: int = SLOTS) -> DataFrame:
-    """Every record with its ``virtual_slot`` and ``shard``; the map has one row per slot."""
+    """Every record with its ``virtual_slot`` and ``shard``, which replace columns of these
+    names; the map has one row per slot."""
     kept = docs.drop("virtual_slot", "shard")
     return kept.withColumn("virtual_slot", record_slot(slots)).join(
         F.broadcast(slot_map), "virtual_slot"

@@ -52,3 +52,9 @@ def test_odd_rows(spark):
     assert len(rows) == len(ODD_ROWS)
     assert [r["text"] for r in rows if r["doc_id"] == 1] == [None]
     assert remove_repeated_lines(documents(spark, [])).count() == 0
+
+
+def test_input_columns_named_like_its_own_stay(spark):
+    docs = documents(spark, [(1, "a b c"), (2, "a b c")]).withColumns({c: F.col("doc_id") for c in ("_key", "_gone", "_cut")})
+    rows = remove_repeated_lines(docs).collect()
+    assert all(r[c] == r["doc_id"] for r in rows for c in ("_key", "_gone", "_cut")) and len(rows) == 2
