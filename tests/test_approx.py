@@ -28,7 +28,7 @@ def test_monthly_summary_approx_bounds(spark, sf01, duck01):
 
 def test_approx_distinct_by_state_year(spark, sf01, duck01):
     sql = f"""SELECT action_state, year, count(DISTINCT GLOBALEVENTID)
-              FROM ({jobs_sql._bk()}) GROUP BY ALL"""
+              FROM ({jobs_sql.backfill_rows()}) GROUP BY ALL"""
     exact = {tuple(r[:2]): r[2] for r in duck01.execute(sql).fetchall()}
     got = {tuple(r[:2]): r[2] for r in audits.approx_distinct_events_by_state_year(spark, sf01).collect()}
     assert got.keys() == exact.keys()
