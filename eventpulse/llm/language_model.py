@@ -34,7 +34,7 @@ from eventpulse.llm.words import STEP, U64, find_words, mix, word_hashes
 STRENGTH = 300.0
 BLOCK_BYTES = 8 << 20  # text per block
 START, END = U64(0x5354415254), U64(0x454E44)  # hashes of the two marks around a text
-PLACES = 48  # bits of an n-gram's hash that travel; the bits above them choose the counting task
+PLACES = 47  # bits of an n-gram's hash that travel; the bits above them choose the counting task
 
 
 def _tokens(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -74,17 +74,22 @@ def _long(data: bytes, count: int) -> np.ndarray:
     return out
 
 
-def _packed(keys: np.ndarray) -> bytes:
-    return np.ascontiguousarray(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : PLACES // 8]).tobytes()
+def _packed(keys: np.ndarray, bits: int) -> bytes:
+    """``PLACES`` bits of each sorted hash: the low 32 as they are, the others, which rise
+    slowly, as the places of set bits (Elias-Fano coding)."""
+    kept = keys << U64(bits) >> U64(64 - PLACES)
+    marks = np.zeros(len(keys) + (1 << PLACES - 32), bool)
+    marks[(kept >> U64(32)).astype(np.int64) + np.arange(len(keys))] = True
+    return (kept & U64(0xFFFFFFFF)).astype("<u4").tobytes() + np.packbits(marks).tobytes()
 
 
-def _unpacked(data: bytes) -> np.ndarray:
-    out = np.zeros((len(data) * 8 // PLACES, 8), np.uint8)
-    out[:, : PLACES // 8] = np.frombuffer(data, np.uint8).reshape(-1, PLACES // 8)
-    return out.view("<u8").ravel()
+def _unpacked(data: bytes, count: int) -> np.ndarray:
+    low = np.frombuffer(data, "<u4", count).astype(U64)
+    marks = np.flatnonzero(np.unpackbits(np.frombuffer(data, np.uint8, offset=4 * count)))
+    return (marks - np.arange(count)).astype(U64) << U64(32) | low
 
 
-_COUNTS = "size int, range int, block long, keys binary, counts binary"
+_COUNTS = "size int, range int, block long, sent long, keys binary, counts binary"
 _TOTALS = "size int, range int, block long, sent long, totals binary, types long, tokens long, once long"
 
 
@@ -99,25 +104,26 @@ def _count(bits: int):
         for size, (keys, _, place) in enumerate(_distinct(tokens, at), 1):
             counts = np.bincount(place, later if size == 3 else learn, len(keys)).astype(np.int64)
             cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
-            rows += [{"size": size, "range": r, "block": table["block"][0].as_py(), "keys": _packed(keys[a:b]),
+            rows += [{"size": size, "range": r, "block": table["block"][0].as_py(), "sent": b - a, "keys": _packed(keys[a:b], bits),
                       "counts": _short(counts[a:b])} for r, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
         return pa.Table.from_pylist(rows, pa.schema([
-            ("size", pa.int32()), ("range", pa.int32()), ("block", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())]))
+            ("size", pa.int32()), ("range", pa.int32()), ("block", pa.int64()), ("sent", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())]))
     return run
 
 
 def _total(table: pa.Table) -> pa.Table:
     """Totals of every block's n-grams in the order the block sent them."""
-    keys = [_unpacked(k) for k in table["keys"].to_pylist()]
-    counts = np.concatenate([_long(c, len(k)) for c, k in zip(table["counts"].to_pylist(), keys)])
+    sent = table["sent"].to_pylist()
+    keys = [_unpacked(k, n) for k, n in zip(table["keys"].to_pylist(), sent)]
+    counts = np.concatenate([_long(c, n) for c, n in zip(table["counts"].to_pylist(), sent)])
     known, place = np.unique(np.concatenate(keys), return_inverse=True)
     total = np.bincount(place, counts, len(known)).astype(np.int64)
-    parts = np.split(total[place], np.cumsum([len(k) for k in keys])[:-1])
+    parts = np.split(total[place], np.cumsum(sent)[:-1])
     first = np.arange(len(keys)) == 0  # the range's own figures stand in one row
     figures = [int((total > 0).sum()), int(total.sum()), int((total == 1).sum())]
     return pa.table({
         "size": table["size"], "range": table["range"], "block": table["block"],
-        "sent": pa.array([len(k) for k in keys]), "totals": pa.array([_short(p) for p in parts], pa.binary()),
+        "sent": table["sent"], "totals": pa.array([_short(p) for p in parts], pa.binary()),
         **{name: pa.array(np.where(first, n, 0)) for name, n in zip(("types", "tokens", "once"), figures)}})
 
 
@@ -233,7 +239,7 @@ def score_documents(docs: DataFrame, strength: float = STRENGTH) -> DataFrame:
     """
     figures = docs.agg(F.sum(F.octet_length("text")).alias("bytes"), F.count_if("learn").alias("texts")).first()
     blocks = buckets_for(figures["bytes"], BLOCK_BYTES)
-    bits = min(max(blocks - 1, 0).bit_length(), 64 - PLACES)
+    bits = min(max(blocks // 4, 0).bit_length(), 64 - PLACES)
     placed = docs.select(
         "doc_id", "text", "learn", F.pmod(content_key("doc_id", "text"), F.lit(blocks)).alias("block"))
     counts = placed.groupBy("block").applyInArrow(_count(bits), _COUNTS)

@@ -7,6 +7,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,3 +91,11 @@ def test_likelihood_matches_the_formula(spark, monkeypatch):
         want = sum(map(math.log10, after_one[:1] + after_two))
         assert r["score"] == pytest.approx(want) and (r["n_tokens"], r["train_tokens"]) == (len(w), n)
     assert language_model.score_documents(docs.limit(0)).count() == 0
+
+
+def test_hashes_travel_in_order():
+    keys = np.sort(np.random.default_rng(2).integers(0, 1 << 59, 5000).astype(np.uint64)) + np.uint64(3 << 59)
+    kept = language_model._unpacked(language_model._packed(keys, 5), len(keys))
+    assert (kept == keys << np.uint64(5) >> np.uint64(17)).all()
+    counts = np.array([0, 1, 254, 255, 256, 10**12, 3])
+    assert language_model._long(language_model._short(counts), len(counts)).tolist() == counts.tolist()
