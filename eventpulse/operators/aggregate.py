@@ -14,24 +14,24 @@ from eventpulse.operators.clean import clean_events
 from eventpulse.rules import Preset
 from eventpulse.schemas import SUM_TYPE, SUMMARY_KEYS
 
-# Relative standard deviation of estimated distinct counts. 1% is well inside the 5%
-# the original job allowed, and keeps small groups within a couple of ids of exact.
-APPROX_RSD = 0.01
+# Size of the sketches that estimate distinct counts, as a power of two: a relative standard
+# deviation of 1.6%. A small group's sketch lists its ids' hashes, so it takes few bytes and
+# its estimate is all but exact.
+SKETCH_BITS = 12
 
 
-def event_count(mode: str, rsd: float = APPROX_RSD):
+def event_count(mode: str):
     """The count aggregate of a rule: distinct ids, estimated distinct ids, or rows."""
     if mode == "distinct":
         return F.count_distinct("GLOBALEVENTID")
     if mode == "approx":
-        return F.approx_count_distinct("GLOBALEVENTID", rsd)
+        return F.hll_sketch_estimate(F.hll_sketch_agg("GLOBALEVENTID", SKETCH_BITS))
     if mode == "rows":
         return F.count("GLOBALEVENTID")
     raise ValueError(f"unknown count mode {mode!r}")
 
 
-def summarize(clean: DataFrame, keys: list[str], count_mode: str,
-              rsd: float = APPROX_RSD) -> DataFrame:
+def summarize(clean: DataFrame, keys: list[str], count_mode: str) -> DataFrame:
     """Per key: ``events_count`` (by ``count_mode``) and exact ``norm_scale``.
 
     An exact distinct count with a sum is planned by Spark as two aggregations, first
@@ -39,16 +39,15 @@ def summarize(clean: DataFrame, keys: list[str], count_mode: str,
     before the second, already reduced, shuffle.
     """
     return clean.groupBy(*keys).agg(
-        event_count(count_mode, rsd).cast(T.LongType()).alias("events_count"),
+        event_count(count_mode).cast(T.LongType()).alias("events_count"),
         F.try_sum("norm").cast(SUM_TYPE).alias("norm_scale"),
     )
 
 
-def monthly_summary(raw: DataFrame, preset: Preset, count_mode: str | None = None,
-                    rsd: float = APPROX_RSD) -> DataFrame:
+def monthly_summary(raw: DataFrame, preset: Preset, count_mode: str | None = None) -> DataFrame:
     """Raw event rows -> monthly summary under a rule (keys of ``SUMMARY_KEYS``)."""
     return summarize(clean_events(raw, preset), SUMMARY_KEYS,
-                     count_mode or preset.count_mode, rsd)
+                     count_mode or preset.count_mode)
 
 
 def yearly_summary(raw: DataFrame, preset: Preset, count_mode: str | None = None) -> DataFrame:

@@ -127,7 +127,7 @@ def backfill_summary_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill summary with the distinct count estimated (HyperLogLog++)."""
+    """Backfill summary with the distinct count estimated from sketches."""
     return _out(monthly_summary(_archive(spark, data_dir), BACKFILL, count_mode="approx"))
 
 

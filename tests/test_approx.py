@@ -4,7 +4,13 @@ from __future__ import annotations
 
 import math
 
+from pyspark.sql import functions as F
+
+from eventpulse.operators import approx
+from eventpulse.operators.clean import clean_events
 from eventpulse.plans import audits, audits_sql, jobs, jobs_sql
+from eventpulse.rules import BACKFILL
+from eventpulse.sources import tables
 
 
 def _within(est, exact):
@@ -76,3 +82,19 @@ def test_top_domains_thresholds(spark, sf01, duck01):
                 assert (y, d) not in got
             if (y, d) in got:
                 assert abs(got[(y, d)] - n) <= 0.001 * total
+
+
+def test_stored_sketches_unite_without_counting_ids_twice(spark, sf01):
+    events = clean_events(tables.archive_events(spark, sf01), BACKFILL)
+    keys = ["action_state", "year"]
+    halves = [events.where(F.col("month_year") % 2 == 0), events, events.limit(500)]  # they share most ids
+    parts = approx.event_sketches(halves[0], keys)
+    for half in halves[1:]:
+        parts = parts.unionByName(approx.event_sketches(half, keys))
+    whole = approx.event_sketches(events, keys)
+    assert whole.agg(F.max(F.octet_length("events"))).first()[0] < 5000
+    small = whole.where(F.hll_sketch_estimate("events") < 20)
+    assert small.agg(F.max(F.octet_length("events"))).first()[0] < 200
+    got = {tuple(r[:2]): r["events_count"] for r in approx.estimated(approx.united(parts, keys)).collect()}
+    want = {tuple(r[:2]): r["events_count"] for r in approx.estimated(whole).collect()}
+    assert got.keys() == want.keys() and all(abs(got[k] - want[k]) <= 0.03 * want[k] + 1 for k in want)
