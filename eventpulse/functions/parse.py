@@ -79,7 +79,8 @@ def exact_ratio(norm_scale: Column | str, events_count: Column | str) -> Column:
     below_whole = F.floor(n).cast(T.DecimalType(27, 0))
     rest = F.pmod(below_whole, c).cast(T.DecimalType(19, 0))
     parts = [((below_whole - rest) / c).cast(T.DecimalType(27, 0)).alias("whole")]
-    next_digits = ((n - below_whole) * F.lit(10**12).cast(T.DecimalType(13, 0))).cast(T.DecimalType(12, 0))
+    fraction = F.pmod(n, F.lit(1).cast(T.DecimalType(1, 0)))  # keeps all 12 decimals, as a difference would not
+    next_digits = (fraction * F.lit(10**12).cast(T.DecimalType(13, 0))).cast(T.DecimalType(12, 0))
     for name, digits in (("first", 12), ("next", 18), ("last", 18)):
         shifted = rest * F.lit(10**digits).cast(T.DecimalType(19, 0)) + next_digits
         parts.append(F.call_function("div", shifted, c).alias(name))

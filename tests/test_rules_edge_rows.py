@@ -128,7 +128,7 @@ def test_very_large_scores_stay_in_the_sum(spark):
 
 def test_exact_ratios_sort_as_fractions(spark):
     values = [("150000001.5", 1), ("0.333333333333", 1), ("1", 3), ("-0.25", 2), ("-1", 7), ("2", 6),
-              ("99999999999999999999999999.5", 3), ("0", 5), ("0.7", 900000000000000000)]
+              ("99999999999999999999999999.5", 3), ("0", 5), ("0.7", 900000000000000000), ("5000000.000000000001", 10**7), ("5000000", 10**7), ("-5000000.000000000001", 10**7)]
     df = spark.createDataFrame(values, "n string, c long").select("n", "c", P.exact_ratio(F.col("n").cast("decimal(38,12)"), "c").alias("r"))
     got = [(r["n"], r["c"]) for r in df.orderBy("r").collect()]
     ratio = [Fraction(n) / c for n, c in got]
