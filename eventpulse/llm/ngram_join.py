@@ -3,15 +3,21 @@
 Texts link when the Jaccard similarity of their n-gram sets reaches a threshold; a group is
 what links connect. Texts with equal sets count as one set from the start.
 
-Sets are kept in prefix trees. To spread the trees over the cluster, each set is ordered by
-several global orders of all n-grams, and its first ``DEPTH`` n-grams under each order are
-its path. Sets that share a path lie in one subtree and are candidates; enough orders are
-used that a link between two sets is missed with a chance below ``MISS``. Connected
-candidates are compared in pairs of blocks of bounded size, so that a large group is spread
-over many tasks. A prefix tree holds the sets of one block, most shared n-grams first; those
-of the other go down it together. The overlap along a shared path is counted once, and a set
-leaves a subtree as soon as the n-grams that remain can't reach the threshold. Every link
-found is exact.
+Candidates come first. Each set is ordered by several global orders of all n-grams, and its
+first ``DEPTH`` n-grams under each order are its path. Sets that share a path are candidates;
+enough orders are used that a link between two sets is missed with a chance below ``MISS``.
+What candidates connect is a family.
+
+A small family is compared in one task. In a large one, such as pages with the same menu,
+n-grams are ordered from rare to common in the family. Similar sets must share one of the
+first few in this order, so each set goes only to those n-grams, and pages that share just the
+menu never meet. All sets with an n-gram in common meet at the smallest of them, their hub.
+They are compared with the hub, block by block, and after that only the ones it doesn't
+reach are compared with the others. So near copies cost one comparison each.
+
+A prefix tree holds the sets of one block, most shared n-grams first; the asked sets go down
+it together. The overlap along a shared path is counted once, and a set leaves a subtree as
+soon as the n-grams that remain can't reach the threshold. Every link found is exact.
 
 A null or empty text has no n-grams and links with nothing. A text with fewer words than
 ``n`` has its whole word sequence as its only n-gram. Null ids never name a group that has
@@ -34,19 +40,28 @@ from eventpulse.operators.graph import connected
 
 DEPTH = 4
 MISS = 1e-9
-BLOCK = 128  # sets of a group that are compared with as many others at once
+BLOCK = 128  # sets of a large family in one task
 TABLE = 1 << 26  # bytes of the table of n-grams by sets
+BOTH, ASKED, HELD, COUNTED = range(4)  # what a task does with a set
 
 
 def orders_for(threshold: float, depth: int = DEPTH, miss: float = MISS) -> int:
     """Orders needed so that two sets at the threshold share a path in at least one.
 
-    The chance to share a path is lowest for small sets; sets of ten n-grams are assumed.
+    The chance to share a path is lowest for some small union of both sets, so all sizes are
+    tried. Unions of up to ``depth + 1`` n-grams are left to ``_small_keys``.
     """
-    union = 10
-    common = math.floor(threshold * union + 1e-9)
-    same = math.prod((common - i) / (union - i) for i in range(depth))
-    return math.ceil(math.log(miss) / math.log1p(-same))
+    chances = []
+    for union in range(depth + 2, 200):
+        common = math.ceil(threshold * union - 1e-9)
+        chances.append(math.prod((common - i) / (union - i) for i in range(depth)))
+    return math.ceil(math.log(miss) / math.log1p(-min(chances)))
+
+
+def _small_keys(parts: np.ndarray) -> np.ndarray:
+    """Keys of a small set: itself, and itself without each of its n-grams. Sets that differ
+    by one n-gram share a key."""
+    return mix(np.append(parts.sum() - parts, parts.sum()) ^ STEP)
 
 
 def _describe(n: int, orders: int, depth: int):
@@ -59,20 +74,25 @@ def _describe(n: int, orders: int, depth: int):
             size = np.diff(at)
             entity = np.zeros(len(size), U64)
             paths = np.zeros((len(size), orders), U64)
+            small = [np.zeros(0, U64)] * len(size)
             with np.errstate(over="ignore"):
                 for i in np.flatnonzero(size):
                     own = value[at[i] : at[i + 1]]
                     entity[i] = mix(own).sum() + U64(len(own))
+                    if len(own) <= depth + 1:
+                        small[i] = _small_keys(mix(own))
                     ranked = own[:, None] * factors
                     if len(own) > depth:
                         ranked = np.partition(ranked, depth - 1, axis=0)[:depth]
                     paths[i] = mix(ranked).sum(axis=0)
                 paths = mix(paths + np.arange(orders, dtype=U64) * STEP)
-            flat = pa.array(paths.ravel().view(np.int64))
+            keys = [k for pair in zip(paths, small) for k in pair]
+            flat = np.concatenate(keys) if keys else np.zeros(0, U64)
+            ends = np.cumsum([0, *(orders + len(k) for k in small)]).astype(np.int32)
             yield pa.record_batch({
                 "doc_id": batch["doc_id"], "_key": batch["_key"], "n_shingles": pa.array(size.astype(np.int64)),
                 "entity": pa.array(entity.view(np.int64)),
-                "paths": pa.ListArray.from_arrays(pa.array(np.arange(len(size) + 1, dtype=np.int32) * orders), flat)})
+                "paths": pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64)))})
     return run
 
 
@@ -162,26 +182,79 @@ def join_sets(sets: list[np.ndarray], asks: np.ndarray, held: np.ndarray, percen
     return group
 
 
+def _sets(table: pa.Table, n: int) -> list[np.ndarray]:
+    """The n-gram set of each text, as ascending hashes."""
+    sets = []
+    for batch in in_parts(table.select(["text"]).to_batches()):
+        words = find_words(batch["text"])
+        value, at = shingles(words, word_hashes(words), n)
+        sets += [value[a:b] for a, b in zip(at[:-1], at[1:])]
+    return sets
+
+
+def rare_prefix(own: np.ndarray, common: np.ndarray, times: np.ndarray, percent: int) -> np.ndarray:
+    """The n-grams of a set of which every similar set has at least one among its own.
+
+    ``common`` are ascending n-grams seen ``times`` times; those not seen come first.
+    """
+    seen = np.zeros(len(own), np.int64)
+    if len(common):
+        at = np.minimum(np.searchsorted(common, own), len(common) - 1)
+        seen = np.where(common[at] == own, times[at], 0)
+    needed = -(-percent * len(own) // 100)
+    return own[np.lexsort((own, seen))[: len(own) - needed + 1]]
+
+
+def _rare_keys(n: int, percent: int):
+    """Keys of the rare prefixes of a block's sets. All blocks of a family get the same sets
+    to count n-grams in; any counts give a right result, good ones a short list of meetings."""
+    def run(table: pa.Table) -> pa.Table:
+        sets = _sets(table, n)
+        counting = table["role"].to_numpy() == COUNTED
+        counted = [sets[i] for i in np.flatnonzero(counting)]
+        common, times = np.unique(np.concatenate([np.zeros(0, U64), *counted]), return_counts=True)
+        own = np.flatnonzero(~counting)
+        keys = [rare_prefix(sets[i], common, times, percent) for i in own]
+        entity = np.repeat(table["entity"].to_numpy()[own], [len(k) for k in keys])
+        family = mix(table["hub"].to_numpy()[:1].view(U64))
+        key = mix(np.concatenate([np.zeros(0, U64), *keys]) ^ family)
+        return pa.table({"entity": pa.array(entity), "path": pa.array(key.view(np.int64))})
+    return run
+
+
 def _link(n: int, percent: int):
     def run(table: pa.Table) -> pa.Table:
-        sets = []
-        for batch in in_parts(table.select(["text"]).to_batches()):
-            words = find_words(batch["text"])
-            value, at = shingles(words, word_hashes(words), n)
-            sets += [value[a:b] for a, b in zip(at[:-1], at[1:])]
-        entity, own = table["entity"].to_numpy(), table["own"].to_numpy()
-        x, y = table["x"][0].as_py(), table["y"][0].as_py()
-        group = join_sets(sets, np.flatnonzero(own == x), np.flatnonzero(own == y), percent)
-        other = group != np.arange(len(group))
+        role, entity = table["role"].to_numpy(), table["entity"].to_numpy()
+        group = join_sets(_sets(table, n), np.flatnonzero(role != HELD), np.flatnonzero(role != ASKED), percent)
+        other = entity[group] != entity
         return pa.table({"a": pa.array(entity[other]), "b": pa.array(entity[group[other]])})
     return run
 
 
+def _meetings(keys: DataFrame) -> DataFrame:
+    """``hub, entity``: each set that shares a ``path`` with others, and the smallest of them."""
+    hubs = keys.groupBy("path").agg(F.min("entity").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return keys.join(hubs, "path").select("hub", "entity").where("hub != entity").distinct()
+
+
+def _in_blocks(met: DataFrame, block: int, name: str) -> DataFrame:
+    """``hub, entity, blocks, own``: the members of each hub, itself included, dealt to blocks."""
+    members = met.unionByName(met.select("hub", F.col("hub").alias("entity")).distinct())
+    blocks = members.groupBy("hub").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    return stored(members.join(blocks, "hub").withColumn(
+        "own", F.pmod(F.xxhash64("entity"), F.col("blocks")).cast("int")), name)
+
+
+def _each(number: str):
+    return F.explode(F.sequence(F.lit(0), F.col(number) - 1))
+
+
 def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, block: int = BLOCK) -> DataFrame:
     """``doc_id, _key, n_shingles, root, component_id``: one row for each document.
 
     ``component_id`` is the smallest ``doc_id`` of the document's group. Groups whose ids are
-    null or repeated can share it; ``root`` is a hash that tells all groups apart.
+    null or repeated can share it; ``root`` is a hash that tells all groups apart. ``percent``
+    is above 66.
     """
     keyed = docs.select("doc_id", "text", content_key("doc_id", "text").alias("_key"))
     run = _describe(n, orders_for(percent / 100), DEPTH)
@@ -189,24 +262,53 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, block: int =
         run, "doc_id long, _key long, n_shingles long, entity long, paths array<long>"), "ngram_join/sets")
     # One document stands for each distinct set.
     distinct = sets.where("n_shingles > 0").groupBy("entity").agg(F.min("_key").alias("_key"))
+
+    def in_tasks(places: DataFrame, function, schema: str, name: str) -> DataFrame:
+        """Run a function on the texts of each ``hub, x, y``; a text is shuffled to its places once."""
+        of_text = places.join(distinct, "entity").groupBy("_key", "entity").agg(
+            F.collect_list(F.struct("hub", "x", "y", "role")).alias("places"))
+        texts = keyed.select("_key", "text").join(of_text, "_key").dropDuplicates(["_key"])
+        placed = texts.select("entity", "text", F.explode("places").alias("p")).select("entity", "text", "p.*")
+        return stored(placed.groupBy("hub", "x", "y").applyInArrow(function, schema), name)
+
+    def place(rows: DataFrame, x, y, role: int) -> DataFrame:
+        return rows.withColumn("x", x).withColumn("y", y).select("hub", "entity", "x", "y", F.lit(role).alias("role"))
+
     paths = sets.where("n_shingles > 0").join(distinct.select("_key"), "_key", "left_semi").select(
         "entity", F.explode("paths").alias("path"))  # a repeated row adds only links to itself
-    hubs = paths.groupBy("path").agg(F.min("entity").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
-    candidates = connected(paths.join(hubs, "path").select("a", F.col("entity").alias("b")).where("a != b").distinct())
-    members = candidates.select(F.col("root").alias("family"), F.col("node").alias("entity")).unionByName(
-        candidates.select(F.col("root").alias("family"), F.col("root").alias("entity")).distinct())
-    blocks = members.groupBy("family").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    placed = members.join(blocks, "family").join(distinct, "entity")
-    texts = keyed.select("_key", "text").join(placed, "_key").dropDuplicates(["_key"]).withColumn(
-        "own", F.pmod(F.xxhash64("entity"), F.col("blocks")).cast("int"))
-    pairs = texts.select("family", "entity", "text", "own", F.explode(
-        F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
-        "family", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "own", "entity", "text")
-    links = stored(
-        pairs.groupBy("family", "x", "y").applyInArrow(_link(n, percent), "a long, b long"), "ngram_join/links")
+    families = connected(_meetings(paths).select(F.col("hub").alias("a"), F.col("entity").alias("b")))
+    families = _in_blocks(families.select(F.col("root").alias("hub"), F.col("node").alias("entity")), block,
+                          "ngram_join/families")
+    none, own = F.lit(0), F.col("own")
+    first = place(families.where("blocks = 1"), none, none, BOTH)
+    large = families.where("blocks > 1")
+    whole = large.isEmpty()
+    if not whole:
+        keys = in_tasks(
+            place(large, own, none, HELD).unionByName(place(large.where("own = 0"), _each("blocks"), none, COUNTED)),
+            _rare_keys(n, percent), "entity long, path long", "ngram_join/rare")
+        met = _in_blocks(_meetings(keys), block, "ngram_join/met")
+        wide = met.where("blocks > 1")
+        first = (
+            first.unionByName(place(met.where("blocks = 1"), none, none, BOTH))
+            .unionByName(place(wide.where("entity != hub"), own, none, HELD))
+            .unionByName(place(wide.where("entity = hub"), _each("blocks"), none, ASKED)))
+    links = in_tasks(first, _link(n, percent), "a long, b long", "ngram_join/links")
     # Tasks that saw a whole family have named its groups already.
-    whole = blocks.where("blocks > 1").isEmpty()
     groups = links.select(F.col("a").alias("node"), F.col("b").alias("root")) if whole else connected(links)
+    if not whole:
+        of_hub = groups.select(F.col("node").alias("hub"), F.col("root").alias("hub_root"))
+        apart = wide.join(groups.withColumnRenamed("node", "entity"), "entity", "left").join(of_hub, "hub", "left").where(
+            F.coalesce("root", "entity") != F.coalesce("hub_root", "hub")).select("hub", "entity", "blocks")
+        asked = apart.groupBy("hub").agg(F.ceil(F.count("*") / block).cast("int").alias("portions"))
+        apart = stored(apart.join(asked, "hub"), "ngram_join/apart")
+        if not apart.isEmpty():
+            portion = F.pmod(F.xxhash64("entity"), F.col("portions")).cast("int")
+            held = wide.join(apart.select("hub", "portions").distinct(), "hub")
+            more = in_tasks(
+                place(apart, portion, _each("blocks"), ASKED).unionByName(place(held, _each("portions"), own, HELD)),
+                _link(n, percent), "a long, b long", "ngram_join/more")
+            groups = connected(more.unionByName(groups.select(F.col("node").alias("a"), F.col("root").alias("b"))))
     rooted = sets.drop("paths").join(groups.withColumnRenamed("node", "entity"), "entity", "left").withColumn(
         "root", F.coalesce("root", "entity"))
     # Stored first, so that adaptive execution can split a large group in the join below.

@@ -41,6 +41,29 @@ def test_matches_all_pairs(spark, block):
     assert got == plain_groups(rows, 3, 90)
 
 
+def test_short_texts_that_differ_by_one_ngram_are_linked(spark):
+    rows = []
+    for k in range(0, 300, 2):  # four and five n-grams, at 80% exactly
+        words = [f"w{k}_{i}" for i in range(9)]
+        rows += [(k, " ".join(words[:8])), (k + 1, " ".join(words))]
+    got = {r["doc_id"]: r["component_id"] for r in J.similar_groups(documents(spark, rows), 5, 80).collect()}
+    assert got == {i: i - i % 2 for i, _ in rows}
+
+
+def test_pages_with_the_same_menu_never_meet(spark, monkeypatch):
+    rng = random.Random(5)
+    menu = " ".join(f"m{k}" for k in range(60))
+    page = lambda: menu + " " + " ".join(f"w{rng.randrange(10**6)}" for _ in range(60))
+    rows = [(i, page()) for i in range(300)]
+    rows += [(1000 + i, rows[i][1] + " more") for i in range(5)]
+    placed, deal = [], J._in_blocks
+    monkeypatch.setattr(J, "_in_blocks", lambda *a: placed.append(deal(*a)) or placed[-1])
+    got = {r["doc_id"]: r["component_id"] for r in J.similar_groups(documents(spark, rows), 3, 80, 16).collect()}
+    assert got == {i: i % 1000 for i, _ in rows}
+    families, met = placed
+    assert families.where("blocks > 1").count() > 100 and met.count() == 10
+
+
 def test_one_row_of_each_group_stays(spark):
     docs = documents(spark, ODD_ROWS)
     kept = J.one_of_each_group(docs).collect()
