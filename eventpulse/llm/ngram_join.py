@@ -263,14 +263,6 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, block: int =
     # One document stands for each distinct set.
     distinct = sets.where("n_shingles > 0").groupBy("entity").agg(F.min("_key").alias("_key"))
 
-    def in_tasks(places: DataFrame, function, schema: str, name: str) -> DataFrame:
-        """Run a function on the texts of each ``hub, x, y``; a text is shuffled to its places once."""
-        of_text = places.join(distinct, "entity").groupBy("_key", "entity").agg(
-            F.collect_list(F.struct("hub", "x", "y", "role")).alias("places"))
-        texts = keyed.select("_key", "text").join(of_text, "_key").dropDuplicates(["_key"])
-        placed = texts.select("entity", "text", F.explode("places").alias("p")).select("entity", "text", "p.*")
-        return stored(placed.groupBy("hub", "x", "y").applyInArrow(function, schema), name)
-
     def place(rows: DataFrame, x, y, role: int) -> DataFrame:
         return rows.withColumn("x", x).withColumn("y", y).select("hub", "entity", "x", "y", F.lit(role).alias("role"))
 
@@ -279,6 +271,17 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, block: int =
     families = connected(_meetings(paths).select(F.col("hub").alias("a"), F.col("entity").alias("b")))
     families = _in_blocks(families.select(F.col("root").alias("hub"), F.col("node").alias("entity")), block,
                           "ngram_join/families")
+    texts = stored(
+        keyed.select("_key", "text").join(families.select("entity").join(distinct, "entity"), "_key")
+        .dropDuplicates(["_key"]).select("entity", "text"), "ngram_join/texts")
+
+    def in_tasks(places: DataFrame, function, schema: str, name: str) -> DataFrame:
+        """Run a function on the texts of each ``hub, x, y``."""
+        of_text = places.groupBy("entity").agg(F.collect_list(F.struct("hub", "x", "y", "role")).alias("places"))
+        placed = texts.join(of_text, "entity").select("entity", "text", F.explode("places").alias("p"))
+        tasks = placed.select("entity", "text", "p.*").groupBy("hub", "x", "y")
+        return stored(tasks.applyInArrow(function, schema), name)
+
     none, own = F.lit(0), F.col("own")
     first = place(families.where("blocks = 1"), none, none, BOTH)
     large = families.where("blocks > 1")
