@@ -9,6 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from eventpulse.operators import history
 from eventpulse.operators.history import latest_versions
 from eventpulse.plans import insights, insights_sql, jobs
 from eventpulse.plans.published import kept_current, latest_version, publish, versions
@@ -68,6 +69,24 @@ def test_history_takes_one_whole_row_whatever_the_order(spark):
     assert len(results) == 1
 
 
+def test_history_shuffles_only_events_that_repeat(spark):
+    ids = [str(i) for i in range(500)]
+    rows = [event(GLOBALEVENTID=i, DATEADDED="20150101") for i in [*ids, "again"]]
+    newer = spark.createDataFrame([event(GLOBALEVENTID="again", DATEADDED="20150102")], ARCHIVE_SCHEMA)
+    got = latest_versions(spark.createDataFrame(rows, ARCHIVE_SCHEMA), newer).collect()
+    # Rows that no shuffle has moved keep their order.
+    assert [r["GLOBALEVENTID"] for r in got] == [*ids, "again"] and got[-1]["DATEADDED"] == "20150102"
+
+
+def test_history_is_the_same_when_ids_share_slots(spark, monkeypatch):
+    monkeypatch.setattr(history, "SLOTS", 64)
+    rows = [event(GLOBALEVENTID=str(i), DATEADDED=f"2015010{n}") for i in range(300) for n in range(1, 3 if i % 10 == 0 else 2)]
+    rows += [event(GLOBALEVENTID=None, DATEADDED=d) for d in ("2014", "2016")]
+    got = [(r["GLOBALEVENTID"], r["DATEADDED"]) for r in latest_versions(spark.createDataFrame(rows, ARCHIVE_SCHEMA)).collect()]
+    want = {(str(i), "20150102" if i % 10 == 0 else "20150101") for i in range(300)} | {(None, "2016")}
+    assert len(got) == len(want) and set(got) == want
+
+
 def test_points_add_up_to_the_impact_score(spark, sf01):
     scores = {(r["action_state"], r["actor_type"], r["month_year"]): r["impact_score"]
               for r in jobs.monthly_impact_scores(spark, sf01).collect()}
