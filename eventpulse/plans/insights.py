load_archive_files reads its text files once

Symptom: Loading archive text read every file twice and split each line twice more than needed.
Evidence: One scan wrote the table and another looked for lines without 58 fields. The filter on the split fields was pushed below the split, so each kept line was split for the filter and again for its columns.
Fix: Lines without 58 fields are counted while the table is written. The files are read again only if there are any. The count also keeps the filter above the split.
Effect: at 1 GB of input CPU 1454 -> 1048 s, shuffle 1.56 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 8.07 -> 4.85 GB, longest task 34 -> 29 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 7040 -> 5143 s, shuffle 9.39 -> 9.39 GB, spill 0.00 -> 0.00 GB, read 48.54 -> 29.10 GB, longest task 51 -> 50 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1461 -> 1166 s, shuffle 1.58 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 8.08 -> 4.85 GB, longest task 39 -> 31 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from eventpulse.operators import insights
@@ -81,11 +81,14 @@ def publish_state_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_archive(spark: SparkSession, text_path: str, out_root: str) -> DataFrame:
     """Load archive text files into a stored table, in place of the earlier one there.
 
-    Lines without exactly 58 fields are kept apart under ``out_root/rejected``. Returns the
-    table: the fields as text and the ``source_file`` of each line.
+    Lines without exactly 58 fields are kept apart under ``out_root/rejected``. They are
+    counted while the table is written, and the files are read again only if there are any.
+    Returns the table: the fields as text and the ``source_file`` of each line.
     """
-    lines = archive_lines(spark, text_path)
-    publish(lines.where("fields IS NULL").select("source_file", "line"), f"{out_root}/rejected")
+    lines, seen = archive_lines(spark, text_path), Observation()
+    counted = lines.observe(seen, F.count_if(F.col("fields").isNull()).alias("rejected"))
     fields = [F.col("fields")[i].alias(name) for i, name in enumerate(ARCHIVE_SCHEMA.names)]
-    publish(lines.where("fields IS NOT NULL").select(*fields, "source_file"), f"{out_root}/events")
+    publish(counted.where("fields IS NOT NULL").select(*fields, "source_file"), f"{out_root}/events")
+    rejected = lines.where("fields IS NULL").select("source_file", "line")
+    publish(rejected if seen.get["rejected"] else rejected.limit(0), f"{out_root}/rejected")
     return spark.read.parquet(latest_version(spark, f"{out_root}/events"))

@@ -132,6 +132,20 @@ def test_archive_lines_are_never_cut_or_filled(spark, tmp_path):
     assert sorted(len(r["line"].split("\t")) for r in rejected.collect()) == [57, 59]
 
 
+@pytest.mark.parametrize("lines", [[], [58, 58], [58, 57], [60]])
+def test_archive_files_are_read_again_only_for_rejected_lines(spark, tmp_path, monkeypatch, lines):
+    folder, out, read = tmp_path / "text", str(tmp_path / "out"), {}
+    folder.mkdir()
+    (folder / "201301.csv").write_text("".join("\t".join("x" * n) + "\n" for n in lines))
+    monkeypatch.setattr(insights, "publish", lambda df, root: read.update({root: len(df.inputFiles())}) or publish(df, root))
+    rejected = [n for n in lines if n != 58]
+    for _ in range(2):  # the second load replaces the first
+        assert insights.load_archive(spark, str(folder), out).count() == len(lines) - len(rejected)
+        stored = spark.read.parquet(latest_version(spark, f"{out}/rejected"))
+        assert stored.columns == ["source_file", "line"] and stored.count() == len(rejected)
+    assert read == {f"{out}/events": 1, f"{out}/rejected": len(rejected)}
+
+
 def test_each_state_has_one_json_document(spark, sf01):
     pages = insights.publish_state_pages(spark, sf01)
     root = jobs.shared_table(spark, "state_pages", sf01)
