duplicate_event_audit digests only events whose id repeats

Symptom: The audit wrote all 58 fields of every row as JSON, hashed them and shuffled a digest per row, though it reports only ids on several rows.
Evidence: On 1,062,044 rows, the stage that digests took 14 of 16 JVM CPU seconds and wrote 75 of 83 MB of shuffle. 15,110 ids repeat.
Fix: A first pass over the id column alone finds the ids that repeat, as the event history already does, and only their rows are digested.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 378 -> 189 s, shuffle 0.88 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.92 GB, longest task 21 -> 5 s, peak JVM execution memory of a task 268 -> 101 MB; at 6 GB of input CPU 1358 -> 418 s, shuffle 5.32 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 5.49 GB, longest task 28 -> 6 s, peak JVM execution memory of a task 671 -> 537 MB; with hot keys, at 1 GB of input CPU 386 -> 224 s, shuffle 0.88 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.91 GB, longest task 20 -> 6 s, peak JVM execution memory of a task 268 -> 101 MB.

@@ -13,6 +13,7 @@ from eventpulse.functions.parse import (
     state_of_region,
 )
 from eventpulse.functions.urls import url_domain
+from eventpulse.operators.history import repeated_ids
 from eventpulse.schemas import ARCHIVE_FIELDS
 
 
@@ -27,12 +28,16 @@ def duplicate_events(archive: DataFrame, updates: DataFrame) -> DataFrame:
     """Event ids with more than one row across both tables, with row counts per table
     and the number of distinct versions of the 58 archive fields.
 
-    Rows are reduced to (id, content digest) before any shuffle, so the data moved is
-    a few dozen bytes per row rather than whole rows; partial aggregation then merges
-    exact copies inside each task.
+    A first pass over the ids alone finds those that repeat, and only their rows are
+    digested. These are reduced to (id, content digest) before the shuffle, so the data
+    moved is a few dozen bytes per row rather than whole rows; partial aggregation then
+    merges exact copies inside each task. Both tables are read twice and must give the
+    same rows each time, as stored tables do.
     """
+    repeated, found = repeated_ids(archive.select("GLOBALEVENTID").unionByName(updates.select("GLOBALEVENTID")))
+
     def tagged(df: DataFrame, in_archive: int) -> DataFrame:
-        return df.select(
+        return df.join(repeated, found, "left_semi").select(
             "GLOBALEVENTID",
             F.lit(in_archive).alias("a"),
             F.lit(1 - in_archive).alias("u"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventpulse.schemas import ARCHIVE_FIELDS
@@ -25,13 +25,21 @@ def latest_versions(*tables: DataFrame) -> DataFrame:
     same rows each time, as stored tables do.
     """
     rows = reduce(DataFrame.unionByName, [t.select(*ARCHIVE_FIELDS) for t in tables])
+    repeated, found = repeated_ids(rows)
+    return rows.join(repeated, found, "left_anti").unionByName(_last(rows.join(repeated, found, "left_semi")))
+
+
+def repeated_ids(rows: DataFrame) -> tuple[DataFrame, Column]:
+    """A small table to join rows with, and the condition that finds those whose event id repeats.
+
+    It also finds a few rows whose id occurs once.
+    """
     repeated = F.broadcast(_repeated_slots(rows))
     slot = _slot(F.xxhash64("GLOBALEVENTID"))
-    found = (F.shiftright(slot, 6) == repeated["_word"]) & (F.getbit(repeated["_bits"], slot % 64) == 1)
-    return rows.join(repeated, found, "left_anti").unionByName(_last(rows.join(repeated, found, "left_semi")))
+    return repeated, (F.shiftright(slot, 6) == repeated["_word"]) & (F.getbit(repeated["_bits"], slot % 64) == 1)
 
 
-def _slot(hashed: F.Column) -> F.Column:
+def _slot(hashed: Column) -> Column:
     return F.pmod(hashed, F.lit(SLOTS))
 
 
