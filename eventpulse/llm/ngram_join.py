@@ -263,28 +263,33 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, block: int =
     # One document stands for each distinct set.
     distinct = sets.where("n_shingles > 0").groupBy("entity").agg(F.min("_key").alias("_key"))
 
-    def place(rows: DataFrame, x, y, role: int) -> DataFrame:
-        return rows.withColumn("x", x).withColumn("y", y).select("hub", "entity", "x", "y", F.lit(role).alias("role"))
-
     paths = sets.where("n_shingles > 0").join(distinct.select("_key"), "_key", "left_semi").select(
         "entity", F.explode("paths").alias("path"))  # a repeated row adds only links to itself
     families = connected(_meetings(paths).select(F.col("hub").alias("a"), F.col("entity").alias("b")))
     families = _in_blocks(families.select(F.col("root").alias("hub"), F.col("node").alias("entity")), block,
                           "ngram_join/families")
+    # Each text knows its family, so it can go to the family's tasks without another join.
     texts = stored(
-        keyed.select("_key", "text").join(families.select("entity").join(distinct, "entity"), "_key")
-        .dropDuplicates(["_key"]).select("entity", "text"), "ngram_join/texts")
+        keyed.select("_key", "text").join(families.join(distinct, "entity"), "_key")
+        .dropDuplicates(["_key"]).select("hub", "entity", "blocks", "own", "text"), "ngram_join/texts")
+    large = texts.where("blocks > 1")
 
-    def in_tasks(places: DataFrame, function, schema: str, name: str) -> DataFrame:
-        """Run a function on the texts of each ``hub, x, y``."""
+    def place(rows: DataFrame, x, y, role: int) -> DataFrame:
+        text = [c for c in rows.columns if c == "text"]
+        return rows.withColumn("x", x).withColumn("y", y).select("hub", "entity", "x", "y", F.lit(role).alias("role"), *text)
+
+    def with_texts(places: DataFrame) -> DataFrame:
+        """Places of sets of large families, with their texts."""
         of_text = places.groupBy("entity").agg(F.collect_list(F.struct("hub", "x", "y", "role")).alias("places"))
-        placed = texts.join(of_text, "entity").select("entity", "text", F.explode("places").alias("p"))
-        tasks = placed.select("entity", "text", "p.*").groupBy("hub", "x", "y")
-        return stored(tasks.applyInArrow(function, schema), name)
+        placed = large.select("entity", "text").join(of_text, "entity")
+        return placed.select("entity", "text", F.explode("places").alias("p")).select("entity", "text", "p.*")
+
+    def in_tasks(placed: DataFrame, function, schema: str, name: str) -> DataFrame:
+        """Run a function on the texts of each ``hub, x, y``."""
+        return stored(placed.groupBy("hub", "x", "y").applyInArrow(function, schema), name)
 
     none, own = F.lit(0), F.col("own")
-    first = place(families.where("blocks = 1"), none, none, BOTH)
-    large = families.where("blocks > 1")
+    first = place(texts.where("blocks = 1"), none, none, BOTH)
     whole = large.isEmpty()
     if not whole:
         keys = in_tasks(
@@ -292,10 +297,10 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, block: int =
             _rare_keys(n, percent), "entity long, path long", "ngram_join/rare")
         met = _in_blocks(_meetings(keys), block, "ngram_join/met")
         wide = met.where("blocks > 1")
-        first = (
-            first.unionByName(place(met.where("blocks = 1"), none, none, BOTH))
+        first = first.unionByName(with_texts(
+            place(met.where("blocks = 1"), none, none, BOTH)
             .unionByName(place(wide.where("entity != hub"), own, none, HELD))
-            .unionByName(place(wide.where("entity = hub"), _each("blocks"), none, ASKED)))
+            .unionByName(place(wide.where("entity = hub"), _each("blocks"), none, ASKED))))
     links = in_tasks(first, _link(n, percent), "a long, b long", "ngram_join/links")
     # Tasks that saw a whole family have named its groups already.
     groups = links.select(F.col("a").alias("node"), F.col("b").alias("root")) if whole else connected(links)
@@ -309,7 +314,8 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, block: int =
             portion = F.pmod(F.xxhash64("entity"), F.col("portions")).cast("int")
             held = wide.join(apart.select("hub", "portions").distinct(), "hub")
             more = in_tasks(
-                place(apart, portion, _each("blocks"), ASKED).unionByName(place(held, _each("portions"), own, HELD)),
+                with_texts(place(apart, portion, _each("blocks"), ASKED).unionByName(
+                    place(held, _each("portions"), own, HELD))),
                 _link(n, percent), "a long, b long", "ngram_join/more")
             groups = connected(more.unionByName(groups.select(F.col("node").alias("a"), F.col("root").alias("b"))))
     rooted = sets.drop("paths").join(groups.withColumnRenamed("node", "entity"), "entity", "left").withColumn(

@@ -64,6 +64,17 @@ def test_pages_with_the_same_menu_never_meet(spark, monkeypatch):
     assert families.where("blocks > 1").count() > 100 and met.count() == 10
 
 
+def test_small_families_are_compared_without_joining_texts_again(spark, monkeypatch):
+    plans, store = {}, J.stored
+    monkeypatch.setattr(J, "stored", lambda df, name: plans.update(
+        {name: df._jdf.queryExecution().optimizedPlan().toString()}) or store(df, name))
+    texts = [" ".join(f"{name}{k}" for k in range(60)) for name in "abc"]
+    rows = [(i, t + " more" * (i > 2)) for i, t in enumerate(texts * 2)]
+    got = {r["doc_id"]: r["component_id"] for r in J.similar_groups(documents(spark, rows)).collect()}
+    assert got == {i: i % 3 for i, _ in rows}
+    assert "Join" in plans["ngram_join/texts"] and "Join" not in plans["ngram_join/links"]
+
+
 def test_one_row_of_each_group_stays(spark):
     docs = documents(spark, ODD_ROWS)
     kept = J.one_of_each_group(docs).collect()
