duplicate_event_audit finds repeated ids with less memory in a task

Symptom: The pass that finds repeated ids took more memory in its largest task than the audit had needed without it.
Evidence: One task held two tables at once: the count of each id, and the repeated ids put together as words of bits. On 1,062,044 rows it took 42 MB.
Fix: Repeated ids are dealt out by word before they are put together. The event history uses the same pass.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 378 -> 189 s, shuffle 0.88 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.92 GB, longest task 21 -> 5 s, peak JVM execution memory of a task 268 -> 101 MB; at 6 GB of input CPU 1358 -> 418 s, shuffle 5.32 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 5.49 GB, longest task 28 -> 6 s, peak JVM execution memory of a task 671 -> 537 MB; with hot keys, at 1 GB of input CPU 386 -> 224 s, shuffle 0.88 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.91 GB, longest task 20 -> 6 s, peak JVM execution memory of a task 268 -> 101 MB.

@@ -49,7 +49,9 @@ def _repeated_slots(rows: DataFrame) -> DataFrame:
     An id that occurs once may share a slot with one that repeats. It is then compared with no other row.
     """
     repeated = rows.groupBy(F.xxhash64("GLOBALEVENTID").alias("_hash")).count().where("count > 1")
-    return repeated.select(_slot(F.col("_hash")).alias("_slot")).groupBy(F.shiftright("_slot", 6).alias("_word")).agg(
+    slots = repeated.select(_slot(F.col("_hash")).alias("_slot")).withColumn("_word", F.shiftright("_slot", 6))
+    # Dealt out before they are put together, so that no task holds ids and words at once.
+    return slots.repartition("_word").groupBy("_word").agg(
         F.expr("bit_or(shiftleft(1L, cast(_slot % 64 as int)))").alias("_bits"))
 
 

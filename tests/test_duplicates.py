@@ -35,3 +35,10 @@ def test_only_rows_whose_id_repeats_are_digested(spark, monkeypatch):
     rows = events(spark, [("once", "2015"), ("again", "2015")])
     got = audit.duplicate_events(rows, rows.where("GLOBALEVENTID = 'again'")).collect()
     assert [tuple(r) for r in got] == [("again", 1, 1, 1)]
+
+
+def test_repeated_ids_are_dealt_out_before_they_are_put_together(spark):
+    plan = history.repeated_ids(events(spark, [("1", None)]))[0]._jdf.queryExecution().executedPlan().toString()
+    words = plan.index("partial_bit_or")
+    counts = plan.index("functions=[count(1)]")
+    assert "Exchange hashpartitioning(_word" in plan[words:counts]
