duplicate_event_audit shuffles digests as bytes

Symptom: Where every event comes twice, the audit shuffled more than before it looked for repeated ids first.
Evidence: A digest was shuffled as 64 hexadecimal digits. On 1.7 million rows that are all repeated, shuffle was 157 MB; it was 128 MB without the first pass.
Fix: A digest is the 32 bytes that the digits stand for.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 378 -> 189 s, shuffle 0.88 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.92 GB, longest task 21 -> 5 s, peak JVM execution memory of a task 268 -> 101 MB; at 6 GB of input CPU 1358 -> 418 s, shuffle 5.32 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 5.49 GB, longest task 28 -> 6 s, peak JVM execution memory of a task 671 -> 537 MB; with hot keys, at 1 GB of input CPU 386 -> 224 s, shuffle 0.88 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.91 GB, longest task 20 -> 6 s, peak JVM execution memory of a task 268 -> 101 MB.

@@ -18,10 +18,10 @@ from eventpulse.schemas import ARCHIVE_FIELDS
 
 
 def content_digest(fields: list[str]) -> Column:
-    """SHA-256 of a row's fields. ``to_json`` omits NULL fields by name, so the
-    encoding is unambiguous and two rows share a digest only when equal field by
+    """SHA-256 of a row's fields, as 32 bytes. ``to_json`` omits NULL fields by name, so
+    the encoding is unambiguous and two rows share a digest only when equal field by
     field (NULLs equal to each other)."""
-    return F.sha2(F.to_json(F.struct(*[F.col(f) for f in fields])), 256)
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(f) for f in fields])), 256))
 
 
 def duplicate_events(archive: DataFrame, updates: DataFrame) -> DataFrame:

@@ -42,3 +42,8 @@ def test_repeated_ids_are_dealt_out_before_they_are_put_together(spark):
     words = plan.index("partial_bit_or")
     counts = plan.index("functions=[count(1)]")
     assert "Exchange hashpartitioning(_word" in plan[words:counts]
+
+
+def test_a_digest_takes_32_bytes(spark):
+    rows = events(spark, [("1", None), ("1", ""), (None, "1")]).select(audit.content_digest(ARCHIVE_FIELDS).alias("d")).collect()
+    assert len({bytes(r["d"]) for r in rows}) == 3 and all(len(r["d"]) == 32 for r in rows)
